@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import sys
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark import cloudpickle
+
+# Python code in this module runs inside tasks; ship it with the task so executors need not have
+# the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def log1p_or_null(x: Column) -> Column:

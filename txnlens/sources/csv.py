@@ -14,6 +14,8 @@ malformed cell becomes NULL without losing the rest of its row.
 
 from __future__ import annotations
 
+import sys
+
 import io
 import zipfile
 from collections.abc import Iterator
@@ -22,6 +24,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark import cloudpickle
+
+# Python code in this module runs inside tasks; ship it with the task so executors need not have
+# the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _INTEGER = r"^[+-]?[0-9]+$"
