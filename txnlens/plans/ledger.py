@@ -353,3 +353,180 @@ def csv_sink_single(spark: SparkSession, folder: str) -> DataFrame:
     sinks.write_single_csv(ledger(spark, folder), path, LEDGER_ORDER)
     back = sinks.with_file_positions(sinks.read_csv(spark, path, LEDGER_SCHEMA))
     return back.select("row_no", *LEDGER_COLUMNS)
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their own names)
+# ---------------------------------------------------------------------------------------------
+
+_LEDGER_TIME_SQL = "(TIMESTAMP '2022-01-01 00:00:00' + to_hours(step))"
+_LEDGER_SELECT_SQL = ", ".join(LEDGER_COLUMNS)
+_MEASURES_SQL = """
+    count(amount) AS total_transactions,
+    coalesce(sum(amount), 0) AS total_amount,
+    avg(amount) AS avg_amount,
+    max(amount) AS max_amount,
+    min(amount) AS min_amount,
+    stddev_samp(amount) AS std_amount,
+    CAST(coalesce(sum(isFraud), 0) AS BIGINT) AS total_fraud_transactions,
+    coalesce(sum(CASE WHEN isFraud = 1 THEN amount END), 0) AS total_fraud_amount"""
+_CALENDAR_SQL = f"""
+    SELECT *, CAST({_LEDGER_TIME_SQL} AS DATE) AS date, hour({_LEDGER_TIME_SQL}) AS hour,
+           CAST(isoyear({_LEDGER_TIME_SQL}) AS INTEGER) AS year, CAST(week({_LEDGER_TIME_SQL}) AS INTEGER) AS week,
+           CASE WHEN hour({_LEDGER_TIME_SQL}) BETWEEN 6 AND 17 THEN 'day' ELSE 'night' END AS time_of_day
+    FROM ledger_txns WHERE nameOrig IS NOT NULL"""
+_NOT_MISSING_SQL = " AND ".join(
+    f"{c} IS NOT NULL" + (f" AND NOT isnan({c})" if c in ("amount", "oldbalanceOrg", "newbalanceOrig", "oldbalanceDest", "newbalanceDest") else "")
+    for c in LEDGER_COLUMNS)
+_VALID_TYPES_SQL = ", ".join(f"'{t}'" for t in VALID_TYPES)
+
+MOVE_COLUMN_SQL = f"""
+SELECT step, {_LEDGER_TIME_SQL} AS timestamp, type, amount, nameOrig, oldbalanceOrg, newbalanceOrig,
+       nameDest, oldbalanceDest, newbalanceDest, isFraud, isFlaggedFraud
+FROM ledger_txns"""
+
+SELECT_BY_TYPE_SQL = "SELECT step, amount, oldbalanceOrg, newbalanceOrig, oldbalanceDest, newbalanceDest FROM ledger_txns"
+
+FILTER_ROWS_SQL = f"""
+SELECT {_LEDGER_SELECT_SQL} FROM ledger_txns
+WHERE coalesce(abs(amount) > {LARGE_AMOUNT}, false)
+   OR type IS NULL OR type NOT IN ({_VALID_TYPES_SQL})
+   OR coalesce(isFlaggedFraud <> 0, false)"""
+
+DROP_NULL_ROWS_SQL = f"SELECT {_LEDGER_SELECT_SQL} FROM ledger_txns WHERE {_NOT_MISSING_SQL}"
+
+ACCOUNT_DAILY_SQL = f"SELECT nameOrig, date, {_MEASURES_SQL} FROM ({_CALENDAR_SQL}) GROUP BY nameOrig, date"
+ACCOUNT_WEEKLY_SQL = f"SELECT nameOrig, year, week, {_MEASURES_SQL} FROM ({_CALENDAR_SQL}) GROUP BY nameOrig, year, week"
+ACCOUNT_HOURLY_SQL = f"SELECT nameOrig, date, hour, {_MEASURES_SQL} FROM ({_CALENDAR_SQL}) GROUP BY nameOrig, date, hour"
+ACCOUNT_DAY_NIGHT_SQL = f"""
+SELECT nameOrig, date, time_of_day, count(amount) AS total_transactions, coalesce(sum(amount), 0) AS total_amount,
+       avg(amount) AS avg_amount, CAST(coalesce(sum(isFraud), 0) AS BIGINT) AS total_fraud_transactions
+FROM ({_CALENDAR_SQL}) GROUP BY nameOrig, date, time_of_day"""
+ACCOUNT_BY_TYPE_SQL = f"SELECT type, {_MEASURES_SQL} FROM ledger_txns WHERE type IS NOT NULL GROUP BY type"
+
+OFFSET_TO_TIMESTAMP_SQL = f"SELECT DISTINCT step, {_LEDGER_TIME_SQL} AS timestamp FROM ledger_txns"
+DAY_NIGHT_SQL = f"""
+SELECT DISTINCT step, hour({_LEDGER_TIME_SQL}) AS hour,
+       CASE WHEN hour({_LEDGER_TIME_SQL}) BETWEEN 6 AND 17 THEN 'day' ELSE 'night' END AS time_of_day
+FROM ledger_txns"""
+
+DESCRIBE_NUMERIC_SQL = " UNION ALL ".join(f"""
+SELECT '{c}' AS column_name, count({c}) AS count, avg({c}) AS mean, stddev_samp({c}) AS std,
+       CAST(min({c}) AS DOUBLE) AS min, quantile_cont({c}, 0.25) AS p25, quantile_cont({c}, 0.5) AS p50,
+       quantile_cont({c}, 0.75) AS p75, CAST(max({c}) AS DOUBLE) AS max
+FROM ledger_txns""" for c in NUMERIC_COLUMNS)
+
+DISTINCT_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(DISTINCT {c}) AS distinct_count FROM ledger_txns" for c in LEDGER_COLUMNS)
+
+DUPLICATE_SURPLUS_SQL = """
+SELECT CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM ledger_txns)) AS BIGINT) AS duplicate_rows
+FROM ledger_txns"""
+
+VALUE_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, {c} AS value, count(*) AS count FROM ledger_txns WHERE {c} IS NOT NULL GROUP BY {c}"
+    for c in FLAG_COLUMNS)
+
+CORRELATION_MATRIX_SQL = " UNION ALL ".join(f"""
+SELECT '{a}' AS column_a, '{b}' AS column_b,
+       CASE WHEN regr_count({a}, {b}) >= 2 AND regr_sxx({a}, {b}) * regr_syy({a}, {b}) > 0
+            THEN regr_sxy({a}, {b}) / sqrt(regr_sxx({a}, {b}) * regr_syy({a}, {b})) END AS r
+FROM ledger_txns""" for a in NUMERIC_COLUMNS for b in NUMERIC_COLUMNS)
+
+PERCENTILE_OUTLIERS_SQL = """
+WITH s AS (SELECT avg(amount) AS mean, quantile_cont(amount, 0.5) AS median, stddev_samp(amount) AS std,
+                  quantile_cont(amount, 0.9) AS percentile_90 FROM ledger_txns)
+SELECT (SELECT count(*) FROM ledger_txns, s WHERE amount > s.percentile_90) AS num_outliers,
+       mean, median, std, percentile_90
+FROM s"""
+
+ADAPTIVE_HISTOGRAM_SQL = " UNION ALL ".join(f"""
+SELECT * FROM (
+  WITH v AS (SELECT CAST({c} AS DOUBLE) AS v FROM ledger_txns WHERE {c} > 0),
+  s AS (SELECT coalesce(count(*) >= 3 AND skewness(v) > 1, false) AS log_scale, min(v) AS mn, max(v) AS mx FROM v HAVING count(*) > 0),
+  e AS (SELECT log_scale,
+               CASE WHEN log_scale THEN log10(mn) ELSE mn END AS a, CASE WHEN log_scale THEN log10(mx) ELSE mx END AS b FROM s),
+  r AS (SELECT log_scale, CASE WHEN a = b THEN a - 0.5 ELSE a END AS lo, CASE WHEN a = b THEN b + 0.5 ELSE b END AS hi FROM e),
+  c AS (SELECT least(greatest(CAST(floor(((CASE WHEN log_scale THEN log10(v) ELSE v END) - lo) / ((hi - lo) / 30)) AS INTEGER) + 1, 1), 30) AS bin,
+               count(*) AS n FROM v, r GROUP BY 1)
+  SELECT '{c}' AS column_name, log_scale, CAST(g.bin AS INTEGER) AS bin, lo + (g.bin - 1) * ((hi - lo) / 30) AS lower,
+         lo + g.bin * ((hi - lo) / 30) AS upper, CAST(coalesce(c.n, 0) AS BIGINT) AS count
+  FROM r, (SELECT range AS bin FROM range(1, 31)) g LEFT JOIN c ON c.bin = g.bin
+)""" for c in HISTOGRAM_COLUMNS)
+
+_ORDER_SQL = ", ".join(f"{c} ASC NULLS FIRST" for c in LEDGER_ORDER)
+
+SAMPLE_ROWS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY {_ORDER_SQL}) AS INTEGER) AS rank, {_LEDGER_SELECT_SQL}
+FROM (SELECT * FROM ledger_txns ORDER BY {_ORDER_SQL} LIMIT 5)"""
+
+TOP_CATEGORIES_SQL = """
+SELECT column_name, value, count, rank FROM (
+  SELECT 'type' AS column_name, type AS value, count(*) AS count,
+         CAST(row_number() OVER (ORDER BY count(*) DESC, type ASC) AS INTEGER) AS rank
+  FROM ledger_txns WHERE type IS NOT NULL GROUP BY type)
+WHERE rank <= 20"""
+
+CSV_SINK_SINGLE_SQL = f"""
+SELECT row_number() OVER (ORDER BY {_ORDER_SQL}) AS row_no, {_LEDGER_SELECT_SQL} FROM ledger_txns"""
+
+VALIDATE_VALUES_SQL = """
+SELECT 'amount_not_negative' AS rule, count(*) FILTER (WHERE amount < 0) AS violations,
+       count(*) FILTER (WHERE amount < 0) = 0 AS passed FROM ledger_txns
+UNION ALL
+SELECT 'isFraud_binary', count(*) FILTER (WHERE isFraud IS NULL OR isFraud NOT IN (0, 1)),
+       count(*) FILTER (WHERE isFraud IS NULL OR isFraud NOT IN (0, 1)) = 0 FROM ledger_txns
+UNION ALL
+SELECT 'isFlaggedFraud_binary', count(*) FILTER (WHERE isFlaggedFraud IS NULL OR isFlaggedFraud NOT IN (0, 1)),
+       count(*) FILTER (WHERE isFlaggedFraud IS NULL OR isFlaggedFraud NOT IN (0, 1)) = 0 FROM ledger_txns"""
+
+DOMAIN_VIOLATIONS_SQL = f"""
+SELECT 'isFraud' AS column_name, {_LEDGER_SELECT_SQL} FROM ledger_txns WHERE isFraud IS NULL OR isFraud NOT IN (0, 1)
+UNION ALL
+SELECT 'isFlaggedFraud', {_LEDGER_SELECT_SQL} FROM ledger_txns WHERE isFlaggedFraud IS NULL OR isFlaggedFraud NOT IN (0, 1)
+UNION ALL
+SELECT 'type', {_LEDGER_SELECT_SQL} FROM ledger_txns WHERE type IS NULL OR type NOT IN ({_VALID_TYPES_SQL})"""
+
+_BALANCE_FLAGS_SQL = """
+SELECT *,
+  NOT coalesce(CAST(round(newbalanceOrig * 100) AS BIGINT) = CAST(round(oldbalanceOrg * 100) AS BIGINT)
+      + (CASE WHEN type = 'CASH_IN' THEN 1 ELSE -1 END) * CAST(round(amount * 100) AS BIGINT), false) AS orig_violation,
+  CASE WHEN type IN ('PAYMENT', 'TRANSFER')
+       THEN NOT coalesce(CAST(round(newbalanceDest * 100) AS BIGINT) = CAST(round(oldbalanceDest * 100) AS BIGINT)
+            + CAST(round(amount * 100) AS BIGINT), false)
+       ELSE false END AS dest_violation
+FROM ledger_txns WHERE type IN ('CASH_IN', 'CASH_OUT', 'DEBIT', 'PAYMENT', 'TRANSFER')"""
+
+BALANCE_VIOLATIONS_SQL = f"""
+SELECT {_LEDGER_SELECT_SQL}, orig_violation, dest_violation FROM ({_BALANCE_FLAGS_SQL})
+WHERE orig_violation OR dest_violation"""
+
+VIOLATION_DIGEST_SQL = f"""
+SELECT type AS rule, count(*) AS violations, CAST(least(5, count(*)) AS INTEGER) AS shown,
+       count(*) - least(5, count(*)) AS omitted
+FROM ({BALANCE_VIOLATIONS_SQL}) GROUP BY type"""
+
+LEDGER_CLEAN_SQL = f"""
+SELECT DISTINCT step, {_LEDGER_TIME_SQL} AS timestamp, type, amount, nameOrig, oldbalanceOrg, newbalanceOrig,
+       nameDest, oldbalanceDest, newbalanceDest, isFraud, isFlaggedFraud
+FROM ledger_txns WHERE {_NOT_MISSING_SQL}"""
+
+_CARD_FLOATS = [f"V{i}" for i in range(1, 29)] + ["Amount"]
+MISSING_PROFILE_SQL = " UNION ALL ".join(
+    [f"""SELECT 'ledger_txns' AS table_name, '{c}' AS column_name,
+       count(*) FILTER (WHERE {c} IS NULL{f" OR isnan({c})" if c in HISTOGRAM_COLUMNS[1:] else ""}) AS missing_count,
+       100.0 * count(*) FILTER (WHERE {c} IS NULL{f" OR isnan({c})" if c in HISTOGRAM_COLUMNS[1:] else ""}) / count(*) AS missing_percent
+       FROM ledger_txns""" for c in LEDGER_COLUMNS]
+    + [f"""SELECT 'card_txns', '{c}',
+       count(*) FILTER (WHERE {c} IS NULL{f" OR isnan({c})" if c in _CARD_FLOATS else ""}),
+       100.0 * count(*) FILTER (WHERE {c} IS NULL{f" OR isnan({c})" if c in _CARD_FLOATS else ""}) / count(*)
+       FROM card_txns""" for c in ["Time", *_CARD_FLOATS, "Class"]])
+
+LEDGER_ETL_RUN_SQL = f"""
+WITH clean AS ({LEDGER_CLEAN_SQL}),
+cal AS (SELECT *, CAST(timestamp AS DATE) AS date, isoyear(timestamp) AS year, week(timestamp) AS week,
+               CASE WHEN hour(timestamp) BETWEEN 6 AND 17 THEN 'day' ELSE 'night' END AS time_of_day FROM clean)
+SELECT 'clean_ledger' AS output, count(*) AS row_count FROM clean
+UNION ALL SELECT 'daily_rollup', count(*) FROM (SELECT DISTINCT nameOrig, date FROM cal)
+UNION ALL SELECT 'weekly_rollup', count(*) FROM (SELECT DISTINCT nameOrig, year, week FROM cal)
+UNION ALL SELECT 'day_night_rollup', count(*) FROM (SELECT DISTINCT nameOrig, date, time_of_day FROM cal)"""

@@ -11,6 +11,10 @@ from pyspark.sql import types as T
 from txnlens.session import cut_lineage
 
 
+# Values keep their surrounding spaces: Spark trims them by default when writing CSV.
+_KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a folder of CSV part files, each with a header line, replacing earlier content.
 
@@ -18,11 +22,11 @@ def write_csv(df: DataFrame, path: str) -> None:
     """
     floating = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
     clean = df.withColumns({c: F.nanvl(F.col(c), F.lit(None).cast("double")) for c in floating}) if floating else df
-    clean.write.mode("overwrite").option("header", "true").csv(path)
+    clean.write.mode("overwrite").options(**_KEEP_SPACES).option("header", "true").csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.option("header", "true").schema(schema).csv(path)
+    return spark.read.options(**_KEEP_SPACES).option("header", "true").schema(schema).csv(path)
 
 
 def write_single_csv(df: DataFrame, path: str, order: list[Column | str]) -> None:
@@ -32,7 +36,7 @@ def write_single_csv(df: DataFrame, path: str, order: list[Column | str]) -> Non
     which a single output file requires. Prefer ``write_csv`` unless one file is needed.
     """
     cols = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order]
-    df.orderBy(*cols).coalesce(1).write.mode("overwrite").option("header", "true").csv(path)
+    df.orderBy(*cols).coalesce(1).write.mode("overwrite").options(**_KEEP_SPACES).option("header", "true").csv(path)
 
 
 def with_file_positions(df: DataFrame, name: str = "row_no") -> DataFrame:
