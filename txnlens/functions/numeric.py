@@ -7,6 +7,7 @@ import sys
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 from pyspark import cloudpickle
 
@@ -30,7 +31,7 @@ def cents(x: Column) -> Column:
     return F.round(x * F.lit(100.0), 0).cast("bigint")
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _two_decimals(values: pd.Series) -> pd.Series:
     # Python's %-formatting rounds the exact binary value, ties to even, and keeps '-0.00'.
     return values.map(lambda v: None if v is None or pd.isna(v) else "%.2f" % v)

@@ -246,3 +246,115 @@ def run_card_job(spark: SparkSession, drop_dir: str, expected: DataFrame, out_di
     featured = run_card_features(clean, f"{out_dir}/transformed")
     sinks.append_report(build_stage_report(featured, expected), reports, "transformed")
     return featured
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their own names)
+# ---------------------------------------------------------------------------------------------
+
+_ALL_SQL = ", ".join(CARD_COLUMNS)
+_NAN_FREE_SQL = "SELECT Time, " + ", ".join(
+    f"CASE WHEN CAST({c} AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE {c} END AS {c}" for c in FILLED_COLUMNS) + ", Class FROM card_txns"
+_WINDOW_SQL = "PARTITION BY Class ORDER BY " + ", ".join(f"{c} ASC NULLS FIRST" for c in ["Time", *FILLED_COLUMNS])
+
+
+def _frame(n: int) -> str:
+    return f"({_WINDOW_SQL} ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+
+
+def _zero_nan(expr: str) -> str:
+    return f"(CASE WHEN ({expr}) IS NULL OR isnan({expr}) THEN 0.0 ELSE ({expr}) END)"
+
+
+def _zscore_sql(n: int) -> str:
+    f = _frame(n)
+    return (f"CASE WHEN Amount IS NULL OR count(Amount) OVER {f} < 2 OR stddev_samp(Amount) OVER {f} = 0 "
+            f"THEN 0.0 ELSE (Amount - avg(Amount) OVER {f}) / stddev_samp(Amount) OVER {f} END")
+
+
+def _diff_sql(n: int) -> str:
+    return f"CASE WHEN Amount IS NULL THEN 0.0 ELSE Amount - avg(Amount) OVER {_frame(n)} END"
+
+
+def _ratio_sql(n: int) -> str:
+    f = _frame(n)
+    return (f"CASE WHEN Amount IS NULL OR coalesce(avg(Amount) OVER {f}, 0) = 0 THEN 0.0 "
+            f"ELSE Amount / avg(Amount) OVER {f} END")
+
+
+# Population skewness of a 3-value frame is DuckDB's bias-adjusted skewness divided by sqrt(6).
+_SKEW3_SQL = (f"CASE WHEN count(Amount) OVER {_frame(3)} = 3 THEN "
+              + _zero_nan(f"skewness(Amount) OVER {_frame(3)} / sqrt(6)") + " ELSE 0.0 END")
+_KURT3_SQL = _zero_nan(f"kurtosis_pop(Amount) OVER {_frame(3)}")
+_PRECEDING7 = f"({_WINDOW_SQL} ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)"
+_LARGE_SQL = (f"CAST(CASE WHEN Amount IS NOT NULL AND count(Amount) OVER {_PRECEDING7} >= 2 AND Amount > "
+              f"avg(Amount) OVER {_PRECEDING7} + 3 * stddev_samp(Amount) OVER {_PRECEDING7} THEN 1 ELSE 0 END AS INTEGER)")
+_GROUP = "(PARTITION BY Class)"
+
+GAP_UNTIL_NEXT_SQL = f"""
+SELECT {_ALL_SQL}, CAST(coalesce(lead(Time) OVER ({_WINDOW_SQL}) - Time, 0) AS INTEGER) AS TimeToNextTransaction
+FROM ({_NAN_FREE_SQL})"""
+ROLLING_ZSCORE_SQL = f"SELECT {_ALL_SQL}, {_zscore_sql(3)} AS Amount_zscore_3, {_zscore_sql(7)} AS Amount_zscore_7 FROM ({_NAN_FREE_SQL})"
+ROLLING_DEVIATION_SQL = f"SELECT {_ALL_SQL}, {_diff_sql(3)} AS Amount_diff_mean_3, {_diff_sql(7)} AS Amount_diff_mean_7 FROM ({_NAN_FREE_SQL})"
+ROLLING_RATIO_SQL = f"SELECT {_ALL_SQL}, {_ratio_sql(3)} AS Amount_ratio_mean_3, {_ratio_sql(7)} AS Amount_ratio_mean_7 FROM ({_NAN_FREE_SQL})"
+ROLLING_SKEWNESS_SQL = f"SELECT {_ALL_SQL}, {_SKEW3_SQL} AS Amount_skewness FROM ({_NAN_FREE_SQL})"
+ROLLING_KURTOSIS_SQL = f"SELECT {_ALL_SQL}, {_KURT3_SQL} AS Amount_kurtosis FROM ({_NAN_FREE_SQL})"
+PARTITION_TOTALS_SQL = f"""
+SELECT {_ALL_SQL}, count(Time) OVER {_GROUP} AS Total_Transactions, sum(Amount) OVER {_GROUP} AS Total_Amount,
+       max(Amount) OVER {_GROUP} AS Max_Transaction_Amount, min(Amount) OVER {_GROUP} AS Min_Transaction_Amount
+FROM ({_NAN_FREE_SQL})"""
+LARGE_TRANSACTION_FLAG_SQL = f"SELECT {_ALL_SQL}, {_LARGE_SQL} AS IsLargeTransaction FROM ({_NAN_FREE_SQL})"
+
+DROP_DUPLICATE_ROWS_SQL = f"SELECT DISTINCT {_ALL_SQL} FROM ({_NAN_FREE_SQL})"
+IMPUTE_MEAN_SQL = "SELECT Time, " + ", ".join(f"coalesce({c}, avg({c}) OVER ()) AS {c}" for c in FILLED_COLUMNS) + \
+    f", Class FROM ({_NAN_FREE_SQL})"
+FILL_CONSTANT_SQL = "SELECT Time, " + ", ".join(f"coalesce({c}, 0.0) AS {c}" for c in FILLED_COLUMNS) + \
+    f", Class FROM ({_NAN_FREE_SQL})"
+_ORDER_ALL_SQL = ", ".join(f"{c} ASC NULLS FIRST" for c in CARD_COLUMNS)
+DUPLICATE_GROUP_ROWS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY {_ORDER_ALL_SQL}) AS INTEGER) AS rank, {_ALL_SQL} FROM (
+  SELECT {_ALL_SQL} FROM (SELECT *, count(*) OVER (PARTITION BY {_ALL_SQL}) AS n FROM ({_NAN_FREE_SQL}))
+  WHERE n > 1 ORDER BY {_ORDER_ALL_SQL} LIMIT 10)"""
+TABLE_SHAPE_SQL = "SELECT count(*) AS row_count, CAST(31 AS INTEGER) AS column_count FROM card_txns"
+DUPLICATE_GROUPS_SQL = f"""
+SELECT count(*) FILTER (WHERE n > 1) AS duplicate_groups, CAST(coalesce(sum(n - 1) FILTER (WHERE n > 1), 0) AS BIGINT) AS surplus_rows
+FROM (SELECT count(*) AS n FROM ({_NAN_FREE_SQL}) GROUP BY ALL_COLUMNS)""".replace("ALL_COLUMNS", _ALL_SQL)
+_POP_SKEW = "skewness({c}) * (count({c}) - 2) / sqrt(count({c}) * (count({c}) - 1))"
+_MOMENTS = {
+    "mean": "avg({c})", "stddev": "stddev_samp({c})", "min": "min({c})", "max": "max({c})",
+    "skewness": f"CASE WHEN count({{c}}) >= 3 AND NOT isnan({_POP_SKEW}) THEN {_POP_SKEW} END",
+    "kurtosis": "CASE WHEN NOT isnan(kurtosis_pop({c})) THEN kurtosis_pop({c}) END",
+}
+MOMENT_SUMMARY_SQL = " UNION ALL ".join(
+    f"SELECT '{s}' AS stats_name, " + ", ".join(f"{e.format(c=c)} AS {c}" for c in FILLED_COLUMNS) + f" FROM ({_NAN_FREE_SQL})"
+    for s, e in _MOMENTS.items())
+ELAPSED_CLOCK_SQL = f"""
+SELECT DISTINCT Time, CAST(CAST(floor(Time / 3600.0) AS BIGINT) % 24 AS INTEGER) AS HourOfDay,
+       CAST(1 + (CAST(floor(Time / 86400.0) AS BIGINT) + 4) % 7 AS INTEGER) AS DayOfWeek
+FROM card_txns WHERE Time IS NOT NULL"""
+LOG_TRANSFORM_SQL = f"""
+SELECT DISTINCT Amount, CASE WHEN Amount > -1 THEN ln(1 + Amount) END AS LogAmount,
+       CASE WHEN Amount > 0 THEN log10(Amount) END AS Log10Amount
+FROM ({_NAN_FREE_SQL}) WHERE Amount IS NOT NULL"""
+CSV_SINK_SQL = f"SELECT {_ALL_SQL} FROM ({_NAN_FREE_SQL})"
+CARD_CLEAN_SQL = "SELECT Time, " + ", ".join(f"coalesce({c}, avg({c}) OVER ()) AS {c}" for c in FILLED_COLUMNS) + \
+    f", Class FROM ({DROP_DUPLICATE_ROWS_SQL})"
+_FEATURES_SQL = ", ".join([
+    "CAST(CAST(floor(Time / 3600.0) AS BIGINT) % 24 AS INTEGER) AS HourOfDay",
+    "CAST(1 + (CAST(floor(Time / 86400.0) AS BIGINT) + 4) % 7 AS INTEGER) AS DayOfWeek",
+    f"CAST(coalesce(Time - lag(Time) OVER ({_WINDOW_SQL}), 0) AS INTEGER) AS TimeSincePrevTransaction",
+    f"CAST(coalesce(lead(Time) OVER ({_WINDOW_SQL}) - Time, 0) AS INTEGER) AS TimeToNextTransaction",
+    f"coalesce(avg(Amount) OVER {_frame(3)}, 0) AS Amount_mean_3",
+    f"coalesce(stddev_samp(Amount) OVER {_frame(3)}, 0) AS Amount_std_3",
+    f"coalesce(avg(Amount) OVER {_frame(7)}, 0) AS Amount_mean_7",
+    f"coalesce(stddev_samp(Amount) OVER {_frame(7)}, 0) AS Amount_std_7",
+    "coalesce(CASE WHEN Amount > -1 THEN ln(1 + Amount) END, 0) AS LogAmount",
+    f"{_zscore_sql(3)} AS Amount_zscore_3", f"{_diff_sql(3)} AS Amount_diff_mean_3", f"{_ratio_sql(3)} AS Amount_ratio_mean_3",
+    f"{_zscore_sql(7)} AS Amount_zscore_7", f"{_diff_sql(7)} AS Amount_diff_mean_7", f"{_ratio_sql(7)} AS Amount_ratio_mean_7",
+    f"{_SKEW3_SQL} AS Amount_skewness", f"{_KURT3_SQL} AS Amount_kurtosis",
+    f"count(Time) OVER {_GROUP} AS Total_Transactions", f"coalesce(sum(Amount) OVER {_GROUP}, 0) AS Total_Amount",
+    f"coalesce(max(Amount) OVER {_GROUP}, 0) AS Max_Transaction_Amount",
+    f"coalesce(min(Amount) OVER {_GROUP}, 0) AS Min_Transaction_Amount",
+    f"{_LARGE_SQL} AS IsLargeTransaction",
+])
+CARD_FEATURES_SQL = f"SELECT {_ALL_SQL}, {_FEATURES_SQL} FROM ({CARD_CLEAN_SQL})"

@@ -376,7 +376,7 @@ _CALENDAR_SQL = f"""
            CASE WHEN hour({_LEDGER_TIME_SQL}) BETWEEN 6 AND 17 THEN 'day' ELSE 'night' END AS time_of_day
     FROM ledger_txns WHERE nameOrig IS NOT NULL"""
 _NOT_MISSING_SQL = " AND ".join(
-    f"{c} IS NOT NULL" + (f" AND NOT isnan({c})" if c in ("amount", "oldbalanceOrg", "newbalanceOrig", "oldbalanceDest", "newbalanceDest") else "")
+    f"{c} IS NOT NULL" + (f" AND CAST({c} AS VARCHAR) NOT IN ('nan', '-nan')" if c in ("amount", "oldbalanceOrg", "newbalanceOrig", "oldbalanceDest", "newbalanceDest") else "")
     for c in LEDGER_COLUMNS)
 _VALID_TYPES_SQL = ", ".join(f"'{t}'" for t in VALID_TYPES)
 
@@ -514,12 +514,12 @@ FROM ledger_txns WHERE {_NOT_MISSING_SQL}"""
 _CARD_FLOATS = [f"V{i}" for i in range(1, 29)] + ["Amount"]
 MISSING_PROFILE_SQL = " UNION ALL ".join(
     [f"""SELECT 'ledger_txns' AS table_name, '{c}' AS column_name,
-       count(*) FILTER (WHERE {c} IS NULL{f" OR isnan({c})" if c in HISTOGRAM_COLUMNS[1:] else ""}) AS missing_count,
-       100.0 * count(*) FILTER (WHERE {c} IS NULL{f" OR isnan({c})" if c in HISTOGRAM_COLUMNS[1:] else ""}) / count(*) AS missing_percent
+       count(*) FILTER (WHERE {c} IS NULL{f" OR CAST({c} AS VARCHAR) IN ('nan', '-nan')" if c in HISTOGRAM_COLUMNS[1:] else ""}) AS missing_count,
+       100.0 * count(*) FILTER (WHERE {c} IS NULL{f" OR CAST({c} AS VARCHAR) IN ('nan', '-nan')" if c in HISTOGRAM_COLUMNS[1:] else ""}) / count(*) AS missing_percent
        FROM ledger_txns""" for c in LEDGER_COLUMNS]
     + [f"""SELECT 'card_txns', '{c}',
-       count(*) FILTER (WHERE {c} IS NULL{f" OR isnan({c})" if c in _CARD_FLOATS else ""}),
-       100.0 * count(*) FILTER (WHERE {c} IS NULL{f" OR isnan({c})" if c in _CARD_FLOATS else ""}) / count(*)
+       count(*) FILTER (WHERE {c} IS NULL{f" OR CAST({c} AS VARCHAR) IN ('nan', '-nan')" if c in _CARD_FLOATS else ""}),
+       100.0 * count(*) FILTER (WHERE {c} IS NULL{f" OR CAST({c} AS VARCHAR) IN ('nan', '-nan')" if c in _CARD_FLOATS else ""}) / count(*)
        FROM card_txns""" for c in ["Time", *_CARD_FLOATS, "Class"]])
 
 LEDGER_ETL_RUN_SQL = f"""
