@@ -376,3 +376,154 @@ def analyse_features(features: DataFrame) -> DataFrame:
 
 def temporal_analysis(spark: SparkSession, folder: str) -> DataFrame:
     return analyse_features(entity_features(spark, folder))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their own names)
+# ---------------------------------------------------------------------------------------------
+
+def _double_text_sql(c: str) -> str:
+    return (f"coalesce(CASE WHEN {c} = floor({c}) THEN CAST(CAST({c} AS BIGINT) AS VARCHAR) || '.0' "
+            f"ELSE CAST({c} AS VARCHAR) END, 'nan')")
+
+
+_UID_SQL = "concat_ws('-', " + ", ".join(
+    ["CAST(card1 AS VARCHAR)"]
+    + [_double_text_sql(c) if c in ("card2", "card3", "card5", "addr1", "addr2") else f"coalesce({c}, 'nan')"
+       for c in ["card2", "card3", "card4", "card5", "card6", "addr1", "addr2", "P_emaildomain"]]) + ")"
+_TXN_TIME_SQL = "(TIMESTAMP '2017-12-01 00:00:00' + to_seconds(TransactionDT))"
+_CARDS_SQL = f"SELECT *, {_UID_SQL} AS uid, {_TXN_TIME_SQL} AS TransactionDate FROM txn_records"
+_W = "(PARTITION BY uid ORDER BY TransactionDT, TransactionID)"
+_P = "(PARTITION BY uid)"
+
+
+def _f(n: int) -> str:
+    return f"(PARTITION BY uid ORDER BY TransactionDT, TransactionID ROWS BETWEEN {n - 1} PRECEDING AND CURRENT ROW)"
+
+
+_GAP_SQL = f"CAST(coalesce(TransactionDT - lag(TransactionDT) OVER {_W}, 0) AS DOUBLE)"
+_GAPS_SQL = f"SELECT *, {_GAP_SQL} AS gap FROM ({_CARDS_SQL})"
+
+
+def _full3_sql(moment: str) -> str:
+    v = f"{moment} OVER {_f(3)}"
+    return (f"CASE WHEN count(*) OVER {_f(3)} = 3 AND {v} IS NOT NULL AND NOT isnan({v}) "
+            f"THEN {v} ELSE 0.0 END")
+
+
+_SKEW_FULL_SQL = _full3_sql("skewness(TransactionAmt)").replace(f"skewness(TransactionAmt) OVER {_f(3)}", f"(skewness(TransactionAmt) OVER {_f(3)} / sqrt(6))")
+_KURT_FULL_SQL = _full3_sql("kurtosis_pop(TransactionAmt)")
+
+SELECT_COLUMNS_SQL = "SELECT " + ", ".join(TEMPORAL_COLUMNS) + " FROM txn_records"
+ENTITY_KEY_SQL = f"SELECT TransactionID, {_UID_SQL} AS uid FROM txn_records"
+ENTITY_COUNT_SQL = f"SELECT count(DISTINCT {_UID_SQL}) AS n_cards FROM txn_records"
+CALENDAR_PARTS_SQL = f"""
+SELECT TransactionID, TransactionDate, CAST(TransactionDate AS DATE) AS TransactionDay,
+       CAST(hour(TransactionDate) AS INTEGER) AS TransactionHour, CAST(isodow(TransactionDate) - 1 AS INTEGER) AS TransactionDayOfWeek,
+       CAST(week(TransactionDate) AS INTEGER) AS TransactionWeekOfYear, CAST(month(TransactionDate) AS INTEGER) AS TransactionMonth
+FROM ({_CARDS_SQL})"""
+FRAUD_RATE_BY_HOUR_SQL = f"""
+SELECT CAST(hour({_TXN_TIME_SQL}) AS INTEGER) AS TransactionHour, count(*) AS total_transactions,
+       CAST(sum(isFraud) AS BIGINT) AS total_fraud_transactions, sum(isFraud) / count(*) AS fraud_rate
+FROM txn_records GROUP BY 1"""
+FRAUD_RATE_BY_WEEKDAY_SQL = f"""
+SELECT CAST(isodow({_TXN_TIME_SQL}) - 1 AS INTEGER) AS TransactionDayOfWeek, count(*) AS total_transactions,
+       CAST(sum(isFraud) AS BIGINT) AS total_fraud_transactions, sum(isFraud) / count(*) AS fraud_rate
+FROM txn_records GROUP BY 1"""
+TXN_STREAM_DAILY_FRAUD_SQL = f"""
+SELECT CAST({_TXN_TIME_SQL} AS DATE) AS TransactionDay, count(*) AS total_transactions,
+       CAST(sum(isFraud) AS BIGINT) AS total_fraud_transactions, sum(isFraud) / count(*) AS fraud_rate
+FROM txn_records GROUP BY 1"""
+MEDIAN_BY_LABEL_SQL = f"SELECT isFraud, quantile_cont(gap, 0.5) AS median_gap FROM ({_GAPS_SQL}) GROUP BY isFraud"
+GAP_SINCE_PREVIOUS_SQL = f"SELECT TransactionID, uid, gap AS TimeSinceLastTransaction FROM ({_GAPS_SQL})"
+ROLLING_GAP_STATS_SQL = f"""
+SELECT TransactionID, avg(gap) OVER {_f(3)} AS Gap_RollingMean_3, coalesce(stddev_samp(gap) OVER {_f(3)}, 0) AS Gap_RollingStd_3,
+       avg(gap) OVER {_f(7)} AS Gap_RollingMean_7, coalesce(stddev_samp(gap) OVER {_f(7)}, 0) AS Gap_RollingStd_7
+FROM ({_GAPS_SQL})"""
+ROLLING_MEDIAN_AMOUNT_SQL = f"""
+SELECT TransactionID, median(TransactionAmt) OVER {_f(3)} AS TransactionAmt_RollingMedian_3,
+       median(TransactionAmt) OVER {_f(7)} AS TransactionAmt_RollingMedian_7
+FROM ({_CARDS_SQL})"""
+ROLLING_MEAN_SQL = f"""
+SELECT TransactionID, uid, avg(TransactionAmt) OVER {_f(3)} AS TransactionAmt_RollingMean_3,
+       avg(TransactionAmt) OVER {_f(7)} AS TransactionAmt_RollingMean_7
+FROM ({_CARDS_SQL})"""
+ROLLING_STD_SQL = f"""
+SELECT TransactionID, uid, coalesce(stddev_samp(TransactionAmt) OVER {_f(3)}, 0) AS TransactionAmt_RollingStd_3,
+       coalesce(stddev_samp(TransactionAmt) OVER {_f(7)}, 0) AS TransactionAmt_RollingStd_7
+FROM ({_CARDS_SQL})"""
+ROLLING_RATIO_SMOOTHED_SQL = f"""
+SELECT TransactionID, uid, TransactionAmt / (avg(TransactionAmt) OVER {_f(3)} + 1e-9) AS TransactionAmt_to_RollingMean_3
+FROM ({_CARDS_SQL})"""
+ROLLING_SKEWNESS_FULL_SQL = f"SELECT TransactionID, uid, {_SKEW_FULL_SQL} AS TransactionAmt_RollingSkew_3 FROM ({_CARDS_SQL})"
+ROLLING_KURTOSIS_FULL_SQL = f"SELECT TransactionID, uid, {_KURT_FULL_SQL} AS TransactionAmt_RollingKurtosis_3 FROM ({_CARDS_SQL})"
+DAYS_SINCE_FIRST_SQL = f"""
+SELECT TransactionID, uid, (TransactionDT - min(TransactionDT) OVER {_P}) // 86400 AS DaysSinceFirstTransaction,
+       (TransactionDT - min(TransactionDT) OVER {_P}) // 86400 AS Card_Tenure_Days
+FROM ({_CARDS_SQL})"""
+DAYS_UNTIL_LAST_SQL = f"""
+SELECT TransactionID, uid, (max(TransactionDT) OVER {_P} - TransactionDT) // 86400 AS DaysSinceLastTransaction
+FROM ({_CARDS_SQL})"""
+DAILY_ACTIVITY_SQL = f"""
+SELECT TransactionID, uid,
+       sum(TransactionAmt) OVER (PARTITION BY uid, CAST(TransactionDate AS DATE)) AS DailyTransactionAmt,
+       count(*) OVER (PARTITION BY uid, CAST(TransactionDate AS DATE)) AS DailyTransactionCount
+FROM ({_CARDS_SQL})"""
+WEEKLY_ACTIVITY_SQL = f"""
+SELECT TransactionID, uid,
+       sum(TransactionAmt) OVER (PARTITION BY uid, isoyear(TransactionDate), week(TransactionDate)) AS WeeklyTransactionAmt,
+       count(*) OVER (PARTITION BY uid, isoyear(TransactionDate), week(TransactionDate)) AS WeeklyTransactionCount
+FROM ({_CARDS_SQL})"""
+_SCORED_SQL = f"""
+SELECT *, (TransactionAmt - card_mean) / card_std AS z FROM (
+  SELECT *, avg(TransactionAmt) OVER {_P} AS card_mean,
+         CASE WHEN stddev_samp(TransactionAmt) OVER {_P} = 0 THEN 1.0 ELSE stddev_samp(TransactionAmt) OVER {_P} END AS card_std
+  FROM ({_CARDS_SQL}))"""
+ENTITY_ZSCORE_SQL = f"""
+SELECT TransactionID, uid, card_mean AS TransactionAmt_Card_Mean, card_std AS TransactionAmt_Card_Std, z AS TransactionAmt_Zscore
+FROM ({_SCORED_SQL})"""
+ZSCORE_ANOMALIES_SQL = f"SELECT TransactionID, z AS TransactionAmt_Zscore, abs(z) > 3 AS is_anomaly FROM ({_SCORED_SQL})"
+ANOMALY_FRAUD_RATES_SQL = f"""
+SELECT abs(z) > 3 AS is_anomaly, count(*) AS transactions, CAST(sum(isFraud) AS BIGINT) AS fraud_transactions,
+       sum(isFraud) / count(*) AS fraud_rate
+FROM ({_SCORED_SQL}) WHERE z IS NOT NULL GROUP BY 1"""
+SORT_ROWS_SQL = f"""
+SELECT TransactionID, uid, row_number() OVER (ORDER BY uid, TransactionDT, TransactionID) AS sort_position
+FROM ({_CARDS_SQL})"""
+HISTOGRAM_BY_LABEL_SQL = f"""
+WITH v AS (SELECT isFraud, ln(1 + gap) AS v FROM ({_GAPS_SQL})),
+s AS (SELECT isFraud, CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo,
+             CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi FROM v GROUP BY isFraud),
+c AS (SELECT v.isFraud, least(greatest(CAST(floor((v - lo) / ((hi - lo) / 50)) AS INTEGER) + 1, 1), 50) AS bin, count(*) AS n
+      FROM v JOIN s USING (isFraud) GROUP BY 1, 2)
+SELECT s.isFraud, CAST(g.bin AS INTEGER) AS bin, lo + (g.bin - 1) * ((hi - lo) / 50) AS lower, lo + g.bin * ((hi - lo) / 50) AS upper,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS count
+FROM s CROSS JOIN (SELECT range AS bin FROM range(1, 51)) g LEFT JOIN c ON c.isFraud = s.isFraud AND c.bin = g.bin"""
+IMPUTE_MEDIAN_SQL = "SELECT TransactionID, " + ", ".join(
+    f"coalesce({c}, (SELECT quantile_cont({c}, 0.5) FROM txn_records)) AS {c}" for c in DOUBLE_COLUMNS) + " FROM txn_records"
+IMPUTE_MODE_SQL = "SELECT TransactionID, " + ", ".join(
+    f"coalesce({c}, (SELECT {c} FROM txn_records WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1)) AS {c}"
+    for c in TEXT_COLUMNS) + " FROM txn_records"
+CAST_COLUMNS_SQL = "SELECT TransactionID, " + ", ".join(
+    f"TRY_CAST(trunc({c}) AS BIGINT) AS {c}" for c in INTEGRAL_DOUBLES) + " FROM txn_records"
+LEFT_ENRICH_SQL = "SELECT * FROM txn_records LEFT JOIN txn_identity USING (TransactionID)"
+WELCH_T_TEST_STATISTICS_SQL = f"""
+WITH f AS (SELECT *, {_SKEW_FULL_SQL} AS skew FROM ({_GAPS_SQL})),
+z AS (SELECT f.*, s.z FROM f JOIN ({_SCORED_SQL}) s USING (TransactionID)),
+g AS (
+  SELECT 'gap_fraud_vs_legit' AS test, count(*) FILTER (WHERE isFraud = 1) AS n1, count(*) FILTER (WHERE isFraud = 0) AS n2,
+         avg(gap) FILTER (WHERE isFraud = 1) AS m1, avg(gap) FILTER (WHERE isFraud = 0) AS m2,
+         var_samp(gap) FILTER (WHERE isFraud = 1) AS v1, var_samp(gap) FILTER (WHERE isFraud = 0) AS v2 FROM f
+  UNION ALL
+  SELECT 'skew_legit_vs_fraud', count(*) FILTER (WHERE isFraud = 0), count(*) FILTER (WHERE isFraud = 1),
+         avg(skew) FILTER (WHERE isFraud = 0), avg(skew) FILTER (WHERE isFraud = 1),
+         var_samp(skew) FILTER (WHERE isFraud = 0), var_samp(skew) FILTER (WHERE isFraud = 1) FROM f
+  UNION ALL
+  SELECT 'fraud_anomalous_vs_normal', count(*) FILTER (WHERE abs(z) > 3), count(*) FILTER (WHERE abs(z) <= 3),
+         avg(isFraud) FILTER (WHERE abs(z) > 3), avg(isFraud) FILTER (WHERE abs(z) <= 3),
+         var_samp(isFraud) FILTER (WHERE abs(z) > 3), var_samp(isFraud) FILTER (WHERE abs(z) <= 3) FROM z)
+SELECT test, n1, n2,
+       CASE WHEN n1 >= 2 AND n2 >= 2 AND v1 / n1 + v2 / n2 > 0 THEN (m1 - m2) / sqrt(v1 / n1 + v2 / n2) END AS t,
+       CASE WHEN n1 >= 2 AND n2 >= 2 AND v1 / n1 + v2 / n2 > 0
+            THEN (v1 / n1 + v2 / n2) ^ 2 / ((v1 / n1) ^ 2 / (n1 - 1) + (v2 / n2) ^ 2 / (n2 - 1)) END AS df
+FROM g"""
