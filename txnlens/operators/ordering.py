@@ -18,7 +18,7 @@ def with_positions(df: DataFrame, order: list[Column | str], name: str = "positi
     The sort is range-partitioned. Each row's index inside its sorted partition comes from
     ``monotonically_increasing_id`` (partition id in the upper bits, index in the lower), the
     partitions' row counts give their starting offsets, and position = offset + index + 1. The
-    sorted partitions are checkpointed first so both uses see the same partitioning.
+    sorted partitions are written to the shared folder first so both uses see the same partitioning.
     """
     sorted_df = cut_lineage(
         df.orderBy(*_order(order))

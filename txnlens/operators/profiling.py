@@ -1,7 +1,8 @@
 """Profiling: shape, types, statistics, missing and distinct values, repeats, histograms, correlation.
 
-Per-column statistics are computed in one wide aggregate and turned into one row per column with
-``stack``, so a profile scans the table once per kind of statistic rather than once per column.
+Per-column statistics are computed over the unpivoted columns (one row per column and input row)
+with a single grouped aggregate, so a profile scans the table once per kind of statistic rather
+than once per column, and each task pre-aggregates before the shuffle.
 """
 
 from __future__ import annotations
@@ -38,17 +39,12 @@ def numeric_columns(df: DataFrame, exclude: list[str] = ()) -> list[str]:
 
 
 def _moments(df: DataFrame, columns: list[str]) -> DataFrame:
-    aggs = []
-    for c in columns:
-        x = F.col(f"`{c}`")
-        aggs += [
-            F.count(x).alias(f"{c}__count"), F.avg(x).alias(f"{c}__mean"),
-            F.stddev_samp(x).alias(f"{c}__std"), F.min(x).cast("double").alias(f"{c}__min"),
-            F.max(x).cast("double").alias(f"{c}__max"),
-        ]
-    return _stack(df.agg(*aggs), columns, ["count", "mean", "std", "min", "max"])
+    return _long(df, columns).groupBy("column_name").agg(
+        F.count("v").alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
+        F.min("v").alias("min"), F.max("v").alias("max"))
 
 
+MOMENT_NAMES = ["mean", "stddev", "min", "max", "skewness", "kurtosis"]
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
@@ -67,22 +63,23 @@ def describe_numeric(df: DataFrame, columns: list[str], approximate: bool = Fals
         "column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
-MOMENT_NAMES = ["mean", "stddev", "min", "max", "skewness", "kurtosis"]
-
-
 def moment_summary(df: DataFrame, columns: list[str]) -> DataFrame:
     """Six rows (mean, stddev, min, max, skewness, kurtosis) with one column per input column.
 
     Skewness m3 / m2^1.5 and excess kurtosis m4 / m2^2 - 3 are population moments; undefined
-    values (NaN from a constant column) are NULL.
+    values (NaN from a constant column) are NULL. Computed as one grouped aggregate over the
+    unpivoted columns, then turned into the six-row layout (a table of 6 x k cells).
     """
     d = nan_to_null(df, columns)
     fns = {"mean": F.avg, "stddev": F.stddev_samp, "min": F.min, "max": F.max, "skewness": F.skewness, "kurtosis": F.kurtosis}
-    aggs = [F.nanvl(fns[s](F.col(f"`{c}`")).cast("double"), F.lit(None).cast("double")).alias(f"{s}__{c}")
-            for s in MOMENT_NAMES for c in columns]
-    row = d.agg(*aggs)
-    rows = [F.struct(F.lit(s).alias("stats_name"), *[F.col(f"`{s}__{c}`").alias(c) for c in columns]) for s in MOMENT_NAMES]
-    return row.select(F.explode(F.array(*rows)).alias("_r")).select("_r.*")
+    per_column = _long(d, columns).groupBy("column_name").agg(
+        *[F.nanvl(fn("v").cast("double"), F.lit(None).cast("double")).alias(s) for s, fn in fns.items()])
+    cells = per_column.select("column_name", F.explode(F.array(*[
+        F.struct(F.lit(s).alias("stats_name"), F.col(s).alias("value")) for s in MOMENT_NAMES
+    ])).alias("_c")).select("_c.stats_name", "column_name", "_c.value")
+    wide = cells.groupBy("stats_name").pivot("column_name", columns).agg(F.first("value"))
+    order = F.array_position(F.array(*[F.lit(s) for s in MOMENT_NAMES]), F.col("stats_name"))
+    return wide.orderBy(order).select("stats_name", *columns)
 
 
 def column_types(df: DataFrame) -> DataFrame:
@@ -193,27 +190,30 @@ def adaptive_histogram(df: DataFrame, columns: list[str], bins: int = 30, skew_l
 
 
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Pearson r of every ordered pair on pairwise-complete rows, in one aggregate.
+    """Pearson r of every ordered pair on pairwise-complete rows.
 
+    Each row is unpivoted into one (pair, y, x) row per unordered pair and grouped by pair, so
+    every task aggregates its rows partially and only k(k+1)/2 small groups are shuffled.
     r = Sxy / sqrt(Sxx Syy) over rows where both are non-NULL; NULL for fewer than two such rows
     or a constant column (no division-by-zero error under ANSI mode).
     """
     d = nan_to_null(df, columns)
     pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        y, x = F.col(f"`{a}`").cast("double"), F.col(f"`{b}`").cast("double")
-        aggs += [F.regr_count(y, x).alias(f"n{i}"), F.regr_sxy(y, x).alias(f"sxy{i}"),
-                 F.regr_sxx(y, x).alias(f"sxx{i}"), F.regr_syy(y, x).alias(f"syy{i}")]
-    row = d.agg(*aggs)
-    parts = []
-    for i, (a, b) in enumerate(pairs):
-        denom = F.sqrt(F.col(f"sxx{i}") * F.col(f"syy{i}"))
-        r = F.when((F.col(f"n{i}") >= 2) & (denom > 0), F.col(f"sxy{i}") / denom)
-        parts.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), r.alias("r")))
-        if a != b:
-            parts.append(F.struct(F.lit(b).alias("column_a"), F.lit(a).alias("column_b"), r.alias("r")))
-    return row.select(F.explode(F.array(*parts)).alias("_r")).select("_r.*")
+    long = d.select(F.explode(F.array(*[
+        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"),
+                 F.col(f"`{a}`").cast("double").alias("y"), F.col(f"`{b}`").cast("double").alias("x"))
+        for a, b in pairs
+    ])).alias("_p")).select("_p.*")
+    stats = long.groupBy("a", "b").agg(
+        F.regr_count("y", "x").alias("n"), F.regr_sxy("y", "x").alias("sxy"),
+        F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"))
+    denom = F.sqrt(F.col("sxx") * F.col("syy"))
+    r = F.when((F.col("n") >= 2) & (denom > 0), F.col("sxy") / denom)
+    both = stats.select(F.explode(F.array(
+        F.struct(F.col("a").alias("column_a"), F.col("b").alias("column_b"), r.alias("r")),
+        F.when(F.col("a") != F.col("b"), F.struct(F.col("b").alias("column_a"), F.col("a").alias("column_b"), r.alias("r"))),
+    )).alias("_r")).where(F.col("_r").isNotNull())
+    return both.select("_r.*")
 
 
 def percentile_outliers(df: DataFrame, column: str, q: float = 0.9) -> tuple[DataFrame, DataFrame]:

@@ -5,7 +5,7 @@ money column of a large table would have to fit in one task. ``exact_quantiles``
 
 1. collapses repeated values into (value, count) rows with a partially aggregated ``groupBy``;
 2. range-partitions those rows by (group, value), so each task holds a contiguous, sampled and
-   balanced slice of the sorted values, and fixes the slices with a reliable checkpoint;
+   balanced slice of the sorted values, and fixes the slices by writing them as a table;
 3. adds up each slice's count (a table of slices x groups) to get the rank at which every slice
    starts, and numbers the values inside each slice with a running sum;
 4. picks the rows whose rank range holds the target ranks floor((n-1)q) and ceil((n-1)q) and
@@ -64,15 +64,18 @@ def exact_quantiles(long: DataFrame, groups: list[str], value: str, probs: dict[
         "_lo": F.floor("_pos").cast("bigint"),
         "_hi": F.ceil("_pos").cast("bigint"),
     })
-    lo = ranked.alias("r").join(
-        F.broadcast(targets.alias("t")),
-        (F.col(f"r.{_K}") == F.col(f"t.{_K}")) & (F.col("t._lo") >= F.col("r._start")) & (F.col("t._lo") < F.col("r._end")),
-    ).select(F.col(f"t.{_K}").alias(_K), "t._name", "t._pos", "t._lo", F.col("r._v").alias("_vlo"))
-    hi = ranked.alias("r").join(
+    def holds(rank: str) -> Column:
+        return (F.col(rank) >= F.col("r._start")) & (F.col(rank) < F.col("r._end"))
+
+    matched = ranked.alias("r").join(
         F.broadcast(targets.alias("t")),
-        (F.col(f"r.{_K}") == F.col(f"t.{_K}")) & (F.col("t._hi") >= F.col("r._start")) & (F.col("t._hi") < F.col("r._end")),
-    ).select(F.col(f"t.{_K}").alias(_K), "t._name", F.col("r._v").alias("_vhi"))
-    picked = lo.join(hi, [_K, "_name"]).withColumn(
+        (F.col(f"r.{_K}") == F.col(f"t.{_K}")) & (holds("t._lo") | holds("t._hi")),
+    )
+    picked = matched.groupBy(F.col(f"t.{_K}").alias(_K), F.col("t._name").alias("_name")).agg(
+        F.first("t._pos").alias("_pos"), F.first("t._lo").alias("_lo"),
+        F.max(F.when(holds("t._lo"), F.col("r._v"))).alias("_vlo"),
+        F.max(F.when(holds("t._hi"), F.col("r._v"))).alias("_vhi"),
+    ).withColumn(
         "_val",
         F.when(F.col("_vlo") == F.col("_vhi"), F.col("_vlo")).otherwise(
             F.col("_vlo") + (F.col("_pos") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo"))

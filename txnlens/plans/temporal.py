@@ -332,7 +332,7 @@ def analyse_features(features: DataFrame) -> DataFrame:
 
     Columns: section, group_key, metric, value. Sections: hourly and weekday fraud rates, card
     count, median gaps, the gap histogram, kernel densities, anomaly rates and three Welch tests.
-    The feature table is checkpointed once and every section reads it.
+    The feature table is written once to the shared folder and every section reads it.
     """
     f = cut_lineage(features)
 

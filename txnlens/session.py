@@ -50,17 +50,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the shared checkpoint folder and return a plan that reads it back.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a parquet table below the shared folder and return a plan that reads it.
 
-    Reliable checkpoints survive executor loss, unlike cached or locally checkpointed blocks.
+    A written table cuts the lineage like a reliable checkpoint and survives executor loss, and
+    columnar parquet is much cheaper to write and read than serialised checkpoint blocks. Column
+    values written in one task (ids, partition numbers) are kept as they were computed.
     """
     spark = df.sparkSession
-    root = shared_root(spark)
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(root)
-    return df.checkpoint(eager=True)
+    path = scratch_path(spark, f"lineage-{name}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def local_path(path: str) -> str:

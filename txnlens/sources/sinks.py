@@ -43,7 +43,7 @@ def with_file_positions(df: DataFrame, name: str = "row_no") -> DataFrame:
     """1-based position of each row in scan order (file order for a single file), computed per task.
 
     Rows are numbered inside each scan partition by ``monotonically_increasing_id``; partition
-    row counts give each partition's starting offset. The numbered scan is checkpointed so both
+    row counts give each partition's starting offset. The numbered scan is written out so both
     uses see identical partitions.
     """
     scanned = cut_lineage(df.withColumns({"_pp": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()}))
