@@ -82,6 +82,7 @@ CASES = {
     "impute_mode": (temporal.impute_mode, temporal.IMPUTE_MODE_SQL),
     "cast_columns": (temporal.cast_columns, temporal.CAST_COLUMNS_SQL),
     "left_enrich": (temporal.left_enrich, temporal.LEFT_ENRICH_SQL),
+    "entity_features": (temporal.entity_features, temporal.ENTITY_FEATURES_SQL),
 }
 
 

@@ -1,19 +1,29 @@
 """Distributions and tests comparing fraudulent with legitimate behaviour.
 
 Histograms and kernel densities are returned as tables (the numbers behind a chart); the t-test
-and anomaly split are single grouped aggregates. Per-group statistics are a handful of rows
+and anomaly split are single grouped aggregates. Kernel sums are the one numeric kernel evaluated
+with numpy inside tasks (Arrow batches), because a Spark expression would need one row per value
+and grid point. Per-group statistics are a handful of rows
 (feature x label) and are joined back with a broadcast hint; their size does not grow with data.
 """
 
 from __future__ import annotations
 
 import math
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnlens.functions.numeric import student_t_two_sided_p
 
+# The kernel sums run as Python inside tasks; ship this module with them.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 # ---------------------------------------------------------------------------------------------
 # Anomalies
@@ -160,18 +170,36 @@ def kernel_density_binned(
     return _evaluate(centred, grid, groups, value, points)
 
 
+def _kernel_sums(batches):
+    """Per Arrow batch: sum of weighted Gaussian kernels at every grid point of each group."""
+    for b in batches:
+        for gid, part in b.groupby("_gid", sort=False):
+            start, step, h, points = part["_start"].iat[0], part["_step"].iat[0], part["_h"].iat[0], int(part["_points"].iat[0])
+            xs = start + step * np.arange(points)
+            v = part["_value"].to_numpy()
+            w = part["_w"].to_numpy(dtype="float64")
+            sums = np.zeros(points)
+            for lo in range(0, len(v), 2048):
+                u = (xs[:, None] - v[None, lo:lo + 2048]) / h
+                sums += (np.exp(-0.5 * u * u) * w[None, lo:lo + 2048]).sum(axis=1)
+            yield pd.DataFrame({"_gid": np.int64(gid), "point": np.arange(points, dtype="int32"), "_sum": sums})
+
+
 def _evaluate(weighted: DataFrame, grid: DataFrame, groups: list[str], value: str, points: int) -> DataFrame:
-    per_point = (
-        weighted.join(F.broadcast(grid), groups)
-        .withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
-        .withColumn("x", F.col("_start") + F.col("point") * F.col("_step"))
-        .withColumn("_u", (F.col("x") - F.col(value)) / F.col("_h"))
-        .withColumn("_k", F.col("_w") * F.exp(F.lit(-0.5) * F.col("_u") * F.col("_u")))
-        .groupBy(*groups, "point")
-        .agg(F.sum("_k").alias("_sum"), F.first("x").alias("x"), F.first("_n").alias("_n"), F.first("_h").alias("_h"))
-    )
-    return per_point.select(
-        *groups, F.col("point").cast("int").alias("point"), "x",
+    """Kernel sums over (value, weight) rows, evaluated with numpy inside tasks and added up by Spark.
+
+    Each task turns its batch of weighted values into at most ``points`` partial sums per group,
+    so the shuffle carries points x groups rows per task whatever the number of values.
+    """
+    ids = grid.withColumn("_gid", F.row_number().over(Window.orderBy(*groups)).cast("long"))
+    work = weighted.join(F.broadcast(ids), groups).select(
+        "_gid", F.col(value).cast("double").alias("_value"), F.col("_w").cast("double").alias("_w"),
+        "_start", "_step", "_h", F.lit(points).alias("_points"))
+    partial = work.mapInPandas(_kernel_sums, "_gid long, point int, _sum double")
+    sums = partial.groupBy("_gid", "point").agg(F.sum("_sum").alias("_sum"))
+    return sums.join(F.broadcast(ids), "_gid").select(
+        *groups, F.col("point").cast("int").alias("point"),
+        (F.col("_start") + F.col("point") * F.col("_step")).alias("x"),
         (F.col("_sum") * F.lit(_INV_SQRT_2PI) / (F.col("_n") * F.col("_h"))).alias("density"),
     )
 

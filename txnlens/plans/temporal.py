@@ -311,12 +311,18 @@ def build_entity_features(txn: DataFrame, identity: DataFrame) -> DataFrame:
     """Join identity, drop >90%-missing columns, fill gaps, keep the 13 columns and add features.
 
     Fills use the exact median for numeric and the mode for text columns; the card id is built
-    from the filled values, so unknown card parts merge with the typical value.
+    from the filled values, so unknown card parts merge with the typical value. The missing shares
+    are measured on the joined table; since every kept column comes from the transactions and the
+    left join keeps each transaction exactly once, the features are then built from the
+    transactions themselves and the join is not evaluated a second time.
     """
     joined = enrich(txn, identity)
     _, dropped = cleaning.sparse_columns(joined, 0.9)
-    kept = cleaning.select_existing(joined.drop(*dropped), TEMPORAL_COLUMNS)
-    numeric = [c for c in cleaning.columns_of_kind(kept, "numeric") if c in TEMPORAL_COLUMNS]
+    kept_names = [c for c in TEMPORAL_COLUMNS if c not in set(dropped)]
+    kept = cleaning.select_existing(txn, TEMPORAL_COLUMNS if len(kept_names) == len(TEMPORAL_COLUMNS) else kept_names)
+    if len(kept_names) != len(TEMPORAL_COLUMNS):
+        raise KeyError(f"kept columns dropped as sparse: {sorted(set(TEMPORAL_COLUMNS) - set(kept_names))}")
+    numeric = cleaning.columns_of_kind(kept, "numeric")
     text = cleaning.columns_of_kind(kept, "categorical")
     nullable_numeric = [c for c in numeric if c not in ("TransactionID", "isFraud", "TransactionDT", "card1")]
     filled = cleaning.impute_mode(cleaning.impute_median(kept, nullable_numeric), text)
@@ -527,3 +533,34 @@ SELECT test, n1, n2,
        CASE WHEN n1 >= 2 AND n2 >= 2 AND v1 / n1 + v2 / n2 > 0
             THEN (v1 / n1 + v2 / n2) ^ 2 / ((v1 / n1) ^ 2 / (n1 - 1) + (v2 / n2) ^ 2 / (n2 - 1)) END AS df
 FROM g"""
+
+_FILLED_SQL = "SELECT TransactionID, isFraud, TransactionDT, TransactionAmt, card1, " + ", ".join(
+    f"coalesce({c}, (SELECT quantile_cont({c}, 0.5) FROM txn_records)) AS {c}" if c not in ("card4", "card6", "P_emaildomain")
+    else f"coalesce({c}, (SELECT {c} FROM txn_records WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1)) AS {c}"
+    for c in TEMPORAL_COLUMNS[5:]) + " FROM txn_records"
+_FILLED_CARDS_SQL = f"SELECT *, {_UID_SQL} AS uid, {_TXN_TIME_SQL} AS TransactionDate FROM ({_FILLED_SQL})"
+ENTITY_FEATURES_SQL = f"""
+SELECT {", ".join(TEMPORAL_COLUMNS)}, TransactionDate, CAST(TransactionDate AS DATE) AS TransactionDay,
+       CAST(hour(TransactionDate) AS INTEGER) AS TransactionHour, CAST(isodow(TransactionDate) - 1 AS INTEGER) AS TransactionDayOfWeek,
+       CAST(week(TransactionDate) AS INTEGER) AS TransactionWeekOfYear, CAST(month(TransactionDate) AS INTEGER) AS TransactionMonth,
+       uid,
+       (TransactionDT - min(TransactionDT) OVER {_P}) // 86400 AS DaysSinceFirstTransaction,
+       (max(TransactionDT) OVER {_P} - TransactionDT) // 86400 AS DaysSinceLastTransaction,
+       {_GAP_SQL} AS TimeSinceLastTransaction,
+       sum(TransactionAmt) OVER (PARTITION BY uid, CAST(TransactionDate AS DATE)) AS DailyTransactionAmt,
+       count(*) OVER (PARTITION BY uid, CAST(TransactionDate AS DATE)) AS DailyTransactionCount,
+       sum(TransactionAmt) OVER (PARTITION BY uid, isoyear(TransactionDate), week(TransactionDate)) AS WeeklyTransactionAmt,
+       count(*) OVER (PARTITION BY uid, isoyear(TransactionDate), week(TransactionDate)) AS WeeklyTransactionCount,
+       avg(TransactionAmt) OVER {_f(3)} AS TransactionAmt_RollingMean_3,
+       coalesce(stddev_samp(TransactionAmt) OVER {_f(3)}, 0) AS TransactionAmt_RollingStd_3,
+       avg(TransactionAmt) OVER {_f(7)} AS TransactionAmt_RollingMean_7,
+       coalesce(stddev_samp(TransactionAmt) OVER {_f(7)}, 0) AS TransactionAmt_RollingStd_7,
+       {_SKEW_FULL_SQL} AS TransactionAmt_RollingSkew_3,
+       {_KURT_FULL_SQL} AS TransactionAmt_RollingKurtosis_3,
+       TransactionAmt / (avg(TransactionAmt) OVER {_f(3)} + 1e-9) AS TransactionAmt_to_RollingMean_3,
+       (TransactionDT - min(TransactionDT) OVER {_P}) // 86400 AS Card_Tenure_Days,
+       avg(TransactionAmt) OVER {_P} AS TransactionAmt_Card_Mean,
+       CASE WHEN stddev_samp(TransactionAmt) OVER {_P} = 0 THEN 1.0 ELSE stddev_samp(TransactionAmt) OVER {_P} END AS TransactionAmt_Card_Std,
+       (TransactionAmt - avg(TransactionAmt) OVER {_P})
+         / CASE WHEN stddev_samp(TransactionAmt) OVER {_P} = 0 THEN 1.0 ELSE stddev_samp(TransactionAmt) OVER {_P} END AS TransactionAmt_Zscore
+FROM ({_FILLED_CARDS_SQL})"""
