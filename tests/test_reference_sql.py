@@ -83,6 +83,8 @@ CASES = {
     "cast_columns": (temporal.cast_columns, temporal.CAST_COLUMNS_SQL),
     "left_enrich": (temporal.left_enrich, temporal.LEFT_ENRICH_SQL),
     "entity_features": (temporal.entity_features, temporal.ENTITY_FEATURES_SQL),
+    "fraud_rate_by_type": (ledger.fraud_rate_by_type, ledger.FRAUD_RATE_BY_TYPE_SQL),
+    "balance_violation_rates": (ledger.balance_violation_rates, ledger.BALANCE_VIOLATION_RATES_SQL),
 }
 
 

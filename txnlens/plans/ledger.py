@@ -284,6 +284,35 @@ def quality_summary(spark: SparkSession, folder: str) -> DataFrame:
     return quality.quality_summary(ledger(spark, folder), quality.declared(expected_schemas(spark, folder), "ledger"))
 
 
+def fraud_rate_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Per transaction type: rows, fraud rows and rate, rule-flagged rows and how many of them are fraud.
+
+    Shows where fraud concentrates and how well the rule flag (isFlaggedFraud = 1) catches it.
+    """
+    df = ledger(spark, folder).where(F.col("type").isNotNull())
+    flagged = F.col("isFlaggedFraud") == 1
+    return df.groupBy("type").agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.coalesce(F.sum("isFraud"), F.lit(0)).cast("bigint").alias("fraud_transactions"),
+        F.count_if(flagged).alias("flagged_transactions"),
+        F.count_if(flagged & (F.col("isFraud") == 1)).alias("flagged_fraud_transactions"),
+    ).withColumns({
+        "fraud_rate": F.col("fraud_transactions") / F.col("transactions"),
+        "flag_recall": F.try_divide(F.col("flagged_fraud_transactions"), F.col("fraud_transactions")),
+    })
+
+
+def balance_violation_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per bookkeeping rule (type): rows checked, violating rows, their share and which side failed."""
+    flags = quality.balance_flags(ledger(spark, folder)).where(F.col("orig_violation").isNotNull())
+    return flags.groupBy(F.col("type").alias("rule")).agg(
+        F.count(F.lit(1)).alias("checked_rows"),
+        F.count_if(F.col("orig_violation") | F.col("dest_violation")).alias("violating_rows"),
+        F.count_if(F.col("orig_violation")).alias("orig_failures"),
+        F.count_if(F.col("dest_violation")).alias("dest_failures"),
+    ).withColumn("violation_share", F.col("violating_rows") / F.col("checked_rows"))
+
+
 def write_quality_report(df: DataFrame, expected: DataFrame, out_dir: str, stage: str) -> DataFrame:
     """Write the quality summary and the offending rows (with up to five samples per rule) under ``out_dir``."""
     summary = quality.quality_summary(df, expected)
@@ -530,3 +559,18 @@ SELECT 'clean_ledger' AS output, count(*) AS row_count FROM clean
 UNION ALL SELECT 'daily_rollup', count(*) FROM (SELECT DISTINCT nameOrig, date FROM cal)
 UNION ALL SELECT 'weekly_rollup', count(*) FROM (SELECT DISTINCT nameOrig, year, week FROM cal)
 UNION ALL SELECT 'day_night_rollup', count(*) FROM (SELECT DISTINCT nameOrig, date, time_of_day FROM cal)"""
+
+FRAUD_RATE_BY_TYPE_SQL = """
+SELECT type, count(*) AS transactions, CAST(coalesce(sum(isFraud), 0) AS BIGINT) AS fraud_transactions,
+       count(*) FILTER (WHERE isFlaggedFraud = 1) AS flagged_transactions,
+       count(*) FILTER (WHERE isFlaggedFraud = 1 AND isFraud = 1) AS flagged_fraud_transactions,
+       coalesce(sum(isFraud), 0) / count(*) AS fraud_rate,
+       CASE WHEN coalesce(sum(isFraud), 0) > 0
+            THEN count(*) FILTER (WHERE isFlaggedFraud = 1 AND isFraud = 1) / sum(isFraud) END AS flag_recall
+FROM ledger_txns WHERE type IS NOT NULL GROUP BY type"""
+
+BALANCE_VIOLATION_RATES_SQL = f"""
+SELECT type AS rule, count(*) AS checked_rows, count(*) FILTER (WHERE orig_violation OR dest_violation) AS violating_rows,
+       count(*) FILTER (WHERE orig_violation) AS orig_failures, count(*) FILTER (WHERE dest_violation) AS dest_failures,
+       count(*) FILTER (WHERE orig_violation OR dest_violation) / count(*) AS violation_share
+FROM ({_BALANCE_FLAGS_SQL}) GROUP BY type"""
