@@ -373,3 +373,32 @@ def test_decomposition_recovers_weekly_season(spark):
     inner = out.dropna()
     assert np.allclose(inner["residual"], 0.0, atol=1e-9)
     assert np.allclose(inner["seasonal"].values[:7], season[3:10], atol=1e-9)
+
+
+# --- literal variants of corrected behaviour --------------------------------------------------
+
+def test_large_flag_cannot_fire_with_current_row_included(spark):
+    rows = card_windows.add_large_transaction_flag(card_rows(spark, [1.0, 2.0, 1.0, 2.0, 1.0, 2.0, 1000.0]), include_current=True)
+    assert all(r.IsLargeTransaction == 0 for r in rows.collect())
+
+
+def test_elapsed_clock_with_day_divisor(spark):
+    from txnlens.functions.time import elapsed_day_of_week, elapsed_hour_of_day
+    df = spark.createDataFrame([(93600,)], "t int")
+    r = df.select(elapsed_hour_of_day(F.col("t"), 86400).alias("h"), elapsed_day_of_week(F.col("t"), scale=86400).alias("d")).first()
+    assert (r.h, r.d) == (0, 5)
+
+
+def test_weekly_year_variants(spark):
+    df = spark.createDataFrame([(0, "PAYMENT", 1.0, "C1", 0.0, 0.0, "M1", 0.0, 0.0, 0, 0)], LEDGER_SCHEMA)
+    assert rollups.account_weekly(df).select("year", "week").first() == (2021, 52)
+    assert rollups.account_weekly(df, week_year="calendar").select("year", "week").first() == (2022, 52)
+    assert rollups.account_weekly(df, week_year="none").columns[:2] == ["nameOrig", "week"]
+
+
+def test_validate_table_can_raise(spark):
+    expected = spark.createDataFrame([("amount", 3, "double", True)], "column_name string, position int, data_type string, nullable boolean")
+    bad = ledger_row(spark, amount=-1.0)
+    assert quality.validate_table(bad, expected).first()["passed"] is False
+    with pytest.raises(quality.ValidationError):
+        quality.validate_table(bad, expected, on_failure="raise")

@@ -63,15 +63,21 @@ def calendar_parts(ts: Column, prefix: str = "Transaction") -> dict[str, Column]
     }
 
 
-def elapsed_hour_of_day(seconds: Column) -> Column:
-    """Hour of day of a count of seconds elapsed since a midnight: floor(s / 3600) mod 24."""
-    return F.pmod(F.floor(seconds / F.lit(3600)), F.lit(24)).cast("int")
+def elapsed_hour_of_day(seconds: Column, scale: int = 1) -> Column:
+    """Hour of day of a count of seconds elapsed since a midnight: floor(s / 3600) mod 24.
+
+    ``scale`` divides the count first; ``scale=86400`` reproduces a formula that divides seconds
+    by a day's length and then reads the quotient as seconds (every row lands in hour 0).
+    """
+    s = seconds / F.lit(scale) if scale != 1 else seconds
+    return F.pmod(F.floor(s / F.lit(3600)), F.lit(24)).cast("int")
 
 
-def elapsed_day_of_week(seconds: Column, first_weekday: int = 5, divisor: int = 86400) -> Column:
+def elapsed_day_of_week(seconds: Column, first_weekday: int = 5, scale: int = 1) -> Column:
     """Day of week, Sunday 1 to Saturday 7, of elapsed seconds whose day 0 has ``first_weekday``.
 
     The card feed counts seconds from a Thursday midnight (weekday 5 with Sunday 1), so
-    ``1 + (floor(s / 86400) + 4) mod 7``.
+    ``1 + (floor(s / 86400) + 4) mod 7``. ``scale`` is as in ``elapsed_hour_of_day``.
     """
-    return (F.lit(1) + F.pmod(F.floor(seconds / F.lit(divisor)) + F.lit(first_weekday - 1), F.lit(7))).cast("int")
+    s = seconds / F.lit(scale) if scale != 1 else seconds
+    return (F.lit(1) + F.pmod(F.floor(s / F.lit(86400)) + F.lit(first_weekday - 1), F.lit(7))).cast("int")

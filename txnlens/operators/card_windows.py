@@ -71,9 +71,12 @@ def _ratio(b: Blocked, amount: str, n: int) -> Column:
     return F.when(x.isNull() | mean.isNull() | (mean == 0), F.lit(0.0)).otherwise(x / mean)
 
 
-def _large_flag(b: Blocked, amount: str, n: int = 7, k: float = 3.0) -> Column:
+def _large_flag(b: Blocked, amount: str, n: int = 7, k: float = 3.0, include_current: bool = False) -> Column:
     x = F.col(amount)
-    mean, std, cnt = preceding_mean_std_count(b, x, n)
+    if include_current:
+        mean, std, cnt = rolling_mean(b, x, n), rolling_std(b, x, n), rolling_count(b, x, n)
+    else:
+        mean, std, cnt = preceding_mean_std_count(b, x, n)
     fire = x.isNotNull() & (cnt >= 2) & (x > mean + F.lit(k) * std)
     return F.when(fire, F.lit(1)).otherwise(F.lit(0)).cast("int")
 
@@ -120,14 +123,17 @@ def add_rolling_kurtosis(df: DataFrame, n: int = 3, amount: str = "Amount", key:
     return b.with_columns({f"{amount}_kurtosis": zero_if_undefined(rolling_kurtosis(b, amount, n))}).finish()
 
 
-def add_large_transaction_flag(df: DataFrame, n: int = 7, k: float = 3.0, amount: str = "Amount", key: str = "Class") -> DataFrame:
+def add_large_transaction_flag(
+    df: DataFrame, n: int = 7, k: float = 3.0, amount: str = "Amount", key: str = "Class", include_current: bool = False,
+) -> DataFrame:
     """IsLargeTransaction: 1 when Amount > mean + k * std of the n rows *before* it (two needed).
 
     The current row is left out of its own baseline: with it included the standard score of a
     row inside an n-row frame can never exceed (n - 1) / sqrt(n), and the flag could not fire.
+    ``include_current=True`` gives that literal frame (the row and n - 1 before it) for comparison.
     """
     b = card_blocked(df, n, 0, key)
-    return b.with_columns({"IsLargeTransaction": _large_flag(b, amount, n, k)}).finish()
+    return b.with_columns({"IsLargeTransaction": _large_flag(b, amount, n, k, include_current)}).finish()
 
 
 def add_partition_totals(df: DataFrame, key: str = "Class", time: str = "Time", amount: str = "Amount") -> DataFrame:

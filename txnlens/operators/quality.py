@@ -102,12 +102,27 @@ def validate_values(df: DataFrame) -> DataFrame:
     return row.select(F.explode(F.array(*rows)).alias("_r")).select("_r.*")
 
 
-def validate_table(df: DataFrame, expected: DataFrame) -> DataFrame:
-    """schema_passed, values_passed and passed; both checks always run."""
+class ValidationError(Exception):
+    """Raised by ``validate_table(..., on_failure="raise")`` when a check fails."""
+
+
+def validate_table(df: DataFrame, expected: DataFrame, on_failure: str = "report") -> DataFrame:
+    """schema_passed, values_passed and passed; both checks always run.
+
+    With ``on_failure="report"`` (the default) a failure is only reported in the result; with
+    ``"raise"`` the one-row result is evaluated and a failure raises ``ValidationError``.
+    """
     schema = validate_schema(df, expected).withColumnRenamed("passed", "schema_passed")
     values = validate_values(df).agg(F.bool_and("passed").alias("values_passed"))
-    return schema.join(values, how="inner", on=F.lit(True)).withColumn(
+    result = schema.join(values, how="inner", on=F.lit(True)).withColumn(
         "passed", F.col("schema_passed") & F.col("values_passed"))
+    if on_failure == "raise":
+        row = result.first()
+        if not row["passed"]:
+            raise ValidationError(f"validation failed: schema_passed={row['schema_passed']}, values_passed={row['values_passed']}")
+    elif on_failure != "report":
+        raise ValueError(f"unknown on_failure {on_failure!r}")
+    return result
 
 
 def domain_rules() -> list[tuple[str, Column]]:

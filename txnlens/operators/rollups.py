@@ -63,9 +63,20 @@ def account_daily(df: DataFrame, account: str = "nameOrig") -> DataFrame:
     return rollup(with_ledger_calendar(df), [account, "date"], measures())
 
 
-def account_weekly(df: DataFrame, account: str = "nameOrig") -> DataFrame:
-    """Per ISO week and ISO week-numbering year (2022-01-01 is week 52 of 2021)."""
-    return rollup(with_ledger_calendar(df), [account, "year", "week"], measures())
+def account_weekly(df: DataFrame, account: str = "nameOrig", week_year: str = "iso") -> DataFrame:
+    """Per ISO week and ISO week-numbering year (2022-01-01 is week 52 of 2021).
+
+    ``week_year="calendar"`` pairs the ISO week with the calendar year instead, which files the
+    first days of January under the last week of the same year; ``"none"`` groups by week alone.
+    """
+    d = with_ledger_calendar(df)
+    if week_year == "calendar":
+        d = d.withColumn("year", F.year(ledger_time("step")))
+    elif week_year == "none":
+        return rollup(d, [account, "week"], measures())
+    elif week_year != "iso":
+        raise ValueError(f"unknown week_year {week_year!r}")
+    return rollup(d, [account, "year", "week"], measures())
 
 
 def account_hourly(df: DataFrame, account: str = "nameOrig") -> DataFrame:
