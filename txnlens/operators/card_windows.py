@@ -136,14 +136,16 @@ def add_large_transaction_flag(
     return b.with_columns({"IsLargeTransaction": _large_flag(b, amount, n, k, include_current)}).finish()
 
 
-def add_partition_totals(df: DataFrame, key: str = "Class", time: str = "Time", amount: str = "Amount") -> DataFrame:
+def add_partition_totals(
+    df: DataFrame, key: str = "Class", time: str = "Time", amount: str = "Amount", source: DataFrame | None = None,
+) -> DataFrame:
     """Total_Transactions (non-NULL times), Total_Amount, Max_ and Min_Transaction_Amount per group."""
     return attach_group_stats(df, [key], [
         F.count(time).alias("Total_Transactions"),
         F.sum(amount).alias("Total_Amount"),
         F.max(amount).alias("Max_Transaction_Amount"),
         F.min(amount).alias("Min_Transaction_Amount"),
-    ])
+    ], source)
 
 
 FEATURE_COLUMNS = [
@@ -186,7 +188,7 @@ def add_card_features(
     cols["Amount_kurtosis"] = zero_if_undefined(rolling_kurtosis(b, x, 3))
     cols["IsLargeTransaction"] = _large_flag(b, amount, 7, 3.0)
     featured = b.with_columns(cols).finish()
-    totals = add_partition_totals(featured, key, time, amount).withColumns({
+    totals = add_partition_totals(featured, key, time, amount, source=df).withColumns({
         "Total_Amount": F.coalesce(F.col("Total_Amount"), F.lit(0.0)),
         "Max_Transaction_Amount": F.coalesce(F.col("Max_Transaction_Amount"), F.lit(0.0)),
         "Min_Transaction_Amount": F.coalesce(F.col("Min_Transaction_Amount"), F.lit(0.0)),

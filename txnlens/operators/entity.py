@@ -118,17 +118,20 @@ def add_rolling_gap_stats(df: DataFrame, ns=(3, 7), key: str = "uid", time: str
     return b.with_columns(cols).finish().drop("_gap")
 
 
-def add_card_history(df: DataFrame, key: str = "uid", time: str = "TransactionDT", x: str = "TransactionAmt") -> DataFrame:
+def add_card_history(
+    df: DataFrame, key: str = "uid", time: str = "TransactionDT", x: str = "TransactionAmt", source: DataFrame | None = None,
+) -> DataFrame:
     """Whole-history card statistics: first/last-time day counts, mean, deviation and z-score.
 
     DaysSinceFirstTransaction (= Card_Tenure_Days) and DaysSinceLastTransaction count whole
     24-hour periods, not midnights. The card deviation is the sample deviation, replaced by 1 when
-    0 and NULL for a one-row card, whose z-score is then NULL.
+    0 and NULL for a one-row card, whose z-score is then NULL. ``source`` is as in
+    ``attach_group_stats``.
     """
     d = attach_group_stats(df, [key], [
         F.min(time).alias("_first"), F.max(time).alias("_last"),
         F.avg(x).alias("TransactionAmt_Card_Mean"), F.stddev_samp(x).alias("_std"),
-    ])
+    ], source)
     std = F.when(F.col("_std") == 0, F.lit(1.0)).otherwise(F.col("_std"))
     days_since = F.floor((F.col(time) - F.col("_first")) / F.lit(SECONDS_PER_DAY)).cast("bigint")
     return d.withColumns({
@@ -140,20 +143,26 @@ def add_card_history(df: DataFrame, key: str = "uid", time: str = "TransactionDT
     }).drop("_first", "_last", "_std")
 
 
-def add_daily_activity(df: DataFrame, key: str = "uid", ts: str = "TransactionDate", x: str = "TransactionAmt") -> DataFrame:
+def add_daily_activity(
+    df: DataFrame, key: str = "uid", ts: str = "TransactionDate", x: str = "TransactionAmt", source: DataFrame | None = None,
+) -> DataFrame:
     """Whole-day amount total and row count of the card, on every row of that calendar day."""
-    d = df.withColumn("_day", F.to_date(F.col(ts)))
-    return attach_group_stats(d, [key, "_day"], [
+    def day(f: DataFrame) -> DataFrame:
+        return f.withColumn("_day", F.to_date(F.col(ts)))
+    return attach_group_stats(day(df), [key, "_day"], [
         F.sum(x).alias("DailyTransactionAmt"), F.count(F.lit(1)).alias("DailyTransactionCount"),
-    ]).drop("_day")
+    ], None if source is None else day(source)).drop("_day")
 
 
-def add_weekly_activity(df: DataFrame, key: str = "uid", ts: str = "TransactionDate", x: str = "TransactionAmt") -> DataFrame:
+def add_weekly_activity(
+    df: DataFrame, key: str = "uid", ts: str = "TransactionDate", x: str = "TransactionAmt", source: DataFrame | None = None,
+) -> DataFrame:
     """Whole-week amount total and row count of the card, per ISO week and ISO week-numbering year."""
-    d = df.withColumns({"_wy": iso_week_year(F.col(ts)), "_wk": iso_week(F.col(ts))})
-    return attach_group_stats(d, [key, "_wy", "_wk"], [
+    def week(f: DataFrame) -> DataFrame:
+        return f.withColumns({"_wy": iso_week_year(F.col(ts)), "_wk": iso_week(F.col(ts))})
+    return attach_group_stats(week(df), [key, "_wy", "_wk"], [
         F.sum(x).alias("WeeklyTransactionAmt"), F.count(F.lit(1)).alias("WeeklyTransactionCount"),
-    ]).drop("_wy", "_wk")
+    ], None if source is None else week(source)).drop("_wy", "_wk")
 
 
 ENTITY_FEATURE_COLUMNS = [
@@ -188,7 +197,7 @@ def add_entity_features(
     cols["TransactionAmt_RollingKurtosis_3"] = _full_frame(b, rolling_kurtosis(b, x, 3), 3)
     cols["TransactionAmt_to_RollingMean_3"] = F.col(x) / (rolling_mean(b, x, 3) + F.lit(1e-9))
     featured = b.with_columns(cols).finish()
-    featured = add_card_history(featured)
-    featured = add_daily_activity(featured)
-    featured = add_weekly_activity(featured)
+    featured = add_card_history(featured, source=d)
+    featured = add_daily_activity(featured, source=d)
+    featured = add_weekly_activity(featured, source=d)
     return featured.select(*inputs, *ENTITY_FEATURE_COLUMNS)

@@ -106,10 +106,15 @@ def blocked(
     return Blocked(exploded, spec)
 
 
-def attach_group_stats(df: DataFrame, keys: list[str], aggs: list[Column]) -> DataFrame:
-    """Put per-group aggregates on every row: ``groupBy`` then a join back on a null-safe key."""
+def attach_group_stats(df: DataFrame, keys: list[str], aggs: list[Column], source: DataFrame | None = None) -> DataFrame:
+    """Put per-group aggregates on every row: ``groupBy`` then a join back on a null-safe key.
+
+    ``source`` (default ``df``) is the frame the aggregates are computed from. Passing the input
+    of an expensive pipeline, rather than its output, keeps the aggregate side of the join from
+    re-running that pipeline.
+    """
     key = F.struct(*[F.col(k) for k in keys]).alias(_KEY)
-    stats = df.groupBy(key).agg(*aggs)
+    stats = (df if source is None else source).groupBy(key).agg(*aggs)
     return df.withColumn(_KEY, F.struct(*[F.col(k) for k in keys])).join(stats, _KEY, "left").drop(_KEY)
 
 

@@ -259,7 +259,7 @@ def _density_inputs(spark: SparkSession, folder: str) -> DataFrame:
         "TransactionAmt_RollingSkew_3": entity._full_frame(b, entity.rolling_skewness(b, x, 3), 3),
         "TransactionAmt_RollingKurtosis_3": entity._full_frame(b, entity.rolling_kurtosis(b, x, 3), 3),
     }).finish()
-    feats = entity.add_card_history(feats)
+    feats = entity.add_card_history(feats, source=d)
     return feats.select("isFraud", F.explode(F.array(*[
         F.struct(F.lit(name).alias("feature"), (log1p_or_null(F.col(name)) if logged else F.col(name).cast("double")).alias("value"))
         for name, logged in DENSITY_SERIES
@@ -282,7 +282,7 @@ def welch_t_test(spark: SparkSession, folder: str) -> DataFrame:
         "gap": entity._gap(b, "TransactionDT"),
         "skew": entity._full_frame(b, entity.rolling_skewness(b, "TransactionAmt", 3), 3),
     }).finish()
-    feats = distributions.flag_zscore_anomalies(entity.add_card_history(feats))
+    feats = distributions.flag_zscore_anomalies(entity.add_card_history(feats, source=d))
     label = F.col("isFraud")
     return (
         distributions.welch_t_test(feats, F.col("gap"), label, 1, 0, "gap_fraud_vs_legit")
