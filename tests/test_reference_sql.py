@@ -83,6 +83,11 @@ CASES = {
     "cast_columns": (temporal.cast_columns, temporal.CAST_COLUMNS_SQL),
     "left_enrich": (temporal.left_enrich, temporal.LEFT_ENRICH_SQL),
     "entity_features": (temporal.entity_features, temporal.ENTITY_FEATURES_SQL),
+    "validate_schema": (ledger.validate_schema, ledger.VALIDATE_SCHEMA_SQL),
+    "type_mismatches": (ledger.type_mismatches, ledger.TYPE_MISMATCHES_SQL),
+    "validate_table": (ledger.validate_table, ledger.VALIDATE_TABLE_SQL),
+    "quality_summary": (ledger.quality_summary, ledger.QUALITY_SUMMARY_SQL),
+    "drop_sparse_columns": (temporal.drop_sparse_columns, temporal.DROP_SPARSE_COLUMNS_SQL),
     "fraud_rate_by_type": (ledger.fraud_rate_by_type, ledger.FRAUD_RATE_BY_TYPE_SQL),
     "balance_violation_rates": (ledger.balance_violation_rates, ledger.BALANCE_VIOLATION_RATES_SQL),
 }

@@ -574,3 +574,30 @@ SELECT type AS rule, count(*) AS checked_rows, count(*) FILTER (WHERE orig_viola
        count(*) FILTER (WHERE orig_violation) AS orig_failures, count(*) FILTER (WHERE dest_violation) AS dest_failures,
        count(*) FILTER (WHERE orig_violation OR dest_violation) / count(*) AS violation_share
 FROM ({_BALANCE_FLAGS_SQL}) GROUP BY type"""
+
+# Spark type names of DuckDB's column types, as the declared schemas spell them.
+_ACTUAL_TYPES_SQL = """
+SELECT table_name, column_name, ordinal_position,
+       CASE lower(data_type) WHEN 'varchar' THEN 'string' WHEN 'integer' THEN 'int' ELSE lower(data_type) END AS actual_type
+FROM information_schema.columns WHERE table_name IN ('ledger_txns', 'card_txns')"""
+_DECLARED_VS_ACTUAL_SQL = f"""
+SELECT e.dataset, e.column_name, e.data_type AS expected_type, a.actual_type
+FROM (SELECT *, CASE dataset WHEN 'ledger' THEN 'ledger_txns' ELSE 'card_txns' END AS table_name FROM expected_schemas) e
+LEFT JOIN ({_ACTUAL_TYPES_SQL}) a ON a.table_name = e.table_name AND a.column_name = e.column_name"""
+
+VALIDATE_SCHEMA_SQL = f"""
+SELECT dataset, count(*) FILTER (WHERE actual_type IS NULL OR actual_type <> expected_type) = 0 AS passed
+FROM ({_DECLARED_VS_ACTUAL_SQL}) GROUP BY dataset"""
+TYPE_MISMATCHES_SQL = f"""
+SELECT dataset, column_name, expected_type, actual_type FROM ({_DECLARED_VS_ACTUAL_SQL})
+WHERE actual_type IS NULL OR actual_type <> expected_type"""
+VALIDATE_TABLE_SQL = f"""
+WITH s AS (SELECT passed AS schema_passed FROM ({VALIDATE_SCHEMA_SQL}) WHERE dataset = 'ledger'),
+v AS (SELECT bool_and(passed) AS values_passed FROM ({VALIDATE_VALUES_SQL}))
+SELECT schema_passed, values_passed, schema_passed AND values_passed AS passed FROM s, v"""
+QUALITY_SUMMARY_SQL = f"""
+WITH c AS (
+  SELECT 'Data Type Checks' AS "check", (SELECT count(*) FROM ({TYPE_MISMATCHES_SQL}) WHERE dataset = 'ledger') AS violations
+  UNION ALL SELECT 'Value Range Checks', (SELECT count(*) FROM ({DOMAIN_VIOLATIONS_SQL}))
+  UNION ALL SELECT 'Balance Consistency Checks', (SELECT count(*) FROM ({BALANCE_VIOLATIONS_SQL})))
+SELECT "check", CASE WHEN violations = 0 THEN 'Passed' ELSE 'Failed' END AS status, CAST(violations AS BIGINT) AS violations FROM c"""

@@ -564,3 +564,22 @@ SELECT {", ".join(TEMPORAL_COLUMNS)}, TransactionDate, CAST(TransactionDate AS D
        (TransactionAmt - avg(TransactionAmt) OVER {_P})
          / CASE WHEN stddev_samp(TransactionAmt) OVER {_P} = 0 THEN 1.0 ELSE stddev_samp(TransactionAmt) OVER {_P} END AS TransactionAmt_Zscore
 FROM ({_FILLED_CARDS_SQL})"""
+
+# Columns of the transaction-identity join, in join order.
+_TXN_JOIN_COLUMNS = [
+    "TransactionID", "isFraud", "TransactionDT", "TransactionAmt", "ProductCD", "card1", "card2", "card3", "card4",
+    "card5", "card6", "addr1", "addr2", "dist1", "dist2", "P_emaildomain", "R_emaildomain",
+    *[f"M{i}" for i in range(1, 10)], "DeviceType", "DeviceInfo", *[f"id_{i}" for i in range(12, 39)],
+]
+
+
+def _missing_sql(c: str) -> str:
+    if c in DOUBLE_COLUMNS:
+        return f"({c} IS NULL OR CAST({c} AS VARCHAR) IN ('nan', '-nan'))"
+    return f"{c} IS NULL"
+
+
+DROP_SPARSE_COLUMNS_SQL = "WITH j AS (" + LEFT_ENRICH_SQL + ") " + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, avg(CASE WHEN {_missing_sql(c)} THEN 1.0 ELSE 0.0 END) AS null_share, "
+    f"avg(CASE WHEN {_missing_sql(c)} THEN 1.0 ELSE 0.0 END) > 0.9 AS dropped FROM j"
+    for c in _TXN_JOIN_COLUMNS)
