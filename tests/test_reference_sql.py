@@ -84,6 +84,8 @@ CASES = {
     "left_enrich": (temporal.left_enrich, temporal.LEFT_ENRICH_SQL),
     "entity_features": (temporal.entity_features, temporal.ENTITY_FEATURES_SQL),
     "validate_schema": (ledger.validate_schema, ledger.VALIDATE_SCHEMA_SQL),
+    "column_types": (ledger.column_types, ledger.COLUMN_TYPES_SQL),
+    "schema_diff": (ledger.schema_diff, ledger.SCHEMA_DIFF_SQL),
     "type_mismatches": (ledger.type_mismatches, ledger.TYPE_MISMATCHES_SQL),
     "validate_table": (ledger.validate_table, ledger.VALIDATE_TABLE_SQL),
     "quality_summary": (ledger.quality_summary, ledger.QUALITY_SUMMARY_SQL),

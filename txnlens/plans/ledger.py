@@ -601,3 +601,23 @@ WITH c AS (
   UNION ALL SELECT 'Value Range Checks', (SELECT count(*) FROM ({DOMAIN_VIOLATIONS_SQL}))
   UNION ALL SELECT 'Balance Consistency Checks', (SELECT count(*) FROM ({BALANCE_VIOLATIONS_SQL})))
 SELECT "check", CASE WHEN violations = 0 THEN 'Passed' ELSE 'Failed' END AS status, CAST(violations AS BIGINT) AS violations FROM c"""
+
+COLUMN_TYPES_SQL = f"""
+SELECT column_name, CAST(ordinal_position AS INTEGER) AS position, actual_type AS data_type
+FROM ({_ACTUAL_TYPES_SQL}) WHERE table_name = 'ledger_txns'"""
+SCHEMA_DIFF_SQL = f"""
+WITH a AS (SELECT t.*, c.is_nullable = 'YES' AS actual_nullable FROM ({_ACTUAL_TYPES_SQL}) t
+           JOIN information_schema.columns c USING (table_name, column_name)),
+e AS (SELECT *, CASE dataset WHEN 'ledger' THEN 'ledger_txns' ELSE 'card_txns' END AS table_name FROM expected_schemas),
+j AS (SELECT coalesce(e.dataset, CASE a.table_name WHEN 'ledger_txns' THEN 'ledger' ELSE 'card' END) AS dataset,
+             coalesce(e.column_name, a.column_name) AS column_name, e.position AS expected_position, e.data_type AS expected_type,
+             e.nullable AS expected_nullable, a.ordinal_position AS actual_position, a.actual_type, a.actual_nullable
+      FROM e FULL JOIN a ON a.table_name = e.table_name AND a.column_name = e.column_name)
+SELECT dataset,
+       bool_and(coalesce(expected_type IS NOT NULL AND actual_type IS NOT NULL AND expected_position = actual_position
+                         AND expected_type = actual_type AND expected_nullable = actual_nullable, false)) AS strict_equal,
+       coalesce(list(column_name ORDER BY expected_position) FILTER (WHERE actual_type IS NULL), []) AS missing_columns,
+       coalesce(list(column_name ORDER BY actual_position) FILTER (WHERE expected_type IS NULL), []) AS extra_columns,
+       coalesce(list(column_name ORDER BY expected_position) FILTER (WHERE actual_type IS NOT NULL AND expected_type IS NOT NULL
+                                                                  AND actual_type <> expected_type), []) AS retyped_columns
+FROM j GROUP BY dataset"""
