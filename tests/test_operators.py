@@ -402,3 +402,19 @@ def test_validate_table_can_raise(spark):
     assert quality.validate_table(bad, expected).first()["passed"] is False
     with pytest.raises(quality.ValidationError):
         quality.validate_table(bad, expected, on_failure="raise")
+
+
+def test_data_sized_buckets_split_a_hot_key(spark):
+    """With a small bucket target the busiest key spans many buckets and the frames stay exact."""
+    from txnlens.operators.windows import time_buckets
+    rng = np.random.default_rng(9)
+    n = 2000
+    pdf = pd.DataFrame({"k": np.where(rng.random(n) < 0.8, 0, 1), "t": rng.integers(0, 5000, n),
+                        "id": np.arange(n), "x": rng.normal(0, 1, n)})
+    df = spark.createDataFrame(pdf)
+    bucket = time_buckets(df, ["k"], "t", bucket_rows=100)
+    assert df.select(bucket.alias("b")).where("k = 0").distinct().count() >= 10
+    b = blocked(df, ["k"], ["t", "id"], bucket, lookback=2, lookahead=0, block_rows=64)
+    got = b.with_columns({"m": rolling_mean(b, "x", 3)}).finish().toPandas().sort_values("id")
+    want = df.withColumn("m", F.avg("x").over(Window.partitionBy("k").orderBy("t", "id").rowsBetween(-2, 0))).toPandas().sort_values("id")
+    assert np.allclose(got["m"].to_numpy(), want["m"].to_numpy())

@@ -22,6 +22,7 @@ from txnlens.operators.windows import (
     Blocked,
     attach_group_stats,
     blocked,
+    time_buckets,
     gap_to_next,
     gap_to_previous,
     preceding_mean_std_count,
@@ -35,7 +36,6 @@ from txnlens.operators.windows import (
 from txnlens.sources.tables import CARD_FEATURES
 
 CARD_ORDER = ["Time", *CARD_FEATURES, "Amount"]
-SECONDS_PER_BUCKET = 3600
 
 
 def card_blocked(
@@ -47,8 +47,7 @@ def card_blocked(
     block_rows: int = DEFAULT_BLOCK_ROWS,
 ) -> Blocked:
     order = [time, *[c for c in CARD_ORDER if c != time]]
-    bucket = F.floor(F.col(time) / F.lit(SECONDS_PER_BUCKET))
-    return blocked(df, [key], order, bucket, lookback, lookahead, block_rows)
+    return blocked(df, [key], order, time_buckets(df, [key], time), lookback, lookahead, block_rows)
 
 
 def _zscore(b: Blocked, amount: str, n: int) -> Column:

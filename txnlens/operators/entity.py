@@ -20,6 +20,7 @@ from txnlens.operators.windows import (
     Blocked,
     attach_group_stats,
     blocked,
+    time_buckets,
     gap_to_previous,
     rolling_count,
     rolling_kurtosis,
@@ -31,7 +32,6 @@ from txnlens.operators.windows import (
 )
 from txnlens.sources.tables import CARD_KEY_COLUMNS
 
-SECONDS_PER_BUCKET = 3600
 SECONDS_PER_DAY = 86400
 
 
@@ -55,8 +55,7 @@ def card_blocked(
     time: str = "TransactionDT", tiebreak: str = "TransactionID",
     block_rows: int = DEFAULT_BLOCK_ROWS,
 ) -> Blocked:
-    bucket = F.floor(F.col(time) / F.lit(SECONDS_PER_BUCKET))
-    return blocked(df, [key], [time, tiebreak], bucket, lookback, lookahead, block_rows)
+    return blocked(df, [key], [time, tiebreak], time_buckets(df, [key], time), lookback, lookahead, block_rows)
 
 
 def _gap(b: Blocked, time: str) -> Column:

@@ -8,8 +8,9 @@ Scale design
 A plain ``Window.partitionBy(key)`` sends every row of a key to one task. Card features are keyed
 by a 0/1 label and a single card or account may hold a large share of all rows, so ordered
 row-frame windows here run over *blocks*: each key's rows are numbered in order without a
-single-task window (coarse time buckets are numbered locally and shifted by the counts of the
-earlier buckets), cut into blocks of ``block_rows`` rows, and each block receives copies of the
+single-task window (time buckets, sized from the data so the busiest key has about a million rows
+per bucket, are numbered locally and shifted by the counts of the earlier buckets), cut into
+blocks of ``block_rows`` rows, and each block receives copies of the
 last ``lookback`` rows of the block before it (and the first ``lookahead`` rows of the block after
 it). The window then runs over ``(key, block)`` and the copies are dropped. This is exact for
 frames of at most ``lookback`` preceding and ``lookahead`` following rows.
@@ -33,6 +34,7 @@ _BLOCK = "_wblock"
 _COPY = "_wcopy"
 
 DEFAULT_BLOCK_ROWS = 1_000_000
+DEFAULT_BUCKET_ROWS = 1_000_000
 _BUCKET_FLOOR = -(2**62)
 
 
@@ -58,6 +60,23 @@ def _as_cols(order: list[Column | str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order]
 
 
+def time_buckets(df: DataFrame, keys: list[str], time: str, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> Column:
+    """A bucket column over a numeric time, sized so the busiest key has about ``bucket_rows`` rows per bucket.
+
+    One aggregate over ``df`` finds the busiest key's row count and the time span; the bucket
+    width is span x bucket_rows / busiest count (at least 1), assuming rows spread over time.
+    The busiest key then has about busiest / bucket_rows buckets, which bounds both the sort
+    inside one bucket and the per-key offset window over bucket counts.
+    """
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(time).alias("_lo"), F.max(time).alias("_hi"))
+    s = per_key.agg(F.max("_n").alias("n"), F.min("_lo").alias("lo"), F.max("_hi").alias("hi")).first()
+    if s is None or s["n"] is None or s["lo"] is None:
+        return F.lit(0)
+    span = float(s["hi"] - s["lo"] + 1)
+    width = max(1, int(span * bucket_rows / max(s["n"], 1)))
+    return F.floor((F.col(time) - F.lit(s["lo"])) / F.lit(width))
+
+
 def blocked(
     df: DataFrame,
     keys: list[str],
@@ -69,9 +88,10 @@ def blocked(
 ) -> Blocked:
     """Prepare ``df`` for windows partitioned by ``keys`` and ordered by ``order``.
 
-    ``bucket`` must be a non-decreasing function of the ordering (for example the hour of the
-    time column); NULL buckets sort first, as NULL times do. Frames may reach ``lookback`` rows
-    back and ``lookahead`` rows forward.
+    ``bucket`` must be a non-decreasing function of the ordering, such as ``time_buckets`` of the
+    time column; NULL buckets sort first, as NULL times do. Rows are numbered inside each
+    (key, bucket), so a bucket is the largest unit sorted in one task. Frames may reach
+    ``lookback`` rows back and ``lookahead`` rows forward.
     """
     if block_rows <= lookback + lookahead:
         raise ValueError("block_rows must exceed lookback + lookahead")
