@@ -48,18 +48,23 @@ MOMENT_NAMES = ["mean", "stddev", "min", "max", "skewness", "kurtosis"]
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
 
-def describe_numeric(df: DataFrame, columns: list[str], approximate: bool = False) -> DataFrame:
-    """count, mean, sample std, min, quartiles and max per column.
+def numeric_summary(df: DataFrame, columns: list[str], probs: dict[str, float], approximate: bool = False) -> DataFrame:
+    """count, mean, sample std, min, max and the quantiles ``probs`` per column, in one pass each.
 
-    Quartiles are exact and interpolated (rank (n-1)q); with ``approximate`` they come from a
+    Quantiles are exact and interpolated (rank (n-1)q); with ``approximate`` they come from a
     mergeable sketch instead, each within 0.01% of the requested rank.
     """
     d = nan_to_null(df, columns)
     moments = _moments(d, columns)
     long = _long(d, columns)
-    quart = (approx_quantiles(long, ["column_name"], "v", QUARTILES) if approximate
-             else exact_quantiles(long, ["column_name"], "v", QUARTILES))
-    return moments.join(F.broadcast(quart), "column_name", "left").select(
+    quant = (approx_quantiles(long, ["column_name"], "v", probs) if approximate
+             else exact_quantiles(long, ["column_name"], "v", probs))
+    return moments.join(F.broadcast(quant), "column_name", "left")
+
+
+def describe_numeric(df: DataFrame, columns: list[str], approximate: bool = False) -> DataFrame:
+    """count, mean, sample std, min, quartiles and max per column."""
+    return numeric_summary(df, columns, QUARTILES, approximate).select(
         "column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
@@ -216,22 +221,28 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     return both.select("_r.*")
 
 
+def outliers_beyond(df: DataFrame, column: str, stats: DataFrame, qname: str) -> tuple[DataFrame, DataFrame]:
+    """Summary and rows of ``column`` strictly above the quantile in the one-row ``stats``.
+
+    ``stats`` holds mean, median, std and ``qname`` of the column; it is one row, so it is
+    broadcast to the rows it filters.
+    """
+    d = nan_to_null(df, [column])
+    flagged = d.join(F.broadcast(stats.select(qname)), F.col(column) > F.col(qname), "inner").drop(qname)
+    counted = flagged.agg(F.count(F.lit(1)).alias("num_outliers"))
+    summary = counted.join(F.broadcast(stats), how="inner", on=F.lit(True)).select("num_outliers", "mean", "median", "std", qname)
+    return summary, flagged
+
+
 def percentile_outliers(df: DataFrame, column: str, q: float = 0.9) -> tuple[DataFrame, DataFrame]:
     """Summary of values strictly above the column's q-quantile, and all such rows.
 
     Returns (summary, outlier_rows): summary has num_outliers, mean, median, std and
     percentile_<q*100> of the whole column; outlier_rows are the rows beyond the quantile.
     """
-    d = nan_to_null(df, [column])
-    long = d.select(F.lit(column).alias("column_name"), F.col(column).cast("double").alias("v"))
     qname = f"percentile_{int(round(q * 100))}"
-    quant = exact_quantiles(long, ["column_name"], "v", {"median": 0.5, qname: q})
-    moments = d.agg(F.avg(column).alias("mean"), F.stddev_samp(column).alias("std"))
-    stats = moments.join(F.broadcast(quant.drop("column_name")), how="inner", on=F.lit(True))
-    flagged = d.join(F.broadcast(stats.select(qname)), F.col(column) > F.col(qname), "inner").drop(qname)
-    counted = flagged.agg(F.count(F.lit(1)).alias("num_outliers"))
-    summary = counted.join(stats, how="inner", on=F.lit(True)).select("num_outliers", "mean", "median", "std", qname)
-    return summary, flagged
+    stats = numeric_summary(df, [column], {"median": 0.5, qname: q}).select("mean", "median", "std", qname)
+    return outliers_beyond(df, column, stats, qname)
 
 
 def schema_frame(spark: SparkSession, df: DataFrame) -> DataFrame:

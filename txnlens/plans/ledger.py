@@ -199,10 +199,13 @@ def build_profile_report(df: DataFrame, samples: int = 5) -> DataFrame:
     """
     d = cut_lineage(df)
     r = sinks.to_report
-    desc = profiling.describe_numeric(d, NUMERIC_COLUMNS)
+    numeric = cut_lineage(profiling.numeric_summary(d, NUMERIC_COLUMNS, {**profiling.QUARTILES, "percentile_90": 0.9}))
+    desc = numeric.select("column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max")
     dups = profiling.duplicate_counts(d).where(F.col("_copies") > 1)
     dup_samples = ordering.first_rows(dups.drop("_copies"), LEDGER_ORDER, samples, "sample")
-    summary, outliers = profiling.percentile_outliers(d, "amount", 0.9)
+    amount_stats = numeric.where(F.col("column_name") == "amount").select(
+        "mean", F.col("p50").alias("median"), "std", "percentile_90")
+    summary, outliers = profiling.outliers_beyond(d, "amount", amount_stats, "percentile_90")
     outlier_samples = ordering.first_rows(outliers, LEDGER_ORDER, samples, "sample")
     cat = categorical_columns(d)
     parts = [
