@@ -14,7 +14,7 @@ from txnlens.operators import card_windows, cleaning, distributions, entity, ord
 from txnlens.operators.quantiles import exact_quantiles, modes
 from txnlens.operators.windows import blocked, rolling_mean, rolling_std
 from txnlens.plans.card import duplicate_members, format_moments
-from txnlens.sources.tables import CARD_COLUMNS, LEDGER_SCHEMA
+from txnlens.sources.tables import LEDGER_SCHEMA
 
 
 def card_rows(spark, amounts, times=None, label=0):

@@ -58,14 +58,14 @@ def card_blocked(
     return blocked(df, [key], [time, tiebreak], time_buckets(df, [key], time), lookback, lookahead, block_rows)
 
 
-def _gap(b: Blocked, time: str) -> Column:
+def gap_seconds(b: Blocked, time: str) -> Column:
     return gap_to_previous(b, time, 0).cast("double")
 
 
 def add_gap_since_previous(df: DataFrame, key: str = "uid", time: str = "TransactionDT") -> DataFrame:
     """TimeSinceLastTransaction: seconds since the card's previous row, 0 for its first row."""
     b = card_blocked(df, 1, 0, key, time)
-    return b.with_columns({"TimeSinceLastTransaction": _gap(b, time)}).finish()
+    return b.with_columns({"TimeSinceLastTransaction": gap_seconds(b, time)}).finish()
 
 
 def add_rolling_mean(df: DataFrame, ns=(3, 7), x: str = "TransactionAmt", key: str = "uid") -> DataFrame:
@@ -84,7 +84,7 @@ def add_rolling_median(df: DataFrame, ns=(3, 7), x: str = "TransactionAmt", key:
     return b.with_columns({f"{x}_RollingMedian_{n}": rolling_median(b, x, n) for n in ns}).finish()
 
 
-def _full_frame(b: Blocked, moment: Column, n: int) -> Column:
+def full_frame_moment(b: Blocked, moment: Column, n: int) -> Column:
     """The moment once the frame holds n rows; 0 before that and when undefined (equal values)."""
     full = rolling_count(b, F.lit(1), n) >= n
     return F.when(full, zero_if_undefined(moment)).otherwise(F.lit(0.0))
@@ -92,12 +92,12 @@ def _full_frame(b: Blocked, moment: Column, n: int) -> Column:
 
 def add_rolling_skewness_full(df: DataFrame, n: int = 3, x: str = "TransactionAmt", key: str = "uid") -> DataFrame:
     b = card_blocked(df, n - 1, 0, key)
-    return b.with_columns({f"{x}_RollingSkew_{n}": _full_frame(b, rolling_skewness(b, x, n), n)}).finish()
+    return b.with_columns({f"{x}_RollingSkew_{n}": full_frame_moment(b, rolling_skewness(b, x, n), n)}).finish()
 
 
 def add_rolling_kurtosis_full(df: DataFrame, n: int = 3, x: str = "TransactionAmt", key: str = "uid") -> DataFrame:
     b = card_blocked(df, n - 1, 0, key)
-    return b.with_columns({f"{x}_RollingKurtosis_{n}": _full_frame(b, rolling_kurtosis(b, x, n), n)}).finish()
+    return b.with_columns({f"{x}_RollingKurtosis_{n}": full_frame_moment(b, rolling_kurtosis(b, x, n), n)}).finish()
 
 
 def add_rolling_ratio_smoothed(df: DataFrame, n: int = 3, epsilon: float = 1e-9, x: str = "TransactionAmt", key: str = "uid") -> DataFrame:
@@ -109,7 +109,7 @@ def add_rolling_ratio_smoothed(df: DataFrame, n: int = 3, epsilon: float = 1e-9,
 def add_rolling_gap_stats(df: DataFrame, ns=(3, 7), key: str = "uid", time: str = "TransactionDT") -> DataFrame:
     """Rolling mean and sample deviation (0 for one row) of the gaps between a card's rows."""
     b = card_blocked(df, max(ns), 0, key, time)
-    b = b.with_columns({"_gap": _gap(b, time)})
+    b = b.with_columns({"_gap": gap_seconds(b, time)})
     cols = {}
     for n in ns:
         cols[f"Gap_RollingMean_{n}"] = rolling_mean(b, "_gap", n)
@@ -188,12 +188,12 @@ def add_entity_features(
     d = with_calendar(with_uid(df, key_columns))
     b = card_blocked(d, 6, 0, "uid", block_rows=block_rows)
     x = "TransactionAmt"
-    cols = {"TimeSinceLastTransaction": _gap(b, "TransactionDT")}
+    cols = {"TimeSinceLastTransaction": gap_seconds(b, "TransactionDT")}
     for n in (3, 7):
         cols[f"TransactionAmt_RollingMean_{n}"] = rolling_mean(b, x, n)
         cols[f"TransactionAmt_RollingStd_{n}"] = F.coalesce(rolling_std(b, x, n), F.lit(0.0))
-    cols["TransactionAmt_RollingSkew_3"] = _full_frame(b, rolling_skewness(b, x, 3), 3)
-    cols["TransactionAmt_RollingKurtosis_3"] = _full_frame(b, rolling_kurtosis(b, x, 3), 3)
+    cols["TransactionAmt_RollingSkew_3"] = full_frame_moment(b, rolling_skewness(b, x, 3), 3)
+    cols["TransactionAmt_RollingKurtosis_3"] = full_frame_moment(b, rolling_kurtosis(b, x, 3), 3)
     cols["TransactionAmt_to_RollingMean_3"] = F.col(x) / (rolling_mean(b, x, 3) + F.lit(1e-9))
     featured = b.with_columns(cols).finish()
     featured = add_card_history(featured, source=d)

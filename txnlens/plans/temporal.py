@@ -256,8 +256,8 @@ def _density_inputs(spark: SparkSession, folder: str) -> DataFrame:
         "TransactionAmt_RollingMean_3": mean3,
         "TransactionAmt_RollingStd_3": F.coalesce(entity.rolling_std(b, x, 3), F.lit(0.0)),
         "TransactionAmt_to_RollingMean_3": F.col(x) / (mean3 + F.lit(1e-9)),
-        "TransactionAmt_RollingSkew_3": entity._full_frame(b, entity.rolling_skewness(b, x, 3), 3),
-        "TransactionAmt_RollingKurtosis_3": entity._full_frame(b, entity.rolling_kurtosis(b, x, 3), 3),
+        "TransactionAmt_RollingSkew_3": entity.full_frame_moment(b, entity.rolling_skewness(b, x, 3), 3),
+        "TransactionAmt_RollingKurtosis_3": entity.full_frame_moment(b, entity.rolling_kurtosis(b, x, 3), 3),
     }).finish()
     feats = entity.add_card_history(feats, source=d)
     return feats.select("isFraud", F.explode(F.array(*[
@@ -279,8 +279,8 @@ def welch_t_test(spark: SparkSession, folder: str) -> DataFrame:
     d = _cards(spark, folder).select("TransactionID", "uid", "TransactionDT", "TransactionAmt", "isFraud")
     b = entity.card_blocked(d, 2, 0)
     feats = b.with_columns({
-        "gap": entity._gap(b, "TransactionDT"),
-        "skew": entity._full_frame(b, entity.rolling_skewness(b, "TransactionAmt", 3), 3),
+        "gap": entity.gap_seconds(b, "TransactionDT"),
+        "skew": entity.full_frame_moment(b, entity.rolling_skewness(b, "TransactionAmt", 3), 3),
     }).finish()
     feats = distributions.flag_zscore_anomalies(entity.add_card_history(feats, source=d))
     label = F.col("isFraud")
