@@ -5,6 +5,8 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -418,3 +420,18 @@ def test_data_sized_buckets_split_a_hot_key(spark):
     got = b.with_columns({"m": rolling_mean(b, "x", 3)}).finish().toPandas().sort_values("id")
     want = df.withColumn("m", F.avg("x").over(Window.partitionBy("k").orderBy("t", "id").rowsBetween(-2, 0))).toPandas().sort_values("id")
     assert np.allclose(got["m"].to_numpy(), want["m"].to_numpy())
+
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.one_of(st.none(), st.integers(-5, 5).map(float), st.floats(-1e6, 1e6, allow_nan=False)), min_size=1, max_size=60),
+       st.sampled_from([0.0, 0.1, 0.25, 0.5, 0.9, 1.0]))
+def test_exact_quantiles_property(spark, values, q):
+    df = spark.createDataFrame([(i % 2, v) for i, v in enumerate(values)], "g int, v double")
+    got = {r["g"]: r["x"] for r in exact_quantiles(df, ["g"], "v", {"x": q}).collect()}
+    for g in (0, 1):
+        part = [v for i, v in enumerate(values) if i % 2 == g and v is not None]
+        if part:
+            assert got[g] == pytest.approx(float(np.quantile(part, q)), rel=1e-12, abs=1e-9)
+        else:
+            assert g not in got

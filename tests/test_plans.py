@@ -77,3 +77,13 @@ def test_histogram_counts_sum_to_rows(spark, folder):
     rows = temporal.transactions(spark, folder).groupBy("isFraud").count()
     assert {r.isFraud: r.n for r in h.collect()} == {r.isFraud: r["count"] for r in rows.collect()}
     assert temporal.histogram_by_label(spark, folder).count() == 50 * rows.count()
+
+
+def test_library_imports_without_a_session():
+    import subprocess
+    import sys
+    code = ("import txnlens.plans.card, txnlens.plans.ledger, txnlens.plans.temporal, txnlens.streaming.jobs, "
+            "txnlens.plans.cli; print('ok')")
+    out = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, timeout=300,
+                         cwd=str(__import__("pathlib").Path(__file__).resolve().parents[1]))
+    assert out.stdout.strip().endswith("ok"), out.stderr[-2000:]
