@@ -8,7 +8,7 @@ Scale design
 A plain ``Window.partitionBy(key)`` sends every row of a key to one task. Card features are keyed
 by a 0/1 label and a single card or account may hold a large share of all rows, so ordered
 row-frame windows here run over *blocks*: each key's rows are numbered in order without a
-single-task window (time buckets, sized from the data so the busiest key has about a million rows
+single-task window (time buckets, sized from the data so the busiest key has about 250,000 rows
 per bucket, are numbered locally and shifted by the counts of the earlier buckets), cut into
 blocks of ``block_rows`` rows, and each block receives copies of the
 last ``lookback`` rows of the block before it (and the first ``lookahead`` rows of the block after
@@ -33,8 +33,8 @@ _SEQ = "_wseq"
 _BLOCK = "_wblock"
 _COPY = "_wcopy"
 
-DEFAULT_BLOCK_ROWS = 1_000_000
-DEFAULT_BUCKET_ROWS = 1_000_000
+DEFAULT_BLOCK_ROWS = 50_000
+DEFAULT_BUCKET_ROWS = 250_000
 _BUCKET_FLOOR = -(2**62)
 
 
