@@ -1,0 +1,39 @@
+"""Connected components of a graph given by its links, without gathering it anywhere."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from txnlens.session import cut_lineage
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Name each node of ``links`` (columns ``a`` and ``b``) by the smallest node that it can reach.
+
+    Alternates between moving every node's larger and smaller neighbours to its smallest one, which
+    takes about as many rounds as the logarithm of the longest chain. Each round is written to the
+    shared folder. Returns ``node`` and ``component``; nodes without links don't appear.
+    """
+
+    def move(pairs: DataFrame, larger: bool) -> DataFrame:
+        if larger:
+            pairs = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = pairs.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
+        joined = pairs.join(least, "a")
+        moved = joined.where(F.col("b") > F.col("a")) if larger else joined.where(F.col("b") != F.col("least"))
+        moved = moved.select(F.col("b").alias("a"), F.col("least").alias("b"))
+        if not larger:
+            moved = moved.union(least.select("a", F.col("least").alias("b")))
+        return moved.where("a != b").distinct()
+
+    pairs = cut_lineage(
+        links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(), "links"
+    )
+    before = None
+    while True:
+        now = pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == before or not now[0]:
+            return pairs.select(F.col("a").alias("node"), F.col("b").alias("component")).union(pairs.select("b", "b").distinct())
+        before = now
+        pairs = cut_lineage(move(move(pairs, larger=True), larger=False), "links")
