@@ -216,7 +216,10 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     variants = equal.groupBy("gram").agg(F.count("*").alias("variants")).where("variants > 1")
     open_ = equal.join(variants, "gram").select("one.*", (F.col("variants") > SORTED).alias("crowded"))
     wanted = open_.groupBy(*DOC_KEY).agg(F.collect_list(F.struct("first", "last", "anchor", "crowded")).alias("wanted"))
-    piece = lambda start, size: F.substring("data", start + 1, size)
+
+    def piece(start: Column, size: Column) -> Column:
+        return F.substring("data", start + 1, size)
+
     gram = max(1, length * 8 // 25)
     parts = cut_lineage(
         docs.join(wanted, DOC_KEY).select(*DOC_KEY, "data", F.explode("wanted").alias("w")).select(
@@ -231,12 +234,14 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     return here.union(copies).union(sorted_).union(counted)
 
 
-def remove_repeats(docs: DataFrame, keep: list[str], length: int = LENGTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, keep: list[str], length: int = LENGTH, as_text: bool = False) -> DataFrame:
     """Remove from each whole text every byte covered by a string of ``length`` bytes that also starts elsewhere.
 
-    Adds ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``kept``, the remaining bytes, to
-    the columns ``keep`` of ``docs``, which must have ``doc_id`` and ``text``. Matches don't cross
-    texts, and all copies go. A NULL text is empty. Repeated rows are copies of each other.
+    Returns the columns ``keep`` of ``docs`` as the struct ``row``, and ``n_bytes``, ``n_removed``,
+    ``n_spans`` (removed runs) and ``kept``, the remaining bytes. With ``as_text``, ``kept`` is a
+    string without the characters of which only a part remains. ``docs`` must have ``doc_id`` and
+    ``text``. Matches don't cross texts, and all copies go. A NULL text is empty. Repeated rows are
+    copies of each other.
     """
     data = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     keyed = docs.select(
@@ -248,24 +253,21 @@ def remove_repeats(docs: DataFrame, keep: list[str], length: int = LENGTH) -> Da
     def compute(batch):
         out = []
         for data, spans in zip(batch.column("data"), batch.column("spans").to_pylist()):
-            view, kept, at, removed, runs = memoryview(data.as_buffer()), [], 0, 0, 0
-            end = -1
-            for first, last in sorted((s["first"], s["last"]) for s in spans or ()):
-                if first > end:
-                    kept.append(view[at:first] if end < 0 else view[end:first])
-                    runs += 1
-                    start = first
+            view, merged = memoryview(data.as_buffer()), []
+            for first, last in sorted((s["first"], s["last"] + length) for s in spans or ()):
+                if merged and first <= merged[-1][1]:
+                    merged[-1][1] = max(merged[-1][1], last)
                 else:
-                    start = end
-                stop = max(end, last + length)
-                removed += stop - start
-                end = at = stop
-            kept.append(view[max(end, 0):])
-            out.append((len(view), removed, runs, b"".join(kept)))
-        return [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
+                    merged.append([first, last])
+            edges = [0, *(x for run in merged for x in run), len(view)]
+            parts = [bytes(view[a:b]) for a, b in zip(edges[::2], edges[1::2])]
+            kept = "".join(p.decode("utf-8", "ignore") for p in parts) if as_text else b"".join(parts)
+            out.append((len(view), sum(b - a for a, b in merged), len(merged), kept))
+        kind = pa.string() if as_text else pa.binary()
+        return [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), kind))]
 
     joined = keyed.join(spans, DOC_KEY, "left")
-    return map_batches(joined, ["row"], "n_bytes long, n_removed long, n_spans long, kept binary", lambda: compute)
+    return map_batches(joined, ["row"], f"n_bytes long, n_removed long, n_spans long, kept {'string' if as_text else 'binary'}", lambda: compute)
 
 
 def cleaned_documents(spark: SparkSession, folder: str) -> DataFrame:
