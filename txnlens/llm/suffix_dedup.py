@@ -26,8 +26,9 @@ from txnlens.sources.tables import read_table
 
 LENGTH = 400
 # Different stretches around one anchor that one task sorts. Strings around more frequent anchors are
-# counted by 128-bit hashes instead, each on its own, so that they spread over all tasks.
+# counted by their digests instead, so that they spread over all tasks, in blocks of this many.
 SORTED = 1000
+BLOCK = 16
 
 BASE, INVERSE = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 1 << 64)
 DOC_KEY = ["doc", "version"]
@@ -181,29 +182,43 @@ def sort_suffixes(parts: DataFrame, length: int) -> DataFrame:
 
 
 def count_strings(parts: DataFrame, length: int) -> DataFrame:
-    """Starts of repeated strings around very frequent anchors, each string counted by its hash."""
+    """Starts of repeated strings around very frequent anchors, found by counting instead of sorting.
 
-    def run(batches):
-        for batch in batches:
-            for doc, version, first, strings, text in zip(*(c.to_pylist() for c in batch.columns)):
-                data = np.frombuffer(text, np.uint8)
-                starts = np.arange(strings)
-                one, two = (Hashes(d).of(starts, starts + length).view(np.int64) for d in (data, data ^ np.uint8(0x55)))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(strings, doc)), pa.array(np.full(strings, version)), pa.array((first + starts).astype(np.int32)), pa.array(one), pa.array(two)],
-                    names=[*DOC_KEY, "first", "one", "two"],
-                )
-
-    strings = parts.select(*DOC_KEY, "first", "strings", "text").mapInArrow(run, "doc long, version long, first int, one long, two long")
-    repeated = strings.groupBy("one", "two").count().where("count > 1").select("one", "two")
-    return strings.join(repeated, ["one", "two"]).select(*DOC_KEY, "first", F.col("first").alias("last"))
+    Each stretch is cut into blocks of neighbouring starts, at fixed distances before the anchor.
+    All strings of a block contain its core: if that is unique, none repeats. If the whole block
+    occurs again, all do. Only blocks between the two are counted string by string.
+    """
+    width = min(BLOCK, length)
+    latest = F.col("offset") - F.col("block") * width
+    start, end = F.greatest(latest - width + 1, F.lit(0)), F.least(latest, F.col("strings") - 1)
+    blocks = cut_lineage(
+        parts.withColumn("block", F.explode(F.sequence(
+            F.floor((F.col("offset") - F.col("strings") + 1) / width).cast("int"), F.floor(F.col("offset") / width).cast("int")
+        ))).select(
+            *DOC_KEY, (F.col("first") + start).alias("first"), (F.col("first") + end).alias("last"),
+            F.md5(F.substring("text", latest + 1, F.lit(length - width + 1))).alias("core"),
+            F.substring("text", start + 1, end - start + length).alias("text"),
+        ).withColumn("whole", F.md5("text")), "blocks"
+    )
+    wholes = cut_lineage(blocks.groupBy("core", "whole").agg(
+        F.count("*").alias("times"), F.min(F.struct(*DOC_KEY, "first", "last", "text")).alias("one")
+    ), "blocks")
+    copies = blocks.join(wholes.where("times > 1").select("core", "whole"), ["core", "whole"]).select(*DOC_KEY, "first", "last")
+    cores = cut_lineage(wholes.groupBy("core").count().where("count > 1").select("core"), "cores")
+    strings = wholes.join(cores, "core").select("one.*").withColumn("i", F.explode(F.sequence(F.lit(0), F.col("last") - F.col("first"))))
+    strings = cut_lineage(strings.select(
+        *DOC_KEY, (F.col("first") + F.col("i")).alias("first"), F.md5(F.substring("text", F.col("i") + 1, F.lit(length))).alias("string")
+    ), "strings")
+    repeated = strings.join(strings.groupBy("string").count().where("count > 1").select("string"), "string")
+    return copies.union(repeated.select(*DOC_KEY, "first", F.col("first").alias("last")))
 
 
 def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     """``first`` and ``last`` starts of repeated strings in the texts of ``docs`` (``doc``, ``version``, ``data``)."""
     found = find_stretches(docs, length)
     candidates = found.where("anchor >= 0")
-    shared = candidates.groupBy("gram").count().where("count > 1").select("gram")
+    # Counts are stored before they are joined, so that Spark can split the rows of a frequent anchor.
+    shared = cut_lineage(candidates.groupBy("gram").count().where("count > 1").select("gram"), "anchors")
     kept = cut_lineage(candidates.join(shared, "gram"), "stretches")
     here = found.where("repeated").select(*DOC_KEY, "first", "last")
 
@@ -213,7 +228,7 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     equal = cut_lineage(equal, "equal-stretches")
     copies = kept.join(equal.where("times > 1").select("gram", "stretch"), ["gram", "stretch"]).select(*DOC_KEY, "first", "last")
 
-    variants = equal.groupBy("gram").agg(F.count("*").alias("variants")).where("variants > 1")
+    variants = cut_lineage(equal.groupBy("gram").agg(F.count("*").alias("variants")).where("variants > 1"), "variants")
     open_ = equal.join(variants, "gram").select("one.*", (F.col("variants") > SORTED).alias("crowded"))
     wanted = open_.groupBy(*DOC_KEY).agg(F.collect_list(F.struct("first", "last", "anchor", "crowded")).alias("wanted"))
 
