@@ -106,10 +106,10 @@ def discounts(grams: DataFrame) -> DataFrame:
     """Discounts of n-grams seen once, twice and more often, for each language, from how many there are of each."""
     once, twice, thrice, four = (F.sum(F.when(F.col("times") == n, 1.0).otherwise(0.0)) for n in range(1, 5))
     counts = grams.groupBy("lang").agg(once.alias("n1"), twice.alias("n2"), thrice.alias("n3"), four.alias("n4"))
-    share = F.col("n1") / (F.col("n1") + 2 * F.col("n2"))
+    share = F.try_divide("n1", F.col("n1") + 2 * F.col("n2"))
 
     def discount(n: int) -> Column:
-        value = n - (n + 1) * share * F.col(f"n{n + 1}") / F.col(f"n{n}")
+        value = n - (n + 1) * share * F.try_divide(f"n{n + 1}", f"n{n}")
         return F.when(value.between(0.05, n), value).otherwise(0.5 * n).alias(f"d{n}")  # too few n-grams to estimate it
 
     return counts.select("lang", discount(1), discount(2), discount(3))
