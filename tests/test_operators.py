@@ -377,6 +377,13 @@ def test_decomposition_recovers_weekly_season(spark):
     assert np.allclose(inner["seasonal"].values[:7], season[3:10], atol=1e-9)
 
 
+def test_decomposition_follows_the_calendar_over_missing_days(spark):
+    days = pd.date_range("2018-01-01", periods=70, freq="D")
+    pdf = pd.DataFrame({"d": days.date, "y": np.tile([0.0, 1.0, 2.0, 0.0, -1.0, -1.0, -1.0], 10)}).drop([20, 41])
+    out = distributions.additive_decomposition(spark.createDataFrame(pdf), "d", "y", 7).toPandas().dropna()
+    assert len(out) > 40 and np.allclose(out["residual"], 0.0, atol=1e-9)
+
+
 # --- literal variants of corrected behaviour --------------------------------------------------
 
 def test_large_flag_cannot_fire_with_current_row_included(spark):

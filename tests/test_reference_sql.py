@@ -14,6 +14,7 @@ CASES = {
     "account_weekly": (ledger.account_weekly, ledger.ACCOUNT_WEEKLY_SQL),
     "account_hourly": (ledger.account_hourly, ledger.ACCOUNT_HOURLY_SQL),
     "account_day_night": (ledger.account_day_night, ledger.ACCOUNT_DAY_NIGHT_SQL),
+    "account_by_type_hourly": (ledger.account_by_type_hourly, ledger.ACCOUNT_BY_TYPE_HOURLY_SQL),
     "account_by_type": (ledger.account_by_type, ledger.ACCOUNT_BY_TYPE_SQL),
     "offset_to_timestamp": (ledger.offset_to_timestamp, ledger.OFFSET_TO_TIMESTAMP_SQL),
     "day_night": (ledger.day_night_hours, ledger.DAY_NIGHT_SQL),

@@ -27,8 +27,8 @@ def log10_or_null(x: Column) -> Column:
 
 
 def cents(x: Column) -> Column:
-    """Money rounded to whole cents, halves away from zero, as a BIGINT."""
-    return F.round(x * F.lit(100.0), 0).cast("bigint")
+    """Money rounded to whole cents, halves away from zero, as a BIGINT; NaN is NULL."""
+    return F.round(F.nanvl(x * F.lit(100.0), F.lit(None).cast("double")), 0).cast("bigint")
 
 
 @pandas_udf(T.StringType())

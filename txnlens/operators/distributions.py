@@ -214,19 +214,20 @@ def additive_decomposition(daily: DataFrame, day: str, value: str, period: int =
     Classical additive decomposition: the trend is the centred moving average over ``period``
     days (a 2 x period average for an even period), NULL where the window is incomplete; the
     seasonal term is the mean detrended value of each position in the cycle, centred to sum to
-    zero; the residual is what remains. The input has one row per day (a few hundred rows), so
-    its windows run without partitioning.
+    zero; the residual is what remains. ``day`` is a date, and days may be missing: positions and
+    averages follow the calendar. The input has one row per day (a few hundred rows), so its
+    windows run without partitioning.
     """
     half = period // 2
-    w = Window.orderBy(day)
-    indexed = daily.withColumn("_i", F.row_number().over(w) - 1)
+    w = Window.orderBy("_i")
+    indexed = daily.withColumn("_i", F.unix_date(day))
     if period % 2 == 1:
-        frame = w.rowsBetween(-half, half)
+        frame = w.rangeBetween(-half, half)
         trend = F.when(F.count(value).over(frame) == period, F.avg(value).over(frame))
     else:
-        frame = w.rowsBetween(-half, half)
-        ends = (F.lag(value, half).over(w) + F.lead(value, half).over(w)) / 2.0
-        inner = w.rowsBetween(-half + 1, half - 1)
+        frame = w.rangeBetween(-half, half)
+        ends = (F.first(value).over(frame) + F.last(value).over(frame)) / 2.0
+        inner = w.rangeBetween(-half + 1, half - 1)
         trend = F.when(F.count(value).over(frame) == period + 1, (F.sum(value).over(inner) + ends) / F.lit(period))
     with_trend = indexed.withColumn("trend", trend).withColumn("_pos", F.pmod(F.col("_i"), F.lit(period)))
     profile = with_trend.groupBy("_pos").agg(F.avg(F.col(value) - F.col("trend")).alias("_season"))

@@ -119,20 +119,16 @@ def distinct_profile(df: DataFrame) -> DataFrame:
     return _stack(row, df.columns, ["distinct_count"])
 
 
-def distinct_profile_approx(df: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """HyperLogLog++ distinct counts; columns estimated below ``exact_below`` are recounted exactly.
+def distinct_profile_approx(df: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Distinct counts of every column from theta sketches, in one pass.
 
-    The sketch has a fixed size per column whatever the data, and the recount only touches
-    columns with few distinct values, so small counts are exact and large ones within ``rsd``.
+    A sketch keeps up to ``2 ** log_entries`` values: columns with fewer are counted exactly, others
+    within about 1%.
     """
-    est = df.agg(*[F.approx_count_distinct(_normalised(df, c), rsd).alias(c) for c in df.columns]).first().asDict()
-    small = [c for c, n in est.items() if n < exact_below]
-    exact = {}
-    if small:
-        exact = df.agg(*[F.count_distinct(_normalised(df, c)).alias(c) for c in small]).first().asDict()
-    spark = df.sparkSession
-    rows = [(c, int(exact.get(c, est[c]))) for c in df.columns]
-    return spark.createDataFrame(rows, "column_name string, approx_distinct bigint")
+    row = df.agg(*[
+        F.theta_sketch_estimate(F.theta_sketch_agg(_normalised(df, c), log_entries)).alias(f"{c}__approx_distinct") for c in df.columns
+    ])
+    return _stack(row, df.columns, ["approx_distinct"])
 
 
 def duplicate_counts(df: DataFrame) -> DataFrame:

@@ -112,6 +112,13 @@ def account_by_type(spark: SparkSession, folder: str) -> DataFrame:
     return rollups.by_type(ledger(spark, folder))
 
 
+def account_by_type_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """Activity of each transaction type per hour; also written as CSV, as ``type-hourly-*``."""
+    hourly = rollups.account_hourly(ledger(spark, folder).where(F.col("type").isNotNull()), "type")
+    sinks.write_csv(hourly, scratch_path(spark, "type-hourly"))
+    return hourly
+
+
 # ---------------------------------------------------------------------------------------------
 # Clock
 # ---------------------------------------------------------------------------------------------
@@ -173,7 +180,9 @@ def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def percentile_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    summary, _ = profiling.percentile_outliers(ledger(spark, folder), "amount", 0.9)
+    """Summary of the amounts above their 90th percentile; five such rows are written as ``outlier-samples-*``."""
+    summary, outliers = profiling.percentile_outliers(ledger(spark, folder), "amount", 0.9)
+    ordering.first_rows(outliers, LEDGER_ORDER, 5).write.parquet(scratch_path(spark, "outlier-samples"))
     return summary
 
 
@@ -279,12 +288,16 @@ def balance_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def violation_digest(spark: SparkSession, folder: str) -> DataFrame:
-    digest, _ = quality.violation_digest(balance_violations(spark, folder))
+    """Violations of each balance rule; up to five rows of each are written as ``violation-samples-*``."""
+    digest, samples = quality.violation_digest(balance_violations(spark, folder))
+    samples.write.parquet(scratch_path(spark, "violation-samples"))
     return digest
 
 
 def quality_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.quality_summary(ledger(spark, folder), quality.declared(expected_schemas(spark, folder), "ledger"))
+    """Result of each quality check; the report and the offending rows are written as ``quality-*``."""
+    expected = quality.declared(expected_schemas(spark, folder), "ledger")
+    return write_quality_report(ledger(spark, folder), expected, scratch_path(spark, "quality"), "ledger")
 
 
 def fraud_rate_by_type(spark: SparkSession, folder: str) -> DataFrame:
@@ -430,6 +443,7 @@ DROP_NULL_ROWS_SQL = f"SELECT {_LEDGER_SELECT_SQL} FROM ledger_txns WHERE {_NOT_
 ACCOUNT_DAILY_SQL = f"SELECT nameOrig, date, {_MEASURES_SQL} FROM ({_CALENDAR_SQL}) GROUP BY nameOrig, date"
 ACCOUNT_WEEKLY_SQL = f"SELECT nameOrig, year, week, {_MEASURES_SQL} FROM ({_CALENDAR_SQL}) GROUP BY nameOrig, year, week"
 ACCOUNT_HOURLY_SQL = f"SELECT nameOrig, date, hour, {_MEASURES_SQL} FROM ({_CALENDAR_SQL}) GROUP BY nameOrig, date, hour"
+ACCOUNT_BY_TYPE_HOURLY_SQL = f"SELECT type, date, hour, {_MEASURES_SQL} FROM ({_CALENDAR_SQL}) WHERE type IS NOT NULL GROUP BY type, date, hour"
 ACCOUNT_DAY_NIGHT_SQL = f"""
 SELECT nameOrig, date, time_of_day, count(amount) AS total_transactions, coalesce(sum(amount), 0) AS total_amount,
        avg(amount) AS avg_amount, CAST(coalesce(sum(isFraud), 0) AS BIGINT) AS total_fraud_transactions

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from txnlens.functions.numeric import log1p_or_null
 from txnlens.operators import cleaning, distributions, entity, ordering
 from txnlens.operators.quantiles import approx_quantiles, exact_quantiles
-from txnlens.session import cut_lineage
+from txnlens.session import cut_lineage, scratch_path
 from txnlens.sources.tables import TEMPORAL_COLUMNS, read_table
 
 TEXT_COLUMNS = ["ProductCD", "card4", "card6", "P_emaildomain", "R_emaildomain"] + [f"M{i}" for i in range(1, 10)]
@@ -70,8 +70,13 @@ def left_enrich(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_sparse_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Missing share of every column of the transaction-identity join, flagging those above 90%."""
-    shares, _ = cleaning.sparse_columns(left_enrich(spark, folder), 0.9)
+    """Missing share of every column of the transaction-identity join, flagging those above 90%.
+
+    The join without the flagged columns is written below the shared folder, as ``without-sparse-columns-*``.
+    """
+    joined = left_enrich(spark, folder)
+    shares, dropped = cleaning.sparse_columns(joined, 0.9)
+    joined.drop(*dropped).write.parquet(scratch_path(spark, "without-sparse-columns"))
     return shares
 
 

@@ -94,7 +94,7 @@ def _unzip_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     if member.endswith("/"):
                         continue
                     text = archive.read(member).decode("utf-8", errors="replace")
-                    lines = text.splitlines()
+                    lines = text.removesuffix("\n").replace("\r\n", "\n").replace("\r", "\n").split("\n") if text else []
                     yield pd.DataFrame({
                         "archive": path,
                         "member": member,

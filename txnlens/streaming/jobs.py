@@ -6,21 +6,19 @@ losing or repeating rows:
 
 * ``ingest_card_drops`` appends parsed CSV drops to a parquet table (the file source records the
   files it has read; the file sink commits each batch once).
-* ``clean_ledger_stream`` drops incomplete rows and repeats across the whole stream and appends
-  the clean rows. Repeats are tracked per event time in the state store and forgotten once the
-  watermark has passed them, so state stays bounded by the lateness allowance.
-* ``ledger_daily_rollup_stream`` and ``daily_fraud_stream`` keep per-day aggregates in state and
-  write every changed group of each micro-batch to a versioned log (one folder per batch id,
-  overwritten if the batch is replayed). ``latest_versions`` reads the current table: the last
-  version of each group.
-
-Event times are ``TIMESTAMP`` values built from the integer offsets with epoch arithmetic, so
-the session time zone never shifts a day boundary.
+* ``clean_ledger_stream`` drops incomplete rows and repeats across the whole stream, comparing each
+  batch with the rows stored for the same days.
+* ``ledger_daily_rollup_stream`` stores each batch's share of the rollup; reading combines them.
+* ``daily_fraud_stream`` keeps a row for each day in state and writes every changed day to a
+  versioned log, of which ``latest_versions`` reads the last version of each group.
+
+No row is dropped for being late. Each batch writes to a folder of its own, overwritten if the
+batch is replayed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -30,18 +28,6 @@ from txnlens.operators import cleaning
 from txnlens.sources.csv import CSV_OPTIONS, text_schema, typed_from_text
 from txnlens.sources.tables import CARD_SCHEMA, LEDGER_COLUMNS, LEDGER_SCHEMA
 
-LEDGER_EPOCH_SECONDS = 1640995200  # 2022-01-01 00:00:00 UTC
-TXN_EPOCH_SECONDS = 1512086400  # 2017-12-01 00:00:00 UTC
-
-
-def ledger_event_time(step: str = "step") -> Column:
-    return F.timestamp_seconds(F.lit(LEDGER_EPOCH_SECONDS) + F.col(step) * F.lit(3600))
-
-
-def txn_event_time(seconds: str = "TransactionDT") -> Column:
-    return F.timestamp_seconds(F.lit(TXN_EPOCH_SECONDS) + F.col(seconds))
-
-
 def _run(query: StreamingQuery) -> StreamingQuery:
     query.awaitTermination()
     if query.exception() is not None:
@@ -95,25 +81,37 @@ def ledger_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: i
 
 def clean_ledger_stream(
     spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-    lateness: str = "96 hours", max_files_per_trigger: int | None = None,
-    available_now: bool = True, interval: str | None = None,
+    max_files_per_trigger: int | None = None, available_now: bool = True, interval: str | None = None,
 ) -> StreamingQuery:
-    """Drop incomplete rows and repeats across the stream, add the timestamp, append to ``table_dir``.
+    """Drop incomplete rows and repeats across the stream, add the timestamp, and store each batch.
 
-    ``lateness`` must exceed how far behind a row (or a repeated copy of it) may arrive.
+    A batch's rows are compared with those stored for the same days, so a repeat is found however
+    late it arrives. Each batch has a folder of its own below ``table_dir``; a replayed batch
+    overwrites it. Read the table with ``clean_ledger_table``.
     """
     rows = cleaning.drop_null_rows(ledger_stream(spark, source_dir, max_files_per_trigger))
-    deduped = (
-        rows.withColumn("_event", ledger_event_time())
-        .withWatermark("_event", lateness)
-        .dropDuplicates([*LEDGER_COLUMNS, "_event"])
-    )
-    clean = deduped.select("step", ledger_time("step").alias("timestamp"), *LEDGER_COLUMNS[1:])
-    writer = clean.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir).outputMode("append")
-    query = _trigger(writer, available_now, interval).start(table_dir)
+    stored_schema = T.StructType([*LEDGER_SCHEMA.fields, T.StructField("batch_id", T.LongType()), T.StructField("day", T.LongType())])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        new = batch.dropDuplicates(LEDGER_COLUMNS).withColumn("day", F.floor(F.col("step") / 24))
+        days = [r["day"] for r in new.select("day").distinct().collect()]  # as many as the batch has days
+        if batch_id and days:
+            stored = session.read.schema(stored_schema).parquet(table_dir).where((F.col("batch_id") < batch_id) & F.col("day").isin(days))
+            new = new.join(stored.select(LEDGER_COLUMNS), LEDGER_COLUMNS, "left_anti")
+        new.write.mode("overwrite").partitionBy("day").parquet(f"{table_dir}/batch_id={batch_id}")
+
+    writer = rows.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write)
+    query = _trigger(writer, available_now, interval).start()
     return _run(query) if available_now else query
 
 
+def clean_ledger_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The rows that ``clean_ledger_stream`` has stored, with their timestamps."""
+    rows = spark.read.schema(LEDGER_SCHEMA).parquet(table_dir)
+    return rows.select("step", ledger_time("step").alias("timestamp"), *LEDGER_COLUMNS[1:])
+
+
 # ---------------------------------------------------------------------------------------------
 # Versioned aggregate logs
 # ---------------------------------------------------------------------------------------------
@@ -134,37 +132,42 @@ def latest_versions(spark: SparkSession, log_dir: str, keys: list[str]) -> DataF
 
 def ledger_daily_rollup_stream(
     spark: SparkSession, source_dir: str, log_dir: str, checkpoint_dir: str,
-    lateness: str = "96 hours", max_files_per_trigger: int | None = None,
-    available_now: bool = True, interval: str | None = None,
+    max_files_per_trigger: int | None = None, available_now: bool = True, interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep the daily origin-account rollup up to date; late rows update their own day."""
+    """Store each batch's share of the daily origin-account rollup; late rows count on their own day.
+
+    The shares are combined when the table is read, so the stream keeps no state.
+    """
     rows = ledger_stream(spark, source_dir, max_files_per_trigger).where(F.col("nameOrig").isNotNull())
     x = F.col("amount")
-    agg = (
-        rows.withColumn("_event", ledger_event_time())
-        .withWatermark("_event", lateness)
-        .groupBy("nameOrig", F.window("_event", "1 day").alias("_day"), F.to_date(ledger_time("step")).alias("date"))
-        .agg(
-            F.count(x).alias("total_transactions"), F.sum(x).alias("total_amount"), F.avg(x).alias("avg_amount"),
-            F.max(x).alias("max_amount"), F.min(x).alias("min_amount"), F.stddev_samp(x).alias("std_amount"),
-            F.sum("isFraud").alias("total_fraud_transactions"),
-            F.sum(F.when(F.col("isFraud") == 1, x)).alias("total_fraud_amount"),
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        shares = batch.groupBy("nameOrig", F.to_date(ledger_time("step")).alias("date")).agg(
+            F.count(x).alias("n"), F.sum(x).alias("total"), F.max(x).alias("most"), F.min(x).alias("least"),
+            (F.var_pop(x) * F.count(x)).alias("deviation"), F.sum("isFraud").alias("frauds"),
+            F.sum(F.when(F.col("isFraud") == 1, x)).alias("fraud_total"),
         )
-        .drop("_day")
-    )
-    writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(_versioned_writer(log_dir))
+        shares.write.mode("overwrite").parquet(f"{log_dir}/batch_id={batch_id}")
+
+    writer = rows.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write)
     query = _trigger(writer, available_now, interval).start()
     return _run(query) if available_now else query
 
 
 def ledger_daily_rollup_table(spark: SparkSession, log_dir: str) -> DataFrame:
-    t = latest_versions(spark, log_dir, ["nameOrig", "date"])
-    return t.select(
-        "nameOrig", "date", "total_transactions",
-        F.coalesce(F.col("total_amount"), F.lit(0.0)).alias("total_amount"),
-        "avg_amount", "max_amount", "min_amount", "std_amount",
-        F.coalesce(F.col("total_fraud_transactions"), F.lit(0)).cast("bigint").alias("total_fraud_transactions"),
-        F.coalesce(F.col("total_fraud_amount"), F.lit(0.0)).alias("total_fraud_amount"),
+    """Combine the stored shares into the daily rollup."""
+    key = ["nameOrig", "date"]
+    group = Window.partitionBy(*key)
+    mean = F.try_divide(F.sum("total").over(group), F.sum("n").over(group))
+    shares = spark.read.parquet(log_dir).withColumn("mean", mean)
+    # Squared deviations of a share from the common mean: from its own mean, and that mean's distance.
+    apart = F.col("deviation") + F.col("n") * F.pow(F.try_divide("total", "n") - F.col("mean"), F.lit(2))
+    return shares.withColumn("apart", apart).groupBy(*key).agg(
+        F.sum("n").alias("total_transactions"), F.coalesce(F.sum("total"), F.lit(0.0)).alias("total_amount"),
+        F.first("mean").alias("avg_amount"), F.max("most").alias("max_amount"), F.min("least").alias("min_amount"),
+        F.when(F.sum("n") > 1, F.sqrt(F.try_divide(F.sum("apart"), F.sum("n") - 1))).alias("std_amount"),
+        F.coalesce(F.sum("frauds"), F.lit(0)).cast("bigint").alias("total_fraud_transactions"),
+        F.coalesce(F.sum("fraud_total"), F.lit(0.0)).alias("total_fraud_amount"),
     )
 
 
@@ -177,17 +180,16 @@ def txn_stream(spark: SparkSession, source_dir: str, schema: T.StructType, max_f
 
 def daily_fraud_stream(
     spark: SparkSession, source_dir: str, schema: T.StructType, log_dir: str, checkpoint_dir: str,
-    lateness: str = "4 days", max_files_per_trigger: int | None = None,
-    available_now: bool = True, interval: str | None = None,
+    max_files_per_trigger: int | None = None, available_now: bool = True, interval: str | None = None,
 ) -> StreamingQuery:
-    """Count transactions and frauds per transaction day; a late row counts on its own day."""
+    """Count transactions and frauds per transaction day; a late row counts on its own day.
+
+    The state is a row for each day, and is never dropped.
+    """
     rows = txn_stream(spark, source_dir, schema, max_files_per_trigger)
     agg = (
-        rows.withColumn("_event", txn_event_time())
-        .withWatermark("_event", lateness)
-        .groupBy(F.window("_event", "1 day").alias("_day"), F.to_date(transaction_time("TransactionDT")).alias("TransactionDay"))
+        rows.groupBy(F.to_date(transaction_time("TransactionDT")).alias("TransactionDay"))
         .agg(F.count(F.lit(1)).alias("total_transactions"), F.sum("isFraud").alias("total_fraud_transactions"))
-        .drop("_day")
     )
     writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(_versioned_writer(log_dir))
     query = _trigger(writer, available_now, interval).start()
