@@ -26,25 +26,31 @@ def slot_sizes(records: DataFrame, slots: int = SLOTS) -> DataFrame:
     return records.groupBy("slot").agg(F.count("*").alias("rows"), F.sum("size").alias("bytes"))
 
 
+def largest_slots_first() -> Column:
+    """Aggregate of all slots into one sorted array; there are only as many as the fixed number of slots."""
+    return F.sort_array(F.collect_list(F.struct(F.col("bytes"), (-F.col("slot")).alias("below"), F.col("rows"))), asc=False)
+
+
+def place(state: Column, slot: Column) -> Column:
+    """Add a slot to the shard with the fewest bytes."""
+    least = F.array_position(state["loads"], F.array_min(state["loads"])).cast("int") - 1
+    return F.struct(
+        F.transform(state["loads"], lambda load, i: load + F.when(i == least, slot["bytes"]).otherwise(0)).alias("loads"),
+        F.concat(state["chosen"], F.array(least)).alias("chosen"),
+    )
+
+
 def assign_slots(sizes: DataFrame, shards: int = SHARDS, version: int = 1) -> DataFrame:
     """A new map from slots to shards: the largest slot first, each to the shard with the fewest bytes.
 
     ``sizes`` has a row for each slot at most, so one row can hold them all. Equal slots go by their
     number, equal shards too. Returns ``version``, ``slot``, ``shard``, ``bytes`` and ``rows``.
     """
-    slots = F.sort_array(F.collect_list(F.struct(F.col("bytes"), (-F.col("slot")).alias("below"), F.col("rows"))), asc=False)
     empty = F.struct(
         F.array_repeat(F.lit(0).cast("long"), shards).alias("loads"), F.array().cast("array<int>").alias("chosen")
     )
 
-    def place(state: Column, slot: Column) -> Column:
-        least = F.array_position(state["loads"], F.array_min(state["loads"])).cast("int") - 1
-        return F.struct(
-            F.transform(state["loads"], lambda load, i: load + F.when(i == least, slot["bytes"]).otherwise(0)).alias("loads"),
-            F.concat(state["chosen"], F.array(least)).alias("chosen"),
-        )
-
-    placed = sizes.agg(slots.alias("slots")).select(
+    placed = sizes.agg(largest_slots_first().alias("slots")).select(
         F.explode(F.arrays_zip("slots", F.aggregate("slots", empty, place)["chosen"].alias("chosen"))).alias("one")
     )
     return placed.select(
@@ -65,7 +71,6 @@ def rebalance(slot_map: DataFrame, sizes: DataFrame, shards: int = SHARDS, toler
     known = sizes.join(slot_map.where(F.col("shard") < shards).select("slot", "shard"), "slot", "left").crossJoin(F.broadcast(mean))
     stays = F.col("shard").isNotNull() & (F.sum("bytes").over(largest_first) <= (1 + tolerance) * F.col("mean"))
     marked = known.select("slot", "bytes", "rows", F.when(stays, F.col("shard")).alias("shard"))
-    slots = F.sort_array(F.collect_list(F.struct(F.col("bytes"), (-F.col("slot")).alias("below"), F.col("rows"))), asc=False)
     kept = marked.where("shard IS NOT NULL")
     loads = kept.groupBy("shard").agg(F.sum("bytes").alias("load")).agg(F.map_from_entries(F.collect_list(F.struct("shard", "load"))).alias("kept"))
     empty = F.struct(
@@ -73,14 +78,7 @@ def rebalance(slot_map: DataFrame, sizes: DataFrame, shards: int = SHARDS, toler
         F.array().cast("array<int>").alias("chosen"),
     )
 
-    def place(state: Column, slot: Column) -> Column:
-        least = F.array_position(state["loads"], F.array_min(state["loads"])).cast("int") - 1
-        return F.struct(
-            F.transform(state["loads"], lambda load, i: load + F.when(i == least, slot["bytes"]).otherwise(0)).alias("loads"),
-            F.concat(state["chosen"], F.array(least)).alias("chosen"),
-        )
-
-    moved = marked.where("shard IS NULL").agg(slots.alias("slots")).crossJoin(loads).select(
+    moved = marked.where("shard IS NULL").agg(largest_slots_first().alias("slots")).crossJoin(loads).select(
         F.explode(F.arrays_zip("slots", F.aggregate("slots", empty, place)["chosen"].alias("chosen"))).alias("one")
     )
     version = slot_map.agg((F.max("version") + 1).alias("version"))
