@@ -192,9 +192,10 @@ def build_stage_report(df: DataFrame, expected: DataFrame, samples: int = 10) ->
     """Audit of one pipeline stage as a long report (section, item, metric, value).
 
     Shape, missing values, moment summary of the numeric columns other than Time and Class,
-    schema difference against the declaration, repeated-row sets and sample repeated rows.
+    schema difference against the declaration, repeated-row sets and sample repeated rows. ``df`` is
+    read several times: pass a stored table.
     """
-    d = cut_lineage(nan_to_null(df))
+    d = nan_to_null(df)
     r = sinks.to_report
     numeric = profiling.numeric_columns(d, ["Time", "Class"])
     moments = profiling.moment_summary(d, numeric)

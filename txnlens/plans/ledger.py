@@ -204,9 +204,9 @@ def build_profile_report(df: DataFrame, samples: int = 5) -> DataFrame:
 
     Sections: descriptive statistics, column types, missing values, distinct counts, duplicate
     surplus with sample rows, flag value counts, adaptive histograms, correlations, amount
-    outliers with sample rows, and top categories.
+    outliers with sample rows, and top categories. ``df`` is read several times: pass a stored table.
     """
-    d = cut_lineage(df)
+    d = df
     r = sinks.to_report
     numeric = cut_lineage(profiling.numeric_summary(d, NUMERIC_COLUMNS, {**profiling.QUARTILES, "percentile_90": 0.9}))
     desc = numeric.select("column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max")
@@ -361,9 +361,9 @@ def run_ledger_job(raw: DataFrame, expected: DataFrame, out_dir: str) -> DataFra
     violation rows, ``clean_ledger`` (one CSV file) and the daily, weekly and day/night rollups
     (CSV folders). A failed validation or check is reported and does not stop the run; any error
     raises. Returns (output, row_count) for each written table, counted from what was written.
+    ``raw`` is read several times: pass a stored table.
     """
     spark = raw.sparkSession
-    raw = cut_lineage(raw)
     reports = f"{out_dir}/reports"
     sinks.append_report(build_profile_report(raw), reports, "raw_profile")
     validation = quality.validate_table(raw, expected)
@@ -373,16 +373,14 @@ def run_ledger_job(raw: DataFrame, expected: DataFrame, out_dir: str) -> DataFra
     for name, fn in ROLLUPS.items():
         sinks.write_csv(fn(clean), f"{out_dir}/{name}")
     schemas = {
-        "clean_ledger": LEDGER_SCHEMA,
+        "clean_ledger": clean.schema,
         "daily_rollup": rollups.account_daily(clean.limit(0)).schema,
         "weekly_rollup": rollups.account_weekly(clean.limit(0)).schema,
         "day_night_rollup": rollups.account_day_night(clean.limit(0)).schema,
     }
     counts = None
     for name, schema in schemas.items():
-        back = sinks.read_csv(spark, f"{out_dir}/{name}", schema) if name != "clean_ledger" else \
-            spark.read.option("header", "true").csv(f"{out_dir}/{name}")
-        c = back.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("output"), "row_count")
+        c = sinks.read_csv(spark, f"{out_dir}/{name}", schema).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("output"), "row_count")
         counts = c if counts is None else counts.unionByName(c)
     return counts
 

@@ -11,8 +11,10 @@ from pyspark.sql import types as T
 from txnlens.session import cut_lineage
 
 
-# Values keep their surrounding spaces: Spark trims them by default when writing CSV.
-_KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Values keep their surrounding spaces, which Spark trims by default, and quotes are doubled.
+_AS_WRITTEN = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"', "header": "true"}
+# An empty cell is NULL and a quoted one is empty text; text may hold line breaks.
+_AS_READ = {**_AS_WRITTEN, "nullValue": "\u0001", "multiLine": "true", "lineSep": "\n"}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -22,21 +24,20 @@ def write_csv(df: DataFrame, path: str) -> None:
     """
     floating = [f.name for f in df.schema.fields if isinstance(f.dataType, (T.DoubleType, T.FloatType))]
     clean = df.withColumns({c: F.nanvl(F.col(c), F.lit(None).cast("double")) for c in floating}) if floating else df
-    clean.write.mode("overwrite").options(**_KEEP_SPACES).option("header", "true").csv(path)
+    clean.write.mode("overwrite").options(**_AS_WRITTEN).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.options(**_KEEP_SPACES).option("header", "true").schema(schema).csv(path)
+    return spark.read.options(**_AS_READ).schema(schema).csv(path)
 
 
 def write_single_csv(df: DataFrame, path: str, order: list[Column | str]) -> None:
     """Write exactly one CSV file with a header, rows in ``order`` (ascending, NULLs first).
 
-    The sort itself is range-partitioned and parallel; only the final write is one task,
-    which a single output file requires. Prefer ``write_csv`` unless one file is needed.
+    One task sorts and writes all rows, which a single output file requires. Prefer ``write_csv`` unless one file is needed.
     """
     cols = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order]
-    df.orderBy(*cols).coalesce(1).write.mode("overwrite").options(**_KEEP_SPACES).option("header", "true").csv(path)
+    df.repartition(1).sortWithinPartitions(*cols).write.mode("overwrite").options(**_AS_WRITTEN).csv(path)
 
 
 def with_file_positions(df: DataFrame, name: str = "row_no") -> DataFrame:
