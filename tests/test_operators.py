@@ -14,8 +14,9 @@ from txnlens.functions.keys import entity_key, row_fingerprint
 from txnlens.functions.time import ledger_time
 from txnlens.operators import card_windows, cleaning, distributions, entity, ordering, profiling, quality, rollups
 from txnlens.operators.quantiles import exact_quantiles, modes
-from txnlens.operators.windows import blocked, rolling_mean, rolling_std
+from txnlens.operators.windows import blocked, rolling_mean, rolling_std, running_totals
 from txnlens.plans.card import duplicate_members, format_moments
+from txnlens.sources import sinks
 from txnlens.sources.tables import LEDGER_SCHEMA
 
 
@@ -207,7 +208,7 @@ def test_blocked_windows_equal_plain_windows_on_a_hot_key(spark):
         "t": rng.integers(0, 20000, n), "id": np.arange(n), "x": np.round(rng.normal(100, 20, n), 2),
     })
     df = spark.createDataFrame(pdf)
-    b = blocked(df, ["k"], ["t", "id"], F.floor(F.col("t") / 500), lookback=6, lookahead=1, block_rows=50)
+    b = blocked(df, ["k"], ["t", "id"], lookback=6, lookahead=1, block_rows=50)
     got = b.with_columns({"m": rolling_mean(b, "x", 7), "s": rolling_std(b, "x", 7),
                           "nx": F.lead("x").over(b.spec)}).finish()
     w = Window.partitionBy("k").orderBy("t", "id")
@@ -413,21 +414,53 @@ def test_validate_table_can_raise(spark):
         quality.validate_table(bad, expected, on_failure="raise")
 
 
-def test_data_sized_buckets_split_a_hot_key(spark):
-    """With a small bucket target the busiest key spans many buckets and the frames stay exact."""
-    from txnlens.operators.windows import time_buckets
-    rng = np.random.default_rng(9)
+@pytest.mark.parametrize("time", [None, 7])
+def test_rows_of_one_time_are_sorted_in_several_tasks(spark, time):
+    """One key with no times, or a single one, still gets exact frames from parallel sorts."""
     n = 2000
-    pdf = pd.DataFrame({"k": np.where(rng.random(n) < 0.8, 0, 1), "t": rng.integers(0, 5000, n),
-                        "id": np.arange(n), "x": rng.normal(0, 1, n)})
-    df = spark.createDataFrame(pdf)
-    bucket = time_buckets(df, ["k"], "t", bucket_rows=100)
-    assert df.select(bucket.alias("b")).where("k = 0").distinct().count() >= 10
-    b = blocked(df, ["k"], ["t", "id"], bucket, lookback=2, lookahead=0, block_rows=64)
-    got = b.with_columns({"m": rolling_mean(b, "x", 3)}).finish().toPandas().sort_values("id")
+    df = spark.createDataFrame([(0, time, i, float(i * i % 101)) for i in range(n)], "k int, t int, id int, x double")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        alike = blocked(df, ["k"], ["t"], lookback=2, block_rows=64)
+        assert len(alike.df.inputFiles()) >= 6  # a file for each task that sorted rows
+        b = blocked(df, ["k"], ["t", "id"], lookback=2, block_rows=64)
+        got = b.with_columns({"m": rolling_mean(b, "x", 3)}).finish().toPandas().sort_values("id")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     want = df.withColumn("m", F.avg("x").over(Window.partitionBy("k").orderBy("t", "id").rowsBetween(-2, 0))).toPandas().sort_values("id")
-    assert np.allclose(got["m"].to_numpy(), want["m"].to_numpy())
-
+    assert len(got) == n and np.allclose(got["m"].to_numpy(), want["m"].to_numpy())
+
+
+def test_recent_activity_counts_whole_seconds_up_to_the_span(spark):
+    df = txn(spark, [(1, "a", 0, 10.0, 0), (2, "a", 3599, 20.0, 0), (3, "a", 3600, 40.0, 0), (4, "a", 3600, None, 0), (5, "b", 3600, None, 0)])
+    got = {r.TransactionID: (r.LastHourTransactionCount, r.LastHourTransactionAmt, r.LastDayTransactionAmt)
+           for r in entity.add_recent_activity(df).collect()}
+    assert got == {1: (1, 10.0, 10.0), 2: (2, 30.0, 30.0), 3: (3, 60.0, 70.0), 4: (3, 60.0, 70.0), 5: (1, None, None)}
+
+
+def test_running_totals_cross_blocks(spark):
+    df = spark.createDataFrame([(i % 3 // 2, i, 1, i) for i in range(500)], "k int, t int, one int, x int")
+    got = {r.t: (r.one, r.x) for r in running_totals(df, ["k"], ["t"], ["one", "x"], block_rows=16).collect()}
+    sums = {0: [0, 0], 1: [0, 0]}
+    for i in range(500):
+        sums[i % 3 // 2][0] += 1
+        sums[i % 3 // 2][1] += i
+        assert got[i] == tuple(sums[i % 3 // 2])
+
+
+def test_csv_keeps_texts_apart(spark, tmp_path):
+    """Odd texts made up for the test survive both sinks; each replaces what was there."""
+    texts = [None, "", " a ", 'say "x"', "two\nlines", "back\\slash\\", "a,b", '"', "cr\r\nlf", "\\\""]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, s string")
+    for write in (sinks.write_csv, lambda d, p: sinks.write_single_csv(d, p, ["id"])):
+        path = str(tmp_path / str(id(write)))
+        write(df.limit(3), path)
+        write(df.repartition(3), path)
+        back = sinks.read_csv(spark, path, df.schema)
+        assert {r.id: r.s for r in back.collect()} == dict(enumerate(texts))
+        assert back.count() == len(texts)
+    assert len(list(__import__("pathlib").Path(path).glob("part-*"))) == 1
+    assert [r.id for r in back.collect()] == list(range(len(texts)))
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])

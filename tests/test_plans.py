@@ -79,6 +79,18 @@ def test_histogram_counts_sum_to_rows(spark, folder):
     assert temporal.histogram_by_label(spark, folder).count() == 50 * rows.count()
 
 
+@pytest.mark.parametrize("job", [
+    temporal.welch_t_test, temporal.density_by_label, temporal.density_by_label_binned, temporal.histogram_by_label])
+def test_comparisons_compute_the_card_features_once(spark, folder, job):
+    """The features are stored; what follows reads them and neither sorts nor joins cards again."""
+    assert "_wblock" not in plan_of(job(spark, folder))
+
+
+def test_reports_read_stored_tables_in_place(spark, folder):
+    files = card.build_stage_report(card.cards(spark, folder), card.card_declared(spark, folder)).inputFiles()
+    assert any("card_txns" in f for f in files) and not any("lineage" in f for f in files)
+
+
 def test_library_imports_without_a_session():
     import subprocess
     import sys

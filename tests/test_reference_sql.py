@@ -65,6 +65,9 @@ CASES = {
     "gap_since_previous": (temporal.gap_since_previous, temporal.GAP_SINCE_PREVIOUS_SQL),
     "rolling_gap_stats": (temporal.rolling_gap_stats, temporal.ROLLING_GAP_STATS_SQL),
     "rolling_median_amount": (temporal.rolling_median_amount, temporal.ROLLING_MEDIAN_AMOUNT_SQL),
+    "card_recent_activity": (temporal.card_recent_activity, temporal.CARD_RECENT_ACTIVITY_SQL),
+    "rolling_gap_percentiles": (temporal.rolling_gap_percentiles, temporal.ROLLING_GAP_PERCENTILES_SQL),
+    "rolling_amount_percentiles": (temporal.rolling_amount_percentiles, temporal.ROLLING_AMOUNT_PERCENTILES_SQL),
     "rolling_mean": (temporal.rolling_mean, temporal.ROLLING_MEAN_SQL),
     "rolling_std": (temporal.rolling_std, temporal.ROLLING_STD_SQL),
     "rolling_ratio_smoothed": (temporal.rolling_ratio_smoothed, temporal.ROLLING_RATIO_SMOOTHED_SQL),

@@ -22,7 +22,6 @@ from txnlens.operators.windows import (
     Blocked,
     attach_group_stats,
     blocked,
-    time_buckets,
     gap_to_next,
     gap_to_previous,
     preceding_mean_std_count,
@@ -47,7 +46,7 @@ def card_blocked(
     block_rows: int = DEFAULT_BLOCK_ROWS,
 ) -> Blocked:
     order = [time, *[c for c in CARD_ORDER if c != time]]
-    return blocked(df, [key], order, time_buckets(df, [key], time), lookback, lookahead, block_rows)
+    return blocked(df, [key], order, lookback, lookahead, block_rows)
 
 
 def _zscore(b: Blocked, amount: str, n: int) -> Column:
@@ -137,14 +136,18 @@ def add_large_transaction_flag(
 
 def add_partition_totals(
     df: DataFrame, key: str = "Class", time: str = "Time", amount: str = "Amount", source: DataFrame | None = None,
+    few_groups: bool = True,
 ) -> DataFrame:
-    """Total_Transactions (non-NULL times), Total_Amount, Max_ and Min_Transaction_Amount per group."""
+    """Total_Transactions (non-NULL times), Total_Amount, Max_ and Min_Transaction_Amount per group.
+
+    ``few_groups`` broadcasts the totals, as suits a label; pass False for a key with many values.
+    """
     return attach_group_stats(df, [key], [
         F.count(time).alias("Total_Transactions"),
         F.sum(amount).alias("Total_Amount"),
         F.max(amount).alias("Max_Transaction_Amount"),
         F.min(amount).alias("Min_Transaction_Amount"),
-    ], source)
+    ], source, few_groups)
 
 
 FEATURE_COLUMNS = [
@@ -160,7 +163,7 @@ FEATURE_COLUMNS = [
 
 def add_card_features(
     df: DataFrame, key: str = "Class", time: str = "Time", amount: str = "Amount",
-    block_rows: int = DEFAULT_BLOCK_ROWS,
+    block_rows: int = DEFAULT_BLOCK_ROWS, few_groups: bool = True,
 ) -> DataFrame:
     """All 22 card features in one blocked window pass plus one grouped aggregate.
 
@@ -187,7 +190,7 @@ def add_card_features(
     cols["Amount_kurtosis"] = zero_if_undefined(rolling_kurtosis(b, x, 3))
     cols["IsLargeTransaction"] = _large_flag(b, amount, 7, 3.0)
     featured = b.with_columns(cols).finish()
-    totals = add_partition_totals(featured, key, time, amount, source=df).withColumns({
+    totals = add_partition_totals(featured, key, time, amount, df, few_groups).withColumns({
         "Total_Amount": F.coalesce(F.col("Total_Amount"), F.lit(0.0)),
         "Max_Transaction_Amount": F.coalesce(F.col("Max_Transaction_Amount"), F.lit(0.0)),
         "Min_Transaction_Amount": F.coalesce(F.col("Min_Transaction_Amount"), F.lit(0.0)),

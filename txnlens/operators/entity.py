@@ -20,14 +20,16 @@ from txnlens.operators.windows import (
     Blocked,
     attach_group_stats,
     blocked,
-    time_buckets,
     gap_to_previous,
+    interpolated_quantile,
     rolling_count,
     rolling_kurtosis,
     rolling_mean,
     rolling_median,
     rolling_skewness,
     rolling_std,
+    running_totals,
+    sorted_frame,
     zero_if_undefined,
 )
 from txnlens.sources.tables import CARD_KEY_COLUMNS
@@ -55,7 +57,7 @@ def card_blocked(
     time: str = "TransactionDT", tiebreak: str = "TransactionID",
     block_rows: int = DEFAULT_BLOCK_ROWS,
 ) -> Blocked:
-    return blocked(df, [key], [time, tiebreak], time_buckets(df, [key], time), lookback, lookahead, block_rows)
+    return blocked(df, [key], [time, tiebreak], lookback, lookahead, block_rows)
 
 
 def gap_seconds(b: Blocked, time: str) -> Column:
@@ -164,6 +166,61 @@ def add_weekly_activity(
     ], None if source is None else week(source)).drop("_wy", "_wk")
 
 
+RECENT_SPANS = {"LastHour": 3600, "LastDay": SECONDS_PER_DAY, "LastWeek": 7 * SECONDS_PER_DAY}
+
+
+def add_recent_activity(
+    df: DataFrame, spans: dict[str, int] = RECENT_SPANS, key: str = "uid", time: str = "TransactionDT", x: str = "TransactionAmt",
+) -> DataFrame:
+    """Number and total of the card's rows in the ``spans`` of seconds up to each row's time.
+
+    A row counts itself and all rows of its second, but no row exactly one span older. Every row
+    enters at its time and leaves one span later, so that running totals of what enters less what
+    leaves give all frames, however many rows a card has in one. Amounts are added up as decimals
+    with six digits after the point; a total without any amount is NULL.
+    """
+    kinds = {"n": "bigint", "known": "bigint", "total": "decimal(30,6)"}
+    amount = F.col(x).try_cast("decimal(20,6)")
+    seconds = df.groupBy(key, time).agg(
+        F.count(F.lit(1)).alias("n"), F.count(amount).alias("known"), F.coalesce(F.sum(amount), F.lit(0)).cast(kinds["total"]).alias("total")
+    )
+
+    def moves(at: Column, leaving: str | None) -> Column:
+        values = [
+            (F.col(kind) if leaving is None else F.negative(kind) if leaving == span else F.lit(0)).cast(as_type).alias(f"_{kind}_{span}")
+            for span in spans for kind, as_type in kinds.items()
+        ]
+        return F.struct(at.cast("bigint").alias("_at"), *values)
+
+    steps = seconds.select(key, F.inline(F.array(
+        moves(F.col(time), None), *[moves(F.col(time) + F.lit(length), span) for span, length in spans.items()]
+    )))
+    names = [f"_{kind}_{span}" for span in spans for kind in kinds]
+    steps = steps.groupBy(key, "_at").agg(*[F.sum(c).alias(c) for c in names])
+    totals = running_totals(steps, [key], ["_at"], names)
+    joined = df.withColumn("_at", F.col(time).cast("bigint")).join(totals, [key, "_at"])
+    columns = {}
+    for span in spans:
+        columns[f"{span}TransactionCount"] = F.col(f"_n_{span}")
+        columns[f"{span}TransactionAmt"] = F.when(F.col(f"_known_{span}") > 0, F.col(f"_total_{span}").cast("double"))
+    return joined.withColumns(columns).drop("_at", *names)
+
+
+def add_rolling_percentiles(
+    df: DataFrame, value: str, name: str, percentiles: list[int], ns=(3, 7), key: str = "uid", time: str = "TransactionDT",
+) -> DataFrame:
+    """Interpolated percentiles of ``value`` over the row and up to n - 1 rows before it in its card.
+
+    ``value`` is a column, or ``gap`` for the seconds since the card's previous row.
+    """
+    b = card_blocked(df, max(ns), 0, key, time)
+    if value == "gap":
+        b = b.with_columns({"gap": gap_seconds(b, time)})
+    b = b.with_columns({f"_frame_{n}": sorted_frame(b, value, n) for n in ns})
+    b = b.with_columns({f"{name}_RollingP{p}_{n}": interpolated_quantile(F.col(f"_frame_{n}"), p / 100) for n in ns for p in percentiles})
+    return b.finish().drop(*[f"_frame_{n}" for n in ns])
+
+
 ENTITY_FEATURE_COLUMNS = [
     "TransactionDate", "TransactionDay", "TransactionHour", "TransactionDayOfWeek",
     "TransactionWeekOfYear", "TransactionMonth", "uid",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,9 +26,9 @@ def with_positions(df: DataFrame, order: list[Column | str], name: str = "positi
         df.orderBy(*_order(order))
         .withColumns({"_pp": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()})
     )
-    counts = sorted_df.groupBy("_pp").agg(F.count(F.lit(1)).alias("_pc"), F.min("_mid").alias("_first"))
-    before = Window.orderBy("_pp").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pp", "_first", F.coalesce(F.sum("_pc").over(before), F.lit(0)).alias("_off"))
+    counts = sorted_df.groupBy("_pp").agg(F.count(F.lit(1)).alias("n"), F.min("_mid").alias("first")).orderBy("_pp").collect()
+    starts = accumulate((c["n"] for c in counts), initial=0)  # one number for each partition
+    offsets = df.sparkSession.createDataFrame([(c["_pp"], c["first"], s) for c, s in zip(counts, starts)], "_pp int, _first long, _off long")
     return (
         sorted_df.join(F.broadcast(offsets), "_pp")
         .withColumn(name, (F.col("_off") + F.col("_mid") - F.col("_first") + 1).cast("bigint"))

@@ -7,13 +7,12 @@ Scale design
 ------------
 A plain ``Window.partitionBy(key)`` sends every row of a key to one task. Card features are keyed
 by a 0/1 label and a single card or account may hold a large share of all rows, so ordered
-row-frame windows here run over *blocks*: each key's rows are numbered in order without a
-single-task window (time buckets, sized from the data so the busiest key has about 250,000 rows
-per bucket, are numbered locally and shifted by the counts of the earlier buckets), cut into
-blocks of ``block_rows`` rows, and each block receives copies of the
-last ``lookback`` rows of the block before it (and the first ``lookahead`` rows of the block after
-it). The window then runs over ``(key, block)`` and the copies are dropped. This is exact for
-frames of at most ``lookback`` preceding and ``lookahead`` following rows.
+row-frame windows here run over *blocks*: all rows are sorted once by key and time, over
+range partitions, and numbered; every ``block_rows`` rows form a block, whatever their keys and
+times are, and each block receives copies of the last ``lookback`` rows of the block before it
+(and the first ``lookahead`` rows of the block after it). The window then runs over
+``(key, block)`` and the copies are dropped. This is exact for frames of at most ``lookback``
+preceding and ``lookahead`` following rows.
 
 Whole-key aggregates (totals, card mean and deviation, first and last times, daily and weekly
 sums) are computed with ``groupBy``, which aggregates partially before the shuffle, and joined
@@ -27,15 +26,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from txnlens.operators.ordering import with_positions
+
 _KEY = "_wkey"
-_BUCKET = "_wbucket"
+_TIE = "_wtie"
 _SEQ = "_wseq"
 _BLOCK = "_wblock"
 _COPY = "_wcopy"
 
 DEFAULT_BLOCK_ROWS = 50_000
-DEFAULT_BUCKET_ROWS = 250_000
-_BUCKET_FLOOR = -(2**62)
 
 
 @dataclass(frozen=True)
@@ -50,67 +49,32 @@ class Blocked:
 
     def finish(self) -> DataFrame:
         """Drop the halo copies and the helper columns."""
-        return self.df.where(~F.col(_COPY)).drop(_KEY, _BUCKET, _SEQ, _BLOCK, _COPY)
+        return self.df.where(~F.col(_COPY)).drop(_KEY, _SEQ, _BLOCK, _COPY)
 
     def with_columns(self, cols: dict[str, Column]) -> "Blocked":
         return Blocked(self.df.withColumns(cols), self.spec)
 
 
-def _as_cols(order: list[Column | str]) -> list[Column]:
-    return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order]
-
-
-def time_buckets(df: DataFrame, keys: list[str], time: str, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> Column:
-    """A bucket column over a numeric time, sized so the busiest key has about ``bucket_rows`` rows per bucket.
-
-    One aggregate over ``df`` finds the busiest key's row count and the time span; the bucket
-    width is span x bucket_rows / busiest count (at least 1), assuming rows spread over time.
-    The busiest key then has about busiest / bucket_rows buckets, which bounds both the sort
-    inside one bucket and the per-key offset window over bucket counts.
-    """
-    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(time).alias("_lo"), F.max(time).alias("_hi"))
-    s = per_key.agg(F.max("_n").alias("n"), F.min("_lo").alias("lo"), F.max("_hi").alias("hi")).first()
-    if s is None or s["n"] is None or s["lo"] is None:
-        return F.lit(0)
-    span = float(s["hi"] - s["lo"] + 1)
-    width = max(1, int(span * bucket_rows / max(s["n"], 1)))
-    return F.floor((F.col(time) - F.lit(s["lo"])) / F.lit(width))
-
-
 def blocked(
     df: DataFrame,
     keys: list[str],
     order: list[Column | str],
-    bucket: Column,
     lookback: int,
     lookahead: int = 0,
     block_rows: int = DEFAULT_BLOCK_ROWS,
 ) -> Blocked:
     """Prepare ``df`` for windows partitioned by ``keys`` and ordered by ``order``.
 
-    ``bucket`` must be a non-decreasing function of the ordering, such as ``time_buckets`` of the
-    time column; NULL buckets sort first, as NULL times do. Rows are numbered inside each
-    (key, bucket), so a bucket is the largest unit sorted in one task. Frames may reach
-    ``lookback`` rows back and ``lookahead`` rows forward.
+    Frames may reach ``lookback`` rows back and ``lookahead`` rows forward. The sorted rows are
+    stored in the shared folder. Rows that are equal in ``order`` are interchangeable: a random
+    last sort column spreads them over several tasks.
     """
     if block_rows <= lookback + lookahead:
         raise ValueError("block_rows must exceed lookback + lookahead")
-    order_cols = _as_cols(order)
-    d = df.withColumns({
-        _KEY: F.struct(*[F.col(k) for k in keys]),
-        _BUCKET: F.coalesce(bucket.cast("bigint"), F.lit(_BUCKET_FLOOR)),
-    })
-    counts = d.groupBy(_KEY, _BUCKET).agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(_KEY).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(_KEY, _BUCKET, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
-    local = Window.partitionBy(_KEY, _BUCKET).orderBy(*order_cols)
-    seq = (
-        d.join(offsets, [_KEY, _BUCKET])
-        .withColumn(_SEQ, F.col("_off") + F.row_number().over(local) - F.lit(1))
-        .drop("_off")
-    )
+    numbered = with_positions(df.withColumn(_TIE, F.rand(0)), [*keys, *order, _TIE], _SEQ).drop(_TIE)
+    seq = numbered.withColumn(_KEY, F.struct(*[F.col(k) for k in keys]))
     pos = F.pmod(F.col(_SEQ), F.lit(block_rows))
-    home = (F.col(_SEQ) / F.lit(block_rows)).cast("bigint")
+    home = F.floor(F.col(_SEQ) / F.lit(block_rows))
     placements = [F.struct(home.alias("b"), F.lit(False).alias("c"))]
     if lookback > 0:
         placements.append(F.when(pos >= F.lit(block_rows - lookback), F.struct((home + 1).alias("b"), F.lit(True).alias("c"))))
@@ -126,15 +90,34 @@ def blocked(
     return Blocked(exploded, spec)
 
 
-def attach_group_stats(df: DataFrame, keys: list[str], aggs: list[Column], source: DataFrame | None = None) -> DataFrame:
+def running_totals(
+    df: DataFrame, keys: list[str], order: list[Column | str], values: list[str], block_rows: int = DEFAULT_BLOCK_ROWS,
+) -> DataFrame:
+    """Replace each of ``values`` by its sum over the key's rows up to this one.
+
+    Rows are added up within their block, and to that the sums of the key's earlier blocks.
+    """
+    b = blocked(df, keys, order, 0, block_rows=block_rows)
+    sums = b.df.groupBy(_KEY, _BLOCK).agg(*[F.sum(v).alias(v) for v in values])
+    earlier = Window.partitionBy(_KEY).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    before = sums.select(_KEY, _BLOCK, *[F.sum(v).over(earlier).alias(f"{v}_before") for v in values])
+    joined = Blocked(b.df.join(before, [_KEY, _BLOCK]), b.spec)
+    so_far = joined.frame(Window.unboundedPreceding, Window.currentRow)
+    totals = {v: F.sum(v).over(so_far) + F.coalesce(f"{v}_before", F.lit(0)) for v in values}
+    return joined.with_columns(totals).finish().drop(*[f"{v}_before" for v in values])
+
+
+def attach_group_stats(df: DataFrame, keys: list[str], aggs: list[Column], source: DataFrame | None = None, few_groups: bool = False) -> DataFrame:
     """Put per-group aggregates on every row: ``groupBy`` then a join back on a null-safe key.
 
     ``source`` (default ``df``) is the frame the aggregates are computed from. Passing the input
     of an expensive pipeline, rather than its output, keeps the aggregate side of the join from
-    re-running that pipeline.
+    re-running that pipeline. With ``few_groups``, for keys such as a label whose number of values
+    does not grow with the data, the aggregates are broadcast and the rows stay where they are.
     """
     key = F.struct(*[F.col(k) for k in keys]).alias(_KEY)
     stats = (df if source is None else source).groupBy(key).agg(*aggs)
+    stats = F.broadcast(stats) if few_groups else stats
     return df.withColumn(_KEY, F.struct(*[F.col(k) for k in keys])).join(stats, _KEY, "left").drop(_KEY)
 
 
@@ -192,6 +175,18 @@ def rolling_median(b: Blocked, x: Column | str, n: int) -> Column:
     return F.when(size > 0, (lower + upper) / F.lit(2.0))
 
 
+def sorted_frame(b: Blocked, x: Column | str, n: int) -> Column:
+    """The frame's non-NULL values in ascending order, as an array."""
+    return F.sort_array(F.collect_list(x).over(b.frame(-(n - 1), 0)))
+
+
+def interpolated_quantile(values: Column, q: float) -> Column:
+    """The q-quantile of a sorted array, linear between neighbours; NULL for an empty one."""
+    rank = (F.size(values) - 1) * F.lit(q)
+    low = F.get(values, F.floor(rank).cast("int"))
+    return low + (F.get(values, F.ceil(rank).cast("int")) - low) * (rank - F.floor(rank))
+
+
 def preceding_mean_std_count(b: Blocked, x: Column | str, n: int) -> tuple[Column, Column, Column]:
     """Mean, sample deviation and count of the n rows strictly before the current one."""
     w = b.frame(-n, -1)

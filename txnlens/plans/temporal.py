@@ -222,6 +222,24 @@ def weekly_activity(spark: SparkSession, folder: str) -> DataFrame:
 # Anomalies, tests and distributions
 # ---------------------------------------------------------------------------------------------
 
+def card_recent_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and total of each card's transactions in the hour, day and week up to every transaction."""
+    d = entity.add_recent_activity(_amounts(spark, folder))
+    return d.select("TransactionID", "uid", *[f"{span}Transaction{kind}" for span in entity.RECENT_SPANS for kind in ("Count", "Amt")])
+
+
+def rolling_gap_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Quartiles and 90th percentile of the gaps between a card's transactions over its last 3 and 7 rows."""
+    d = _cards(spark, folder).select("TransactionID", "uid", "TransactionDT")
+    return entity.add_rolling_percentiles(d, "gap", "Gap", [25, 50, 75, 90]).drop("uid", "TransactionDT", "gap")
+
+
+def rolling_amount_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Outer quartiles and 90th percentile of a card's amounts over its last 3 and 7 rows."""
+    d = entity.add_rolling_percentiles(_amounts(spark, folder), "TransactionAmt", "TransactionAmt", [25, 75, 90])
+    return d.drop("uid", "TransactionDT", "TransactionAmt")
+
+
 def _scored(spark: SparkSession, folder: str) -> DataFrame:
     d = _cards(spark, folder).select("TransactionID", "uid", "TransactionDT", "TransactionAmt", "isFraud")
     return distributions.flag_zscore_anomalies(entity.add_card_history(d))
@@ -238,7 +256,7 @@ def anomaly_fraud_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def histogram_by_label(spark: SparkSession, folder: str) -> DataFrame:
     g = _gaps(spark, folder).select("isFraud", F.log1p(F.col("TimeSinceLastTransaction")).alias("log_gap"))
-    return distributions.histogram(g, ["isFraud"], "log_gap", 50)
+    return distributions.histogram(cut_lineage(g, "gaps"), ["isFraud"], "log_gap", 50)
 
 
 DENSITY_SERIES = [
@@ -272,11 +290,11 @@ def _density_inputs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def density_by_label(spark: SparkSession, folder: str) -> DataFrame:
-    return distributions.kernel_density(_density_inputs(spark, folder), ["feature", "isFraud"], "value", 200, 3.0)
+    return distributions.kernel_density(cut_lineage(_density_inputs(spark, folder), "series"), ["feature", "isFraud"], "value", 200, 3.0)
 
 
 def density_by_label_binned(spark: SparkSession, folder: str) -> DataFrame:
-    return distributions.kernel_density_binned(_density_inputs(spark, folder), ["feature", "isFraud"], "value", 200, 3.0)
+    return distributions.kernel_density_binned(cut_lineage(_density_inputs(spark, folder), "series"), ["feature", "isFraud"], "value", 200, 3.0)
 
 
 def welch_t_test(spark: SparkSession, folder: str) -> DataFrame:
@@ -288,6 +306,7 @@ def welch_t_test(spark: SparkSession, folder: str) -> DataFrame:
         "skew": entity.full_frame_moment(b, entity.rolling_skewness(b, "TransactionAmt", 3), 3),
     }).finish()
     feats = distributions.flag_zscore_anomalies(entity.add_card_history(feats, source=d))
+    feats = cut_lineage(feats.select("gap", "skew", "isFraud", "is_anomaly"), "compared")
     label = F.col("isFraud")
     return (
         distributions.welch_t_test(feats, F.col("gap"), label, 1, 0, "gap_fraud_vs_legit")
@@ -455,6 +474,21 @@ ROLLING_MEDIAN_AMOUNT_SQL = f"""
 SELECT TransactionID, median(TransactionAmt) OVER {_f(3)} AS TransactionAmt_RollingMedian_3,
        median(TransactionAmt) OVER {_f(7)} AS TransactionAmt_RollingMedian_7
 FROM ({_CARDS_SQL})"""
+CARD_RECENT_ACTIVITY_SQL = "SELECT TransactionID, uid, " + ", ".join(
+    f"count(*) OVER {frame} AS {span}TransactionCount, sum(TransactionAmt) OVER {frame} AS {span}TransactionAmt"
+    for span, seconds in entity.RECENT_SPANS.items()
+    for frame in [f"(PARTITION BY uid ORDER BY TransactionDT RANGE BETWEEN {seconds - 1} PRECEDING AND CURRENT ROW)"]
+) + f" FROM ({_CARDS_SQL})"
+
+
+def _percentiles_sql(value: str, name: str, percentiles: list[int]) -> str:
+    return ", ".join(
+        f"quantile_cont({value}, {p / 100}) OVER {_f(n)} AS {name}_RollingP{p}_{n}" for n in (3, 7) for p in percentiles)
+
+
+ROLLING_GAP_PERCENTILES_SQL = f"SELECT TransactionID, {_percentiles_sql('gap', 'Gap', [25, 50, 75, 90])} FROM ({_GAPS_SQL})"
+ROLLING_AMOUNT_PERCENTILES_SQL = (
+    f"SELECT TransactionID, {_percentiles_sql('TransactionAmt', 'TransactionAmt', [25, 75, 90])} FROM ({_CARDS_SQL})")
 ROLLING_MEAN_SQL = f"""
 SELECT TransactionID, uid, avg(TransactionAmt) OVER {_f(3)} AS TransactionAmt_RollingMean_3,
        avg(TransactionAmt) OVER {_f(7)} AS TransactionAmt_RollingMean_7
