@@ -228,7 +228,9 @@ def classify(docs: DataFrame, trusted_ids: DataFrame, order: int = ORDER, quanti
     spark = docs.sparkSession
     trusted_ids = trusted_ids.select("doc_id").where("doc_id IS NOT NULL").distinct()
     folder = scratch_path(spark, "language-model")
-    store_model(train(docs.select("doc_id", "lang", "text").join(trusted_ids, "doc_id", "left_semi"), order), folder)
+    # Both sides grow with the corpus, so the texts are always dealt out by id, once.
+    trusted = docs.select("doc_id", "lang", "text").join(trusted_ids.hint("merge"), "doc_id", "left_semi")
+    store_model(train(trusted, order), folder)
     scored = cut_lineage(score(docs, folder, order), "perplexities")
     limits = scored.join(trusted_ids, "doc_id", "left_semi").groupBy("lang").agg(
         (F.percentile_approx("perplexity", quantile, 10_000) * allowance).alias("threshold")
