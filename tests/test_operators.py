@@ -1,6 +1,7 @@
 """Operators on small hand-built inputs, including odd rows: NULLs, ties, repeats and hot keys."""
 
 import math
+import zipfile
 
 import numpy as np
 import pandas as pd
@@ -16,6 +17,7 @@ from txnlens.operators import card_windows, cleaning, distributions, entity, ord
 from txnlens.operators.quantiles import exact_quantiles, modes
 from txnlens.operators.windows import blocked, rolling_mean, rolling_std, running_totals
 from txnlens.plans.card import duplicate_members, format_moments
+from txnlens.sources import csv as csv_source
 from txnlens.sources import sinks
 from txnlens.sources.tables import LEDGER_SCHEMA
 
@@ -475,3 +477,19 @@ def test_exact_quantiles_property(spark, values, q):
             assert got[g] == pytest.approx(float(np.quantile(part, q)), rel=1e-12, abs=1e-9)
         else:
             assert g not in got
+
+
+def test_zipped_and_plain_files_give_the_same_rows(spark, tmp_path, monkeypatch):
+    """Form feeds and Unicode separators belong to their line, however many lines are unpacked together."""
+    monkeypatch.setattr(csv_source, "LINES_AT_ONCE", 2)
+    text = 'a,b\n1,x\x0cy\r\n2,p\u2028q\n\n3,"u\x85v"\n4,\x1c\x1dw\n'  # made up for the test
+    (tmp_path / "plain").mkdir()
+    (tmp_path / "plain" / "one.csv").write_bytes(text.encode())
+    (tmp_path / "zipped").mkdir()
+    with zipfile.ZipFile(tmp_path / "zipped" / "one.zip", "w") as archive:
+        archive.writestr("one.csv", text.encode())
+    schema = spark.createDataFrame([], "a int, b string").schema
+    plain = csv_source.read_csv_typed(spark, str(tmp_path / "plain"), schema).orderBy("a").collect()
+    zipped = csv_source.read_zipped_csv_typed(spark, str(tmp_path / "zipped"), schema).orderBy("a").collect()
+    assert [r.a for r in plain] == [1, 2, 3, 4]
+    assert plain == zipped

@@ -14,11 +14,11 @@ malformed cell becomes NULL without losing the rest of its row.
 
 from __future__ import annotations
 
-import sys
-
 import io
+import sys
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,6 +33,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _INTEGER = r"^[+-]?[0-9]+$"
 
+# Lines of an unpacked file that a task holds together.
+LINES_AT_ONCE = 10_000
+
 CSV_OPTIONS = {
     "header": "true",
     "mode": "PERMISSIVE",
@@ -93,21 +96,22 @@ def _unzip_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 for member in archive.namelist():
                     if member.endswith("/"):
                         continue
-                    text = archive.read(member).decode("utf-8", errors="replace")
-                    lines = text.removesuffix("\n").replace("\r\n", "\n").replace("\r", "\n").split("\n") if text else []
-                    yield pd.DataFrame({
-                        "archive": path,
-                        "member": member,
-                        "line_no": pd.Series(range(1, len(lines) + 1), dtype="int64"),
-                        "line": lines,
-                    })
+                    with archive.open(member) as data:
+                        # Ends lines at line feeds and carriage returns only, as Spark's own reader does.
+                        text = io.TextIOWrapper(data, "utf-8", errors="replace", newline=None)
+                        first = 1
+                        while lines := [line.removesuffix("\n") for line in islice(text, LINES_AT_ONCE)]:
+                            numbers = range(first, first + len(lines))
+                            yield pd.DataFrame({"archive": path, "member": member, "line_no": numbers, "line": lines})
+                            first += len(lines)
 
 
 def zipped_lines(spark: SparkSession, path: str, glob: str = "*.zip") -> DataFrame:
     """The text lines of every file inside every zip archive below ``path``.
 
     Archives are read as binary files and unpacked in an Arrow-batched Python function, one
-    archive per row, so archives are spread over tasks; each archive must fit in a task's memory.
+    archive per row, so archives are spread over tasks. A task holds the compressed archive and some
+    thousands of its lines.
     """
     archives = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(path)
     return archives.select("path", "content").mapInPandas(
