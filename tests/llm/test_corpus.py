@@ -59,6 +59,16 @@ def test_repeated_passages_match_brute_force(spark, monkeypatch, most_sorted):
     assert Counter((r[0], *r[1:4], bytes(r[4])) for r in found) == Counter((i, *w) for (i, _), w in zip(rows, want))
 
 
+def test_quicksort_orders_suffixes(monkeypatch):
+    monkeypatch.setattr(suffix_dedup, "PIECE", 3)
+    rng = random.Random(5)
+    suffixes = [(bytes(rng.choices(b"ab\x00\xff", k=7)), i, 0) for i in range(500)] + [(b"a" * 7, 500 + i, 0) for i in range(50)]
+    ordered = suffix_dedup.multikey_quicksort(suffixes, 7)
+    assert [s[0] for s in ordered] == sorted(s[0] for s in suffixes)
+    assert sorted(ordered) == sorted(suffixes)
+    assert suffix_dedup.multikey_quicksort([], 7) == []
+
+
 # --- near-duplicates ---------------------------------------------------------------------------
 
 @pytest.mark.parametrize("group", [4096, 3])

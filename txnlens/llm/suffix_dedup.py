@@ -29,6 +29,8 @@ LENGTH = 400
 # counted by their digests instead, so that they spread over all tasks, in blocks of this many.
 SORTED = 1000
 BLOCK = 16
+# Bytes that the sort compares at once.
+PIECE = 100
 
 BASE, INVERSE = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 1 << 64)
 DOC_KEY = ["doc", "version"]
@@ -130,6 +132,23 @@ def find_stretches(docs: DataFrame, length: int) -> DataFrame:
     return docs.select(*DOC_KEY, "data").mapInArrow(run, schema)
 
 
+def multikey_quicksort(suffixes: list[tuple[bytes, int, int]], length: int) -> list[tuple[bytes, int, int]]:
+    """Sort by the first ``length`` bytes, a piece at a time: what equals the pivot goes on with its next piece."""
+    done, waiting = [], [(suffixes, 0)]
+    while waiting:
+        group, at = waiting.pop()
+        if len(group) < 2 or at >= length:
+            done += group
+            continue
+        pivot = group[len(group) // 2][0][at : at + PIECE]
+        less, same, more = [], [], []
+        for suffix in group:
+            piece = suffix[0][at : at + PIECE]
+            (same if piece == pivot else less if piece < pivot else more).append(suffix)
+        waiting += [(more, at), (same, at + PIECE), (less, at)]
+    return done
+
+
 def repeated_starts(group: list[tuple[int, int, int, bytes]], length: int) -> list[tuple[int, int, int]]:
     """Which strings around one anchor occur in several stretches.
 
@@ -139,7 +158,8 @@ def repeated_starts(group: list[tuple[int, int, int, bytes]], length: int) -> li
     """
     found: dict[int, list[int]] = {}
     for before in range(min(a - n + 1 for _, a, n, _ in group), max(a for _, a, _, _ in group) + 1):
-        suffixes = sorted((text[a - before : a - before + length], k, a - before) for k, a, n, text in group if 0 <= a - before < n)
+        suffixes = [(text[a - before : a - before + length], k, a - before) for k, a, n, text in group if 0 <= a - before < n]
+        suffixes = multikey_quicksort(suffixes, length)
         for (one, k, i), (other, m, j) in zip(suffixes, suffixes[1:]):
             if one == other:
                 found.setdefault(k, []).append(i)
