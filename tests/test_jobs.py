@@ -165,6 +165,59 @@ def test_reports_have_their_sections(spark, folder):
             "density", "anomaly_fraud_rates", "welch_t_test"} <= analysis
 
 
+def number_or_text(value):
+    """Values of reports are text; numbers are compared as numbers."""
+    if isinstance(value, bool):
+        return str(value).lower()
+    try:
+        return float(value)
+    except (TypeError, ValueError):
+        return value
+
+
+def assert_section(report, section, df, items):
+    """``report`` maps (section, item, metric) to values; the section must hold every figure of ``df``."""
+    want = {}
+    for row in df.collect():
+        item = "|".join(str(row[c]) for c in items)
+        want |= {(section, item, c): number_or_text(row[c]) for c in df.columns if c not in items}
+    metrics = {k[2] for k in report if k[0] == section}
+    got = {k: number_or_text(v) for k, v in report.items() if k[0] == section}
+    want = {k: v for k, v in want.items() if k[2] in metrics}
+    assert want and got.keys() == want.keys(), section
+    for k, v in want.items():
+        assert got[k] == (pytest.approx(v, rel=1e-6, abs=1e-6, nan_ok=True) if isinstance(v, float) else v), k
+
+
+def test_profile_report_holds_the_figures_of_its_queries(spark, folder):
+    report = {(r.section, r.item, r.metric): r.value for r in ledger.profile_report(spark, folder).collect()}
+    missing = ledger.missing_profile(spark, folder)
+    for section, df, items in [
+        ("descriptive_statistics", ledger.describe_numeric(spark, folder), ["column_name"]),
+        ("missing_values", missing.where(missing[missing.columns[0]].contains("ledger")), ["column_name"]),
+        ("unique_values", ledger.distinct_profile(spark, folder), ["column_name"]),
+        ("value_counts", ledger.value_counts(spark, folder), ["column_name", "value"]),
+        ("histogram", ledger.adaptive_histogram(spark, folder), ["column_name", "bin"]),
+        ("correlation", ledger.correlation_matrix(spark, folder), ["column_a", "column_b"]),
+        ("top_categories", ledger.top_categories(spark, folder), ["column_name", "rank"]),
+    ]:
+        assert_section(report, section, df, items)
+
+
+def test_stage_reports_hold_the_figures_of_their_queries(spark, folder):
+    for made in (card.stage_report(spark, folder), card.report_sink(spark, folder)):
+        report = {(r.section, r.item, r.metric): r.value for r in made.collect()}
+        assert_section(report, "shape", card.table_shape(spark, folder), [])
+        assert_section(report, "summary_statistics", card.format_metrics(spark, folder), ["stats_name", "column_name"])
+
+
+def test_analysis_holds_the_figures_of_its_queries(spark, folder):
+    report = {(r.section, r.group_key, r.metric): r.value for r in temporal.temporal_analysis(spark, folder).collect()}
+    assert_section(report, "fraud_rate_by_hour", temporal.fraud_rate_by_hour(spark, folder), ["TransactionHour"])
+    assert_section(report, "fraud_rate_by_weekday", temporal.fraud_rate_by_weekday(spark, folder), ["TransactionDayOfWeek"])
+    assert_section(report, "card_count", temporal.entity_count(spark, folder), [])
+
+
 def test_cleaning_jobs_are_idempotent(spark, folder):
     from txnlens.operators import cleaning
     clean = ledger.clean_ledger(ledger.ledger(spark, folder))
