@@ -187,6 +187,15 @@ def test_languages_of_held_out_texts(spark):
     assert {r["lang_pred"] for r in language_id.identify(docs, {}, ["lang"]).collect()} == {"und"}
 
 
+def test_copies_do_not_keep_a_language_from_being_learned(spark):
+    docs = language_docs(spark)
+    few = docs.where("lang = 'bb' AND doc_id < 20").select("text", "lang")
+    copied = few.crossJoin(spark.range(4000)).select("text", "lang")
+    learned = language_id.learn(docs.where("lang = 'aa'").select("text", "lang").union(copied))
+    assert sorted(learned) == ["aa", "bb"]
+    assert all(language_id.plain_words(r["text"]) in learned["bb"] for r in few.collect())
+
+
 def test_model_chances_add_up_and_noise_is_rejected(spark):
     docs = language_docs(spark)
     model = {r["gram"]: r for r in kneser_ney.train(docs.where("lang = 'aa'"), 3).collect()}

@@ -38,19 +38,21 @@ def learn(labelled: DataFrame, texts: int = SAMPLE_TEXTS, chars: int = SAMPLE_CH
     """Gather a dictionary of plain text for each language from ``text`` and ``lang``.
 
     Reads a bounded sample, chosen by the texts' hashes: about ``texts`` different texts for each
-    language, and about ``texts * chars`` characters of them, from the middle of each. Rows without text or language are ignored.
+    language, and about ``texts * chars`` characters of them, from the middle of each. Copies of a
+    text count once. Rows without text or language are ignored.
     """
-    labelled = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    labelled = labelled.select("text", "lang", F.xxhash64("text").alias("hash")).where("text IS NOT NULL AND lang IS NOT NULL")
+    counts = {r["lang"]: r["count"] for r in labelled.select("lang", "hash").distinct().groupBy("lang").count().collect()}
     if not counts:
         return {}
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, texts / n))])
     # Where a language has fewer texts, more is taken of each.
     length = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, chars * max(1, texts // n))])[F.col("lang")]
     start = F.greatest(F.lit(1), ((F.length("text") - length) / 2).cast("int"))
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    chosen = labelled.where(F.pmod("hash", F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    parts = chosen.select("lang", F.substring("text", start, length).alias("part")).distinct()
     found: dict[str, set[bytes]] = {lang: set() for lang in counts}
-    for row in chosen.select("lang", F.substring("text", start, length).alias("part")).toLocalIterator():
+    for row in parts.toLocalIterator():
         found[row["lang"]].add(plain_words(row["part"]))
     # Dictionaries of one size, as the compressor's settings depend on it: a short one is repeated.
     joined = {lang: b" ".join(sorted(parts)) for lang, parts in found.items() if any(parts)}
