@@ -216,6 +216,16 @@ def test_model_chances_add_up_and_noise_is_rejected(spark):
     assert not found[900] and not found[901] and found[902] and sum(found[i] for i in range(200)) >= 198
 
 
+def test_thresholds_are_quantiles_of_unseen_trusted_texts(spark):
+    rng = random.Random(8)
+    # Made-up texts of random letters: a model that has seen one finds it far likelier than the next.
+    docs = spark.createDataFrame([(i, "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=200)), "aa") for i in range(400)], DOCS)
+    rows = kneser_ney.classify(docs, docs.where("doc_id < 200").select("doc_id")).toPandas().sort_values("doc_id", ignore_index=True)
+    trusted, others = rows.perplexity[:200], rows.perplexity[200:]
+    assert sorted(trusted)[-3] <= rows.threshold[0] <= max(trusted)
+    assert abs(trusted.median() / others.median() - 1) < 0.02
+
+
 # --- archives and vectors ----------------------------------------------------------------------
 
 def test_archives_give_pages_back(spark, tmp_path):

@@ -4,8 +4,12 @@ The model is an interpolated, modified Kneser-Ney model for each language. Its c
 trusted text: tasks count what they read, and Spark adds the counts up and joins each n-gram with
 its context and its shorter form. The model is stored in shards by hash. Scoring tasks read one
 shard at a time and look up each n-gram of their documents once, so that neither the documents nor
-a whole model have to move or fit in memory. Documents with a perplexity beyond a quantile of the
-trusted ones in their language are rejected.
+a whole model have to move or fit in memory.
+
+Texts are dealt into folds by their hashes, and each is scored by a model of the trusted text in the
+other folds. So no text is judged by a model that has seen it or a copy of it, and trusted texts are
+as surprising as new ones of their kind. Documents with a perplexity beyond a quantile of the trusted
+ones in their language are rejected.
 """
 
 from __future__ import annotations
@@ -27,14 +31,19 @@ ORDER = 4
 # Characters that a task counts or scores together, and n-grams in a shard of the model, on average.
 ROUND_CHARS = 6_000_000
 SHARD_GRAMS = 1_000_000
-# A document is rejected beyond this quantile of trusted perplexities, times the allowance.
+# A document is rejected beyond this quantile of trusted perplexities.
 QUANTILE = 0.99
-ALLOWANCE = 1.5
+FOLDS = 5
 NO_LANGUAGE = "und"
 SEED = 42
 START = "\n"
 
 
+def fold_of(text: str, folds: int) -> int:
+    """The fold of a text; copies share it."""
+    return xxhash.xxh64_intdigest(text, SEED) % folds
+
+
 def rounds(batches, size: int = ROUND_CHARS) -> Iterator[list[tuple]]:
     """Gather rows of (id, language, text) until they have about ``size`` characters."""
     held, chars = [], 0
@@ -85,21 +94,45 @@ def number_grams(texts: list[str], order: int) -> tuple[list[str], np.ndarray, n
     return [joined[i : i + order] for i in at.tolist()], np.where(inside, numbers, -1), lengths
 
 
-def count_grams(trusted: DataFrame, order: int = ORDER) -> DataFrame:
-    """Count the character n-grams of ``text`` by ``lang``; tasks add up what they read first."""
+def by_fold(held: list[tuple], folds: int) -> Iterator[tuple[str, int, list[tuple]]]:
+    """Group rows of (id, language, text) by language and fold, without empty texts."""
+    groups: dict[tuple[str, int], list[tuple]] = {}
+    for name, lang, text in held:
+        if text:
+            groups.setdefault((lang, fold_of(text, folds)), []).append((name, text))
+    for (lang, fold), rows in sorted(groups.items(), key=lambda group: group[0]):
+        yield lang, fold, rows
+
+
+def count_grams(trusted: DataFrame, order: int = ORDER, folds: int = 1) -> DataFrame:
+    """Count the character n-grams of ``text`` by ``lang``; tasks add up what they read first.
+
+    With several folds, there are counts for each language and fold, named as by :func:`model_name`,
+    of the texts in the other folds.
+    """
 
     def run(batches):
         for held in rounds(batches):
-            for lang in sorted({h[1] for h in held}):
-                texts = [text for _, own, text in held if own == lang and text]
-                if texts:
-                    grams, numbers, _ = number_grams(texts, order)
-                    counts = np.bincount(numbers[numbers >= 0], minlength=len(grams))
-                    rows = [(g, c) for g, c in zip(grams, counts.tolist()) if c]
-                    yield pa.RecordBatch.from_arrays([pa.array([lang] * len(rows)), *map(pa.array, zip(*rows))], names=["lang", "gram", "times"])
+            for lang, fold, texts in by_fold(held, folds):
+                grams, numbers, _ = number_grams([text for _, text in texts], order)
+                counts = np.bincount(numbers[numbers >= 0], minlength=len(grams))
+                rows = [(g, c) for g, c in zip(grams, counts.tolist()) if c]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * len(rows)), pa.array([fold] * len(rows), pa.int32()), *map(pa.array, zip(*rows))], names=["lang", "fold", "gram", "times"]
+                )
+
+    counted = trusted.select("doc_id", "lang", "text").mapInArrow(run, "lang string, fold int, gram string, times long")
+    if folds == 1:
+        return counted.groupBy("lang", "gram").agg(F.sum("times").alias("times"))
+    own = F.array(*[F.sum(F.when(F.col("fold") == k, F.col("times")).otherwise(0)) for k in range(folds)])
+    summed = counted.groupBy("lang", "gram").agg(F.sum("times").alias("all"), own.alias("own"))
+    others = summed.select("lang", "gram", "all", F.posexplode("own").alias("fold", "own")).where("all > own")
+    return others.select(F.concat_ws(" ", "lang", "fold").alias("lang"), "gram", (F.col("all") - F.col("own")).alias("times"))
+
 
-    counted = trusted.select("doc_id", "lang", "text").mapInArrow(run, "lang string, gram string, times long")
-    return counted.groupBy("lang", "gram").agg(F.sum("times").alias("times"))
+def model_name(lang: str, fold: int, folds: int) -> str:
+    """The language that the model for a fold is stored under."""
+    return lang if folds == 1 else f"{lang} {fold}"
 
 
 def discounts(grams: DataFrame) -> DataFrame:
@@ -115,13 +148,15 @@ def discounts(grams: DataFrame) -> DataFrame:
     return counts.select("lang", discount(1), discount(2), discount(3))
 
 
-def train(trusted: DataFrame, order: int = ORDER) -> DataFrame:
+def train(trusted: DataFrame, order: int = ORDER, folds: int = 1) -> DataFrame:
     """The model of ``trusted`` text: a row for each n-gram of each length up to ``order``.
 
+    With several folds, each language has a model for each fold, of the text in the others.
+
     ``chance`` is the probability of the n-gram's last character after the others. ``back_off`` is
     the weight that the n-gram, as a context, leaves to shorter ones; 1 if it is no context.
     """
-    levels = {order: cut_lineage(count_grams(trusted, order), "grams")}
+    levels = {order: cut_lineage(count_grams(trusted, order, folds), "grams")}
     for size in range(order - 1, 0, -1):  # a shorter n-gram counts once for each character seen before it
         longer = levels[size + 1]
         levels[size] = longer.groupBy("lang", F.substring("gram", 2, size).alias("gram")).agg(F.count("*").alias("times"))
@@ -193,18 +228,20 @@ def log_chances(grams: list[tuple[str, str]], folder: str, order: int) -> np.nda
     return np.where(np.isnan(result), weight + np.log(1e-4), result)  # a character that the model never saw
 
 
-def score(docs: DataFrame, folder: str, order: int = ORDER) -> DataFrame:
-    """``doc_id``, ``lang`` and ``perplexity`` of each whole text by the model in ``folder``; NULL for an empty text."""
+def score(docs: DataFrame, folder: str, order: int = ORDER, folds: int = 1) -> DataFrame:
+    """``doc_id``, ``lang`` and ``perplexity`` of each whole text by the model in ``folder``; NULL for an empty text.
+
+    ``folds`` is what the model was trained with.
+    """
 
     def run(batches):
         for held in rounds(batches):
             parts, grams = [], []
-            for lang in sorted({h[1] for h in held}):
-                rows = [(name, text) for name, own, text in held if own == lang and text]
-                if rows:
-                    own_grams, numbers, lengths = number_grams([text for _, text in rows], order)
-                    parts.append((lang, [name for name, _ in rows], numbers, lengths, len(grams)))
-                    grams += [(lang, g) for g in own_grams]
+            for lang, fold, rows in by_fold(held, folds):
+                own_grams, numbers, lengths = number_grams([text for _, text in rows], order)
+                parts.append((lang, [name for name, _ in rows], numbers, lengths, len(grams)))
+                model = model_name(lang, fold, folds)
+                grams += [(model, g) for g in own_grams]
             chances = log_chances(grams, folder, order) if grams else None
             out = [(name, lang, None) for name, lang, text in held if not text]
             for lang, names, numbers, lengths, first in parts:
@@ -218,8 +255,8 @@ def score(docs: DataFrame, folder: str, order: int = ORDER) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "lang", "text").mapInArrow(run, "doc_id long, lang string, perplexity double")
 
 
-def classify(docs: DataFrame, trusted_ids: DataFrame, order: int = ORDER, quantile: float = QUANTILE, allowance: float = ALLOWANCE) -> DataFrame:
-    """Score all ``docs`` (``doc_id``, ``lang``, ``text``) by a model of those in ``trusted_ids``.
+def classify(docs: DataFrame, trusted_ids: DataFrame, order: int = ORDER, quantile: float = QUANTILE, folds: int = FOLDS) -> DataFrame:
+    """Score all ``docs`` (``doc_id``, ``lang``, ``text``) by models of those in ``trusted_ids``.
 
     Returns ``doc_id``, ``lang``, ``perplexity``, ``threshold`` and ``kept``. A language without
     trusted text has no threshold, and its documents stay. Empty or NULL texts are rejected. NULL
@@ -230,10 +267,10 @@ def classify(docs: DataFrame, trusted_ids: DataFrame, order: int = ORDER, quanti
     folder = scratch_path(spark, "language-model")
     # Both sides grow with the corpus, so the texts are always dealt out by id, once.
     trusted = docs.select("doc_id", "lang", "text").join(trusted_ids.hint("merge"), "doc_id", "left_semi")
-    store_model(train(trusted, order), folder)
-    scored = cut_lineage(score(docs, folder, order), "perplexities")
+    store_model(train(trusted, order, folds), folder)
+    scored = cut_lineage(score(docs, folder, order, folds), "perplexities")
     limits = scored.join(trusted_ids, "doc_id", "left_semi").groupBy("lang").agg(
-        (F.percentile_approx("perplexity", quantile, 10_000) * allowance).alias("threshold")
+        F.percentile_approx("perplexity", quantile, 10_000).alias("threshold")
     )
     kept = F.col("perplexity").isNotNull() & (F.col("threshold").isNull() | (F.col("perplexity") <= F.col("threshold")))
     return scored.join(F.broadcast(limits), "lang", "left").select("doc_id", "lang", "perplexity", "threshold", kept.alias("kept"))
