@@ -213,7 +213,7 @@ def test_model_chances_add_up_and_noise_is_rejected(spark):
         assert 1 - unseen - 1e-9 <= total <= 1 + 1e-9
     noise = spark.createDataFrame([(900, "%$ #@ |" * 30, "aa"), (901, None, "aa"), (902, "words", None)], DOCS)
     found = {r["doc_id"]: r["kept"] for r in kneser_ney.classify(docs.union(noise), docs.where("doc_id < 150").select("doc_id")).collect()}
-    assert not found[900] and not found[901] and found[902] and sum(found[i] for i in range(200)) >= 198
+    assert not found[900] and not found[901] and not found[902] and sum(found[i] for i in range(200)) >= 198
 
 
 def test_thresholds_are_quantiles_of_unseen_trusted_texts(spark):
@@ -226,6 +226,17 @@ def test_thresholds_are_quantiles_of_unseen_trusted_texts(spark):
     assert abs(trusted.median() / others.median() - 1) < 0.02
 
 
+def test_texts_without_a_known_language_are_judged(spark):
+    docs = language_docs(spark)
+    # Made-up texts: good ones without a language, and noise with none or with one that no trusted text has.
+    unnamed = docs.where("doc_id >= 150").select(F.col("doc_id") + 1000, "text", F.lit(None).cast("string"))
+    noise = spark.createDataFrame([(900, "%$ #@ |" * 30, None), (901, "xq zzw jjp " * 20, None), (902, "xq zzw jjp " * 20, "cc")], DOCS)
+    found = {r["doc_id"]: r for r in kneser_ney.classify(docs.union(unnamed).union(noise), docs.where("doc_id < 150").select("doc_id")).collect()}
+    assert not any(found[i]["kept"] for i in (900, 901, 902))
+    for i in range(150, 200):
+        assert found[i + 1000][1:] == found[i][1:]
+
+
 # --- archives and vectors ----------------------------------------------------------------------
 
 def test_archives_give_pages_back(spark, tmp_path):

@@ -9,12 +9,13 @@ a whole model have to move or fit in memory.
 Texts are dealt into folds by their hashes, and each is scored by a model of the trusted text in the
 other folds. So no text is judged by a model that has seen it or a copy of it, and trusted texts are
 as surprising as new ones of their kind. Documents with a perplexity beyond a quantile of the trusted
-ones in their language are rejected.
+ones in their language are rejected. Where no language is given, or one with hardly any trusted text,
+a document is judged under the language that its text resembles most.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnlens.llm import language_id
 from txnlens.llm.common import open_folder
 from txnlens.session import cut_lineage, scratch_path
 from txnlens.sources.tables import read_table
@@ -34,7 +36,10 @@ SHARD_GRAMS = 1_000_000
 # A document is rejected beyond this quantile of trusted perplexities.
 QUANTILE = 0.99
 FOLDS = 5
-NO_LANGUAGE = "und"
+# Different trusted texts that a language needs for models of its own, and trusted documents for a quantile of its own.
+LEAST_TEXTS = 20
+LEAST_FOR_QUANTILE = 100
+NO_LANGUAGE = language_id.UNDETERMINED
 SEED = 42
 START = "\n"
 
@@ -44,13 +49,28 @@ def fold_of(text: str, folds: int) -> int:
     return xxhash.xxh64_intdigest(text, SEED) % folds
 
 
-def rounds(batches, size: int = ROUND_CHARS) -> Iterator[list[tuple]]:
+def as_given() -> Callable[[str | None, str], str]:
+    """Take each text's language as given."""
+    return lambda lang, text: lang or NO_LANGUAGE
+
+
+def as_resembled(known: set[str], dictionaries: dict[str, bytes]) -> Callable[[], Callable[[str | None, str], str]]:
+    """Take languages in ``known`` as given, and predict the others from the text."""
+
+    def make():
+        predict = language_id.predictor(dictionaries)
+        return lambda lang, text: lang if lang in known else predict(text)[0]
+
+    return make
+
+
+def rounds(batches, languages: Callable = as_given, size: int = ROUND_CHARS) -> Iterator[list[tuple]]:
     """Gather rows of (id, language, text) until they have about ``size`` characters."""
-    held, chars = [], 0
+    held, chars, language = [], 0, languages()
     for batch in batches:
         for name, lang, text in zip(batch.column(0), batch.column(1), batch.column(2)):
             text = text.as_py() or ""
-            held.append((name.as_py(), lang.as_py() or NO_LANGUAGE, text))
+            held.append((name.as_py(), language(lang.as_py(), text), text))
             chars += len(text)
             if chars >= size:
                 yield held
@@ -104,7 +124,7 @@ def by_fold(held: list[tuple], folds: int) -> Iterator[tuple[str, int, list[tupl
         yield lang, fold, rows
 
 
-def count_grams(trusted: DataFrame, order: int = ORDER, folds: int = 1) -> DataFrame:
+def count_grams(trusted: DataFrame, order: int = ORDER, folds: int = 1, languages: Callable = as_given) -> DataFrame:
     """Count the character n-grams of ``text`` by ``lang``; tasks add up what they read first.
 
     With several folds, there are counts for each language and fold, named as by :func:`model_name`,
@@ -112,7 +132,7 @@ def count_grams(trusted: DataFrame, order: int = ORDER, folds: int = 1) -> DataF
     """
 
     def run(batches):
-        for held in rounds(batches):
+        for held in rounds(batches, languages):
             for lang, fold, texts in by_fold(held, folds):
                 grams, numbers, _ = number_grams([text for _, text in texts], order)
                 counts = np.bincount(numbers[numbers >= 0], minlength=len(grams))
@@ -148,7 +168,7 @@ def discounts(grams: DataFrame) -> DataFrame:
     return counts.select("lang", discount(1), discount(2), discount(3))
 
 
-def train(trusted: DataFrame, order: int = ORDER, folds: int = 1) -> DataFrame:
+def train(trusted: DataFrame, order: int = ORDER, folds: int = 1, languages: Callable = as_given) -> DataFrame:
     """The model of ``trusted`` text: a row for each n-gram of each length up to ``order``.
 
     With several folds, each language has a model for each fold, of the text in the others.
@@ -156,7 +176,7 @@ def train(trusted: DataFrame, order: int = ORDER, folds: int = 1) -> DataFrame:
     ``chance`` is the probability of the n-gram's last character after the others. ``back_off`` is
     the weight that the n-gram, as a context, leaves to shorter ones; 1 if it is no context.
     """
-    levels = {order: cut_lineage(count_grams(trusted, order, folds), "grams")}
+    levels = {order: cut_lineage(count_grams(trusted, order, folds, languages), "grams")}
     for size in range(order - 1, 0, -1):  # a shorter n-gram counts once for each character seen before it
         longer = levels[size + 1]
         levels[size] = longer.groupBy("lang", F.substring("gram", 2, size).alias("gram")).agg(F.count("*").alias("times"))
@@ -228,14 +248,14 @@ def log_chances(grams: list[tuple[str, str]], folder: str, order: int) -> np.nda
     return np.where(np.isnan(result), weight + np.log(1e-4), result)  # a character that the model never saw
 
 
-def score(docs: DataFrame, folder: str, order: int = ORDER, folds: int = 1) -> DataFrame:
+def score(docs: DataFrame, folder: str, order: int = ORDER, folds: int = 1, languages: Callable = as_given) -> DataFrame:
     """``doc_id``, ``lang`` and ``perplexity`` of each whole text by the model in ``folder``; NULL for an empty text.
 
-    ``folds`` is what the model was trained with.
+    ``folds`` and ``languages`` are what the model was trained with.
     """
 
     def run(batches):
-        for held in rounds(batches):
+        for held in rounds(batches, languages):
             parts, grams = [], []
             for lang, fold, rows in by_fold(held, folds):
                 own_grams, numbers, lengths = number_grams([text for _, text in rows], order)
@@ -255,25 +275,49 @@ def score(docs: DataFrame, folder: str, order: int = ORDER, folds: int = 1) -> D
     return docs.select(F.col("doc_id").cast("long"), "lang", "text").mapInArrow(run, "doc_id long, lang string, perplexity double")
 
 
+def judged_languages(docs: DataFrame, trusted_ids: DataFrame) -> Callable:
+    """How to name the language that each of ``docs`` is judged under, from those that have enough trusted text."""
+    texts = docs.where("lang != '' AND text != ''").select("doc_id", "lang", F.xxhash64("text").alias("hash"))
+    trusted = texts.join(trusted_ids.hint("merge"), "doc_id", "left_semi").select("lang", "hash").distinct()
+    known = {r["lang"] for r in trusted.groupBy("lang").count().where(F.col("count") >= LEAST_TEXTS).collect()}
+    given = {r["lang"] for r in docs.select("lang").distinct().collect()}
+    return as_resembled(known, language_id.learn(docs.where(F.col("lang").isin(known))) if given - known else {})
+
+
+def limits(trusted: DataFrame, quantile: float) -> tuple[DataFrame, DataFrame]:
+    """The largest perplexity to keep by ``lang``, and in one row the one for all other languages.
+
+    Few trusted documents tell little of the quantile. Their language has at least their median, times
+    what the quantile of all trusted documents is when each is divided by its language's median.
+    """
+    at = lambda column, share: F.percentile_approx(column, share, 10_000)
+    own = trusted.groupBy("lang").agg(F.count("perplexity").alias("n"), at("perplexity", 0.5).alias("median"), at("perplexity", quantile).alias("own"))
+    pooled = trusted.join(F.broadcast(own), "lang").agg(
+        at(F.col("perplexity") / F.col("median"), quantile).alias("spread"), at("perplexity", quantile).alias("pooled")
+    )
+    limit = F.when(F.col("n") >= LEAST_FOR_QUANTILE, F.col("own")).otherwise(F.greatest("own", F.col("median") * F.col("spread")))
+    return own.where(F.col("n") >= LEAST_TEXTS).crossJoin(F.broadcast(pooled)).select("lang", limit.alias("limit")), pooled.select("pooled")
+
+
 def classify(docs: DataFrame, trusted_ids: DataFrame, order: int = ORDER, quantile: float = QUANTILE, folds: int = FOLDS) -> DataFrame:
     """Score all ``docs`` (``doc_id``, ``lang``, ``text``) by models of those in ``trusted_ids``.
 
-    Returns ``doc_id``, ``lang``, ``perplexity``, ``threshold`` and ``kept``. A language without
-    trusted text has no threshold, and its documents stay. Empty or NULL texts are rejected. NULL
-    languages form one of their own. Repeated rows are scored each.
+    Returns ``doc_id``, ``lang``, ``perplexity``, ``threshold`` and ``kept``; ``lang`` is the language
+    that the document was judged under. Empty or NULL texts are rejected. Without any trusted text
+    there is no threshold, and all others stay. Repeated rows are scored each.
     """
     spark = docs.sparkSession
     trusted_ids = trusted_ids.select("doc_id").where("doc_id IS NOT NULL").distinct()
     folder = scratch_path(spark, "language-model")
+    languages = judged_languages(docs, trusted_ids)
     # Both sides grow with the corpus, so the texts are always dealt out by id, once.
     trusted = docs.select("doc_id", "lang", "text").join(trusted_ids.hint("merge"), "doc_id", "left_semi")
-    store_model(train(trusted, order, folds), folder)
-    scored = cut_lineage(score(docs, folder, order, folds), "perplexities")
-    limits = scored.join(trusted_ids, "doc_id", "left_semi").groupBy("lang").agg(
-        F.percentile_approx("perplexity", quantile, 10_000).alias("threshold")
-    )
+    store_model(train(trusted, order, folds, languages), folder)
+    scored = cut_lineage(score(docs, folder, order, folds, languages), "perplexities")
+    by_language, pooled = limits(scored.join(trusted_ids, "doc_id", "left_semi"), quantile)
+    judged = scored.join(F.broadcast(by_language), "lang", "left").crossJoin(F.broadcast(pooled)).withColumn("threshold", F.coalesce("limit", "pooled"))
     kept = F.col("perplexity").isNotNull() & (F.col("threshold").isNull() | (F.col("perplexity") <= F.col("threshold")))
-    return scored.join(F.broadcast(limits), "lang", "left").select("doc_id", "lang", "perplexity", "threshold", kept.alias("kept"))
+    return judged.select("doc_id", "lang", "perplexity", "threshold", kept.alias("kept"))
 
 
 def trusted_documents(labels: DataFrame) -> DataFrame:

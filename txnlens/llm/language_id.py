@@ -8,6 +8,7 @@ equally good, the text is rejected.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 import pyarrow as pa
 import zstandard
@@ -59,6 +60,30 @@ def learn(labelled: DataFrame, texts: int = SAMPLE_TEXTS, chars: int = SAMPLE_CH
     return {lang: (text * (DICTIONARY_BYTES // len(text) + 1))[-DICTIONARY_BYTES:] for lang, text in joined.items()}
 
 
+def predictor(dictionaries: dict[str, bytes], margin: float = MARGIN) -> Callable[[str | None], tuple[str, float, bool]]:
+    """A function that gives a text's language, score and whether it is accepted, as :func:`identify` describes."""
+    compress = {
+        lang: zstandard.ZstdCompressor(
+            level=3, dict_data=zstandard.ZstdCompressionDict(text, dict_type=zstandard.DICT_TYPE_RAWCONTENT),
+            write_content_size=False, write_checksum=False, write_dict_id=False,
+        ).compress
+        for lang, text in sorted(dictionaries.items())
+        if text
+    }
+
+    def predict(text: str | None) -> tuple[str, float, bool]:
+        data = plain_words(text or "")
+        if not compress or not data:
+            return UNDETERMINED, 0.0, False
+        blocks = [data[i : i + BLOCK] for i in range(0, len(data), BLOCK)]
+        sizes = {lang: sum(map(len, map(f, blocks))) for lang, f in compress.items()}
+        best, *others = sorted(sizes, key=sizes.get)
+        lead = 1 - sizes[best] / sizes[others[0]] if others else 1.0
+        return best, lead / (lead + margin) if lead else 0.0, lead >= margin
+
+    return predict
+
+
 def identify(docs: DataFrame, dictionaries: dict[str, bytes], keep: list[str], margin: float = MARGIN) -> DataFrame:
     """Add ``lang_pred``, ``score`` and ``accepted`` to the columns ``keep`` from the whole ``text`` alone.
 
@@ -68,24 +93,7 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes], keep: list[str], m
     """
 
     def make():
-        compress = {
-            lang: zstandard.ZstdCompressor(
-                level=3, dict_data=zstandard.ZstdCompressionDict(text, dict_type=zstandard.DICT_TYPE_RAWCONTENT),
-                write_content_size=False, write_checksum=False, write_dict_id=False,
-            ).compress
-            for lang, text in sorted(dictionaries.items())
-            if text
-        }
-
-        def predict(text: str | None) -> tuple[str, float, bool]:
-            data = plain_words(text or "")
-            if not compress or not data:
-                return UNDETERMINED, 0.0, False
-            blocks = [data[i : i + BLOCK] for i in range(0, len(data), BLOCK)]
-            sizes = {lang: sum(map(len, map(f, blocks))) for lang, f in compress.items()}
-            best, *others = sorted(sizes, key=sizes.get)
-            lead = 1 - sizes[best] / sizes[others[0]] if others else 1.0
-            return best, lead / (lead + margin) if lead else 0.0, lead >= margin
+        predict = predictor(dictionaries, margin)
 
         def compute(batch):
             found = [predict(t.as_py()) for t in batch.column("text")]
