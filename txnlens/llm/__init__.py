@@ -7,6 +7,8 @@
 * ``byte_bpe`` encodes and decodes tokens; ``packing`` fills training windows.
 * ``sharding`` balances records over shards; ``warc`` writes and reads web archives.
 * ``topk`` finds the largest inner products exactly.
+* ``mixing`` draws sources to target weights; ``alignment`` matches two tokenizers' tokens.
+* ``merkle`` proves each record against one digest of the whole dataset.
 
 Python code of this package that runs inside tasks is shipped with the tasks themselves, so
 executors need only the third-party libraries installed.

@@ -7,6 +7,7 @@ from collections.abc import Callable
 import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -32,6 +33,12 @@ def map_batches(
     return df.mapInArrow(run, schema)
 
 
+def join_alike(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """Join ``rows`` with ``others`` on one column, in which NULL equals NULL."""
+    named = others.withColumnRenamed(key, "_other")
+    return rows.join(named, F.col(key).eqNullSafe(F.col("_other"))).drop("_other")
+
+
 def free_name(df: DataFrame, wanted: str) -> str:
     """``wanted``, with underscores added until no column of ``df`` has that name."""
     taken = {c.lower() for c in df.columns}
