@@ -148,6 +148,16 @@ def kernel_density(long: DataFrame, groups: list[str], value: str, points: int =
     return _evaluate(weighted, grid, groups, value, points)
 
 
+def histogram_curve(long: DataFrame, groups: list[str], value: str, bins: int = 30, points: int = 200) -> DataFrame:
+    """Kernel density from each group's smallest to its largest value, on the scale of a histogram's counts.
+
+    The density times the number of values and the width of one of ``bins``, as ``curve_count``.
+    """
+    width = long.groupBy(*groups).agg((F.count(value) * (F.max(value) - F.min(value)) / bins).alias("_scale"))
+    density = kernel_density(long, groups, value, points, cut=0.0)
+    return density.join(F.broadcast(width), groups).select(*groups, "point", "x", (F.col("density") * F.col("_scale")).alias("curve_count"))
+
+
 def kernel_density_binned(
     long: DataFrame, groups: list[str], value: str, points: int = 200, cut: float = 3.0, bins: int = 4096,
 ) -> DataFrame:

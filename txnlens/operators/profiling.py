@@ -154,6 +154,24 @@ def value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
     return long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
 
 
+def _positive_values(df: DataFrame, columns: list[str], skew_limit: float) -> tuple[DataFrame, DataFrame]:
+    """Values above 0 as (column_name, v), and per column their count, range and whether they need a log10 scale."""
+    long = _long(nan_to_null(df, columns), columns).where(F.col("v") > 0)
+    stats = long.groupBy("column_name").agg(
+        F.count("v").alias("_n"), F.skewness("v").alias("_g"), F.min("v").alias("_mn"), F.max("v").alias("_mx"))
+    n = F.col("_n").cast("double")
+    adjusted = F.when(n >= 3, F.sqrt(n * (n - 1)) / (n - 2) * F.nanvl(F.col("_g"), F.lit(None).cast("double")))
+    stats = stats.withColumn("log_scale", F.coalesce(adjusted > F.lit(skew_limit), F.lit(False)))
+    return long, stats
+
+
+def adaptive_values(df: DataFrame, columns: list[str], skew_limit: float = 1.0) -> DataFrame:
+    """The values that :func:`adaptive_histogram` puts into bins, on the scale of its edges: column_name, value."""
+    long, stats = _positive_values(df, columns, skew_limit)
+    scaled = long.join(F.broadcast(stats.select("column_name", "log_scale")), "column_name")  # a row for each column
+    return scaled.select("column_name", F.when(F.col("log_scale"), F.log10("v")).otherwise(F.col("v")).alias("value"))
+
+
 def adaptive_histogram(df: DataFrame, columns: list[str], bins: int = 30, skew_limit: float = 1.0) -> DataFrame:
     """Equal-width histograms of positive values, on a log10 scale when strongly right-skewed.
 
@@ -161,12 +179,7 @@ def adaptive_histogram(df: DataFrame, columns: list[str], bins: int = 30, skew_l
     bias-adjusted skewness sqrt(n(n-1))/(n-2) * m3/m2^1.5 (n >= 3) exceeds ``skew_limit``; split
     min..max into ``bins`` equal bins (the last holding max; min - 0.5 .. max + 0.5 when equal).
     """
-    long = _long(nan_to_null(df, columns), columns).where(F.col("v") > 0)
-    stats = long.groupBy("column_name").agg(
-        F.count("v").alias("_n"), F.skewness("v").alias("_g"), F.min("v").alias("_mn"), F.max("v").alias("_mx"))
-    n = F.col("_n").cast("double")
-    adjusted = F.when(n >= 3, F.sqrt(n * (n - 1)) / (n - 2) * F.nanvl(F.col("_g"), F.lit(None).cast("double")))
-    stats = stats.withColumn("log_scale", F.coalesce(adjusted > F.lit(skew_limit), F.lit(False)))
+    long, stats = _positive_values(df, columns, skew_limit)
     mn = F.when(F.col("log_scale"), F.log10("_mn")).otherwise(F.col("_mn"))
     mx = F.when(F.col("log_scale"), F.log10("_mx")).otherwise(F.col("_mx"))
     stats = stats.select(

@@ -6,11 +6,13 @@ Time is 2022-01-01 00:00 plus ``step`` hours, without time zone (step 1 is 01:00
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlens.functions.time import day_night, ledger_time
-from txnlens.operators import cleaning, ordering, profiling, quality, rollups
+from txnlens.operators import cleaning, distributions, ordering, profiling, quality, rollups
 from txnlens.session import cut_lineage, scratch_path
 from txnlens.sources import sinks
 from txnlens.sources.tables import LEDGER_COLUMNS, LEDGER_SCHEMA, VALID_TYPES, read_table
@@ -238,6 +240,54 @@ def build_profile_report(df: DataFrame, samples: int = 5) -> DataFrame:
     return out
 
 
+def profile_figures(df: DataFrame) -> DataFrame:
+    """The same profile with one figure a row: section, column_name, item, metric, value, detail."""
+    column = F.col("column_name")
+    summary, _ = profiling.percentile_outliers(df, "amount", 0.9)
+    parts = [
+        (profiling.describe_numeric(df, NUMERIC_COLUMNS), "statistics", column, ""),
+        (profiling.column_types(df), "types", column, ""),
+        (profiling.missing_profile(df, "ledger").drop("table_name"), "missing", column, ""),
+        (profiling.distinct_profile(df), "unique", column, ""),
+        (profiling.duplicate_surplus(df), "duplicates", "", ""),
+        (profiling.value_counts(df, FLAG_COLUMNS), "value_counts", column, F.col("value")),
+        (profiling.adaptive_histogram(df, HISTOGRAM_COLUMNS, 30), "histogram", column, F.col("bin")),
+        (profiling.correlation_matrix(df, NUMERIC_COLUMNS), "correlation", F.col("column_a"), F.col("column_b")),
+        (summary, "outliers", "amount", ""),
+        (ordering.top_values(df, categorical_columns(df), 20), "top_categories", column, F.col("value")),
+    ]
+    keys = {"column_name": ["column_name"], "value_counts": ["value"], "histogram": ["bin"], "correlation": ["column_a", "column_b"], "top_categories": ["value"]}
+    figures = [
+        sinks.to_figures(part, section, name, item, [c for c in part.columns if c not in keys["column_name"] + keys.get(section, [])])
+        for part, section, name, item in parts
+    ]
+    return reduce(DataFrame.union, figures)
+
+
+def profile_report_fixed(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile the raw ledger, one figure a row.
+
+    The figures are stored as ``profile-*``; the report with its five repeated and five outlying sample rows
+    is appended to ``profile-reports-*``.
+    """
+    df = ledger(spark, folder)
+    repeated = profiling.duplicate_counts(df).where("_copies > 1").drop("_copies")
+    _, outliers = profiling.percentile_outliers(df, "amount", 0.9)
+    samples = [
+        sinks.to_report(ordering.first_rows(rows, LEDGER_ORDER, 5, "sample"), section, ["sample"], LEDGER_COLUMNS)
+        for rows, section in ((repeated, "duplicate_samples"), (outliers, "outlier_samples"))
+    ]
+    figures = cut_lineage(profile_figures(df), "profile")
+    shown = figures.select("section", F.concat_ws("|", "column_name", "item").alias("item"), "metric", F.coalesce("detail", F.col("value").cast("string")).alias("value"))
+    sinks.append_report(reduce(DataFrame.union, [shown, *samples]), scratch_path(spark, "profile-reports"), "raw")
+    return figures
+
+
+def histogram_density_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """A smooth curve to lay over each histogram of the ledger's amounts, balances and hours."""
+    return distributions.histogram_curve(profiling.adaptive_values(ledger(spark, folder), HISTOGRAM_COLUMNS), ["column_name"], "value")
+
+
 def profile_report(spark: SparkSession, folder: str) -> DataFrame:
     return build_profile_report(ledger(spark, folder))
 
@@ -636,3 +686,34 @@ SELECT dataset,
        coalesce(list(column_name ORDER BY expected_position) FILTER (WHERE actual_type IS NOT NULL AND expected_type IS NOT NULL
                                                                   AND actual_type <> expected_type), []) AS retyped_columns
 FROM j GROUP BY dataset"""
+
+_SCALED_SQL = " UNION ALL ".join(f"SELECT '{c}' AS column_name, CAST({c} AS DOUBLE) AS x FROM ledger_txns WHERE {c} > 0" for c in HISTOGRAM_COLUMNS)
+HISTOGRAM_DENSITY_CURVE_SQL = f"""
+WITH v AS ({_SCALED_SQL}),
+scale AS (SELECT column_name, count(*) >= 3 AND skewness(x) > 1 AS logs FROM v GROUP BY column_name),
+s AS (SELECT column_name, CASE WHEN logs THEN log10(x) ELSE x END AS x FROM v JOIN scale USING (column_name)),
+g AS (SELECT column_name, count(*) AS n, min(x) AS a, max(x) AS b, stddev_samp(x) * pow(count(*), -0.2) AS h FROM s GROUP BY column_name HAVING count(*) > 1 AND stddev_samp(x) > 0),
+w AS (SELECT column_name, x AS v, count(*) AS copies FROM s GROUP BY ALL),
+grid AS (SELECT column_name, CAST(p AS INTEGER) AS point, a + (b - a) * p / 199 AS x, a, b, h FROM g, range(200) r(p))
+SELECT column_name, point, any_value(grid.x) AS x, sum(copies * exp(-0.5 * pow((grid.x - v) / h, 2))) * any_value((b - a) / 30 / h) / sqrt(2 * pi()) AS curve_count
+FROM grid JOIN w USING (column_name) GROUP BY column_name, point"""
+
+
+def _figures_sql(section: str, column: str, item: str, metrics: list[str], sql: str, detail: tuple[str, ...] = ()) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{section}' AS section, {column} AS column_name, CAST({item} AS VARCHAR) AS item, '{m}' AS metric, "
+        + (f"NULL AS value, {m} AS detail" if m in detail else f"CAST({m} AS DOUBLE) AS value, NULL AS detail") + f" FROM ({sql})" for m in metrics)
+
+
+PROFILE_REPORT_FIXED_SQL = " UNION ALL ".join([
+    _figures_sql("statistics", "column_name", "''", ["count", "mean", "std", "min", "p25", "p50", "p75", "max"], DESCRIBE_NUMERIC_SQL),
+    _figures_sql("types", "column_name", "''", ["position", "data_type"], COLUMN_TYPES_SQL, ("data_type",)),
+    _figures_sql("missing", "column_name", "''", ["missing_count", "missing_percent"], f"SELECT * FROM ({MISSING_PROFILE_SQL}) WHERE table_name = 'ledger_txns'"),
+    _figures_sql("unique", "column_name", "''", ["distinct_count"], DISTINCT_PROFILE_SQL),
+    _figures_sql("duplicates", "''", "''", ["duplicate_rows"], DUPLICATE_SURPLUS_SQL),
+    _figures_sql("value_counts", "column_name", "value", ["count"], VALUE_COUNTS_SQL),
+    _figures_sql("histogram", "column_name", "bin", ["log_scale", "lower", "upper", "count"], ADAPTIVE_HISTOGRAM_SQL),
+    _figures_sql("correlation", "column_a", "column_b", ["r"], CORRELATION_MATRIX_SQL),
+    _figures_sql("outliers", "'amount'", "''", ["num_outliers", "mean", "median", "std", "percentile_90"], PERCENTILE_OUTLIERS_SQL),
+    _figures_sql("top_categories", "column_name", "value", ["count", "rank"], TOP_CATEGORIES_SQL),
+])

@@ -422,7 +422,7 @@ _UID_SQL = "concat_ws('-', " + ", ".join(
     + [_double_text_sql(c) if c in ("card2", "card3", "card5", "addr1", "addr2") else f"coalesce({c}, 'nan')"
        for c in ["card2", "card3", "card4", "card5", "card6", "addr1", "addr2", "P_emaildomain"]]) + ")"
 _TXN_TIME_SQL = "(TIMESTAMP '2017-12-01 00:00:00' + to_seconds(TransactionDT))"
-_CARDS_SQL = f"SELECT *, {_UID_SQL} AS uid, {_TXN_TIME_SQL} AS TransactionDate FROM txn_records"
+CARDS_SQL = f"SELECT *, {_UID_SQL} AS uid, {_TXN_TIME_SQL} AS TransactionDate FROM txn_records"
 _W = "(PARTITION BY uid ORDER BY TransactionDT, TransactionID)"
 _P = "(PARTITION BY uid)"
 
@@ -432,7 +432,7 @@ def _f(n: int) -> str:
 
 
 _GAP_SQL = f"CAST(coalesce(TransactionDT - lag(TransactionDT) OVER {_W}, 0) AS DOUBLE)"
-_GAPS_SQL = f"SELECT *, {_GAP_SQL} AS gap FROM ({_CARDS_SQL})"
+_GAPS_SQL = f"SELECT *, {_GAP_SQL} AS gap FROM ({CARDS_SQL})"
 
 
 def _full3_sql(moment: str) -> str:
@@ -451,7 +451,7 @@ CALENDAR_PARTS_SQL = f"""
 SELECT TransactionID, TransactionDate, CAST(TransactionDate AS DATE) AS TransactionDay,
        CAST(hour(TransactionDate) AS INTEGER) AS TransactionHour, CAST(isodow(TransactionDate) - 1 AS INTEGER) AS TransactionDayOfWeek,
        CAST(week(TransactionDate) AS INTEGER) AS TransactionWeekOfYear, CAST(month(TransactionDate) AS INTEGER) AS TransactionMonth
-FROM ({_CARDS_SQL})"""
+FROM ({CARDS_SQL})"""
 FRAUD_RATE_BY_HOUR_SQL = f"""
 SELECT CAST(hour({_TXN_TIME_SQL}) AS INTEGER) AS TransactionHour, count(*) AS total_transactions,
        CAST(sum(isFraud) AS BIGINT) AS total_fraud_transactions, sum(isFraud) / count(*) AS fraud_rate
@@ -473,12 +473,12 @@ FROM ({_GAPS_SQL})"""
 ROLLING_MEDIAN_AMOUNT_SQL = f"""
 SELECT TransactionID, median(TransactionAmt) OVER {_f(3)} AS TransactionAmt_RollingMedian_3,
        median(TransactionAmt) OVER {_f(7)} AS TransactionAmt_RollingMedian_7
-FROM ({_CARDS_SQL})"""
+FROM ({CARDS_SQL})"""
 CARD_RECENT_ACTIVITY_SQL = "SELECT TransactionID, uid, " + ", ".join(
     f"count(*) OVER {frame} AS {span}TransactionCount, sum(TransactionAmt) OVER {frame} AS {span}TransactionAmt"
     for span, seconds in entity.RECENT_SPANS.items()
     for frame in [f"(PARTITION BY uid ORDER BY TransactionDT RANGE BETWEEN {seconds - 1} PRECEDING AND CURRENT ROW)"]
-) + f" FROM ({_CARDS_SQL})"
+) + f" FROM ({CARDS_SQL})"
 
 
 def _percentiles_sql(value: str, name: str, percentiles: list[int]) -> str:
@@ -488,42 +488,42 @@ def _percentiles_sql(value: str, name: str, percentiles: list[int]) -> str:
 
 ROLLING_GAP_PERCENTILES_SQL = f"SELECT TransactionID, {_percentiles_sql('gap', 'Gap', [25, 50, 75, 90])} FROM ({_GAPS_SQL})"
 ROLLING_AMOUNT_PERCENTILES_SQL = (
-    f"SELECT TransactionID, {_percentiles_sql('TransactionAmt', 'TransactionAmt', [25, 75, 90])} FROM ({_CARDS_SQL})")
+    f"SELECT TransactionID, {_percentiles_sql('TransactionAmt', 'TransactionAmt', [25, 75, 90])} FROM ({CARDS_SQL})")
 ROLLING_MEAN_SQL = f"""
 SELECT TransactionID, uid, avg(TransactionAmt) OVER {_f(3)} AS TransactionAmt_RollingMean_3,
        avg(TransactionAmt) OVER {_f(7)} AS TransactionAmt_RollingMean_7
-FROM ({_CARDS_SQL})"""
+FROM ({CARDS_SQL})"""
 ROLLING_STD_SQL = f"""
 SELECT TransactionID, uid, coalesce(stddev_samp(TransactionAmt) OVER {_f(3)}, 0) AS TransactionAmt_RollingStd_3,
        coalesce(stddev_samp(TransactionAmt) OVER {_f(7)}, 0) AS TransactionAmt_RollingStd_7
-FROM ({_CARDS_SQL})"""
+FROM ({CARDS_SQL})"""
 ROLLING_RATIO_SMOOTHED_SQL = f"""
 SELECT TransactionID, uid, TransactionAmt / (avg(TransactionAmt) OVER {_f(3)} + 1e-9) AS TransactionAmt_to_RollingMean_3
-FROM ({_CARDS_SQL})"""
-ROLLING_SKEWNESS_FULL_SQL = f"SELECT TransactionID, uid, {_SKEW_FULL_SQL} AS TransactionAmt_RollingSkew_3 FROM ({_CARDS_SQL})"
-ROLLING_KURTOSIS_FULL_SQL = f"SELECT TransactionID, uid, {_KURT_FULL_SQL} AS TransactionAmt_RollingKurtosis_3 FROM ({_CARDS_SQL})"
+FROM ({CARDS_SQL})"""
+ROLLING_SKEWNESS_FULL_SQL = f"SELECT TransactionID, uid, {_SKEW_FULL_SQL} AS TransactionAmt_RollingSkew_3 FROM ({CARDS_SQL})"
+ROLLING_KURTOSIS_FULL_SQL = f"SELECT TransactionID, uid, {_KURT_FULL_SQL} AS TransactionAmt_RollingKurtosis_3 FROM ({CARDS_SQL})"
 DAYS_SINCE_FIRST_SQL = f"""
 SELECT TransactionID, uid, (TransactionDT - min(TransactionDT) OVER {_P}) // 86400 AS DaysSinceFirstTransaction,
        (TransactionDT - min(TransactionDT) OVER {_P}) // 86400 AS Card_Tenure_Days
-FROM ({_CARDS_SQL})"""
+FROM ({CARDS_SQL})"""
 DAYS_UNTIL_LAST_SQL = f"""
 SELECT TransactionID, uid, (max(TransactionDT) OVER {_P} - TransactionDT) // 86400 AS DaysSinceLastTransaction
-FROM ({_CARDS_SQL})"""
+FROM ({CARDS_SQL})"""
 DAILY_ACTIVITY_SQL = f"""
 SELECT TransactionID, uid,
        sum(TransactionAmt) OVER (PARTITION BY uid, CAST(TransactionDate AS DATE)) AS DailyTransactionAmt,
        count(*) OVER (PARTITION BY uid, CAST(TransactionDate AS DATE)) AS DailyTransactionCount
-FROM ({_CARDS_SQL})"""
+FROM ({CARDS_SQL})"""
 WEEKLY_ACTIVITY_SQL = f"""
 SELECT TransactionID, uid,
        sum(TransactionAmt) OVER (PARTITION BY uid, isoyear(TransactionDate), week(TransactionDate)) AS WeeklyTransactionAmt,
        count(*) OVER (PARTITION BY uid, isoyear(TransactionDate), week(TransactionDate)) AS WeeklyTransactionCount
-FROM ({_CARDS_SQL})"""
+FROM ({CARDS_SQL})"""
 _SCORED_SQL = f"""
 SELECT *, (TransactionAmt - card_mean) / card_std AS z FROM (
   SELECT *, avg(TransactionAmt) OVER {_P} AS card_mean,
          CASE WHEN stddev_samp(TransactionAmt) OVER {_P} = 0 THEN 1.0 ELSE stddev_samp(TransactionAmt) OVER {_P} END AS card_std
-  FROM ({_CARDS_SQL}))"""
+  FROM ({CARDS_SQL}))"""
 ENTITY_ZSCORE_SQL = f"""
 SELECT TransactionID, uid, card_mean AS TransactionAmt_Card_Mean, card_std AS TransactionAmt_Card_Std, z AS TransactionAmt_Zscore
 FROM ({_SCORED_SQL})"""
@@ -534,7 +534,7 @@ SELECT abs(z) > 3 AS is_anomaly, count(*) AS transactions, CAST(sum(isFraud) AS
 FROM ({_SCORED_SQL}) WHERE z IS NOT NULL GROUP BY 1"""
 SORT_ROWS_SQL = f"""
 SELECT TransactionID, uid, row_number() OVER (ORDER BY uid, TransactionDT, TransactionID) AS sort_position
-FROM ({_CARDS_SQL})"""
+FROM ({CARDS_SQL})"""
 HISTOGRAM_BY_LABEL_SQL = f"""
 WITH v AS (SELECT isFraud, ln(1 + gap) AS v FROM ({_GAPS_SQL})),
 s AS (SELECT isFraud, CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo,
@@ -577,7 +577,7 @@ _FILLED_SQL = "SELECT TransactionID, isFraud, TransactionDT, TransactionAmt, car
     f"coalesce({c}, (SELECT quantile_cont({c}, 0.5) FROM txn_records)) AS {c}" if c not in ("card4", "card6", "P_emaildomain")
     else f"coalesce({c}, (SELECT {c} FROM txn_records WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1)) AS {c}"
     for c in TEMPORAL_COLUMNS[5:]) + " FROM txn_records"
-_FILLED_CARDS_SQL = f"SELECT *, {_UID_SQL} AS uid, {_TXN_TIME_SQL} AS TransactionDate FROM ({_FILLED_SQL})"
+_FILLEDCARDS_SQL = f"SELECT *, {_UID_SQL} AS uid, {_TXN_TIME_SQL} AS TransactionDate FROM ({_FILLED_SQL})"
 ENTITY_FEATURES_SQL = f"""
 SELECT {", ".join(TEMPORAL_COLUMNS)}, TransactionDate, CAST(TransactionDate AS DATE) AS TransactionDay,
        CAST(hour(TransactionDate) AS INTEGER) AS TransactionHour, CAST(isodow(TransactionDate) - 1 AS INTEGER) AS TransactionDayOfWeek,
@@ -602,7 +602,7 @@ SELECT {", ".join(TEMPORAL_COLUMNS)}, TransactionDate, CAST(TransactionDate AS D
        CASE WHEN stddev_samp(TransactionAmt) OVER {_P} = 0 THEN 1.0 ELSE stddev_samp(TransactionAmt) OVER {_P} END AS TransactionAmt_Card_Std,
        (TransactionAmt - avg(TransactionAmt) OVER {_P})
          / CASE WHEN stddev_samp(TransactionAmt) OVER {_P} = 0 THEN 1.0 ELSE stddev_samp(TransactionAmt) OVER {_P} END AS TransactionAmt_Zscore
-FROM ({_FILLED_CARDS_SQL})"""
+FROM ({_FILLEDCARDS_SQL})"""
 
 # Columns of the transaction-identity join, in join order.
 _TXN_JOIN_COLUMNS = [

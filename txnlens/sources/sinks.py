@@ -72,6 +72,24 @@ def to_report(df: DataFrame, section: str, item_cols: list[str], metric_cols: li
     ).select("section", "item", "_m.metric", "_m.value")
 
 
+def to_figures(df: DataFrame, section: str, column: Column | str, item: Column | str, metrics: list[str]) -> DataFrame:
+    """Reshape a wide result into rows of one figure each: section, column_name, item, metric, value, detail.
+
+    Numbers and booleans stand in ``value``, text in ``detail``.
+    """
+    text = {f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)}
+    none = {"value": F.lit(None).cast("double"), "detail": F.lit(None).cast("string")}
+
+    def figure(m: str) -> Column:
+        own = {"detail": F.col(m)} if m in text else {"value": F.col(m).cast("double")}
+        return F.struct(F.lit(m).alias("metric"), *[c.alias(name) for name, c in (none | own).items()])
+
+    return df.select(
+        F.lit(section).alias("section"), (F.lit(column) if isinstance(column, str) else column).alias("column_name"),
+        (F.lit(item) if isinstance(item, str) else item).cast("string").alias("item"), F.inline(F.array(*map(figure, metrics))),
+    )
+
+
 def append_report(report: DataFrame, path: str, stage: str, run_ts: dt.datetime | None = None) -> DataFrame:
     """Append report rows stamped with ``stage`` and ``run_ts`` to a parquet store partitioned by stage.
 
