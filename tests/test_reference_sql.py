@@ -3,9 +3,21 @@
 import pytest
 
 from tests.compare import assert_same, duckdb_views
-from txnlens.plans import card, ledger, temporal
+from txnlens.plans import card, flows, ledger, risk, temporal
 
 CASES = {
+    "stage_report_fixed": (card.stage_report_fixed, card.STAGE_REPORT_FIXED_SQL),
+    "profile_report_fixed": (ledger.profile_report_fixed, ledger.PROFILE_REPORT_FIXED_SQL),
+    "histogram_density_curve": (ledger.histogram_density_curve, ledger.HISTOGRAM_DENSITY_CURVE_SQL),
+    "account_statement": (flows.account_statement, flows.ACCOUNT_STATEMENT_SQL),
+    "transfer_cash_out": (flows.transfer_cash_out, flows.TRANSFER_CASH_OUT_SQL),
+    "fraud_money_trail": (flows.fraud_money_trail, flows.FRAUD_MONEY_TRAIL_SQL),
+    "linked_account_groups": (flows.linked_account_groups, flows.LINKED_ACCOUNT_GROUPS_SQL),
+    "card_history_repair": (risk.card_history_repair, risk.CARD_HISTORY_REPAIR_SQL),
+    "card_sprees": (risk.card_sprees, risk.CARD_SPREES_SQL),
+    "fraud_segments": (risk.fraud_segments, risk.FRAUD_SEGMENTS_SQL),
+    "feature_fraud_bands": (risk.feature_fraud_bands, risk.FEATURE_FRAUD_BANDS_SQL),
+    "txn_drift_report": (risk.txn_drift_report, risk.TXN_DRIFT_REPORT_SQL),
     "move_column": (ledger.move_column, ledger.MOVE_COLUMN_SQL),
     "select_by_type": (ledger.select_by_type, ledger.SELECT_BY_TYPE_SQL),
     "filter_rows": (ledger.filter_rows, ledger.FILTER_ROWS_SQL),

@@ -72,6 +72,19 @@ def schema_diff(df: DataFrame, expected: DataFrame) -> DataFrame:
     )
 
 
+def schema_figures(df: DataFrame, expected: DataFrame) -> DataFrame:
+    """The comparison as figures (column_name, metric, value): ``matches``, and 1 for each missing, extra or retyped column.
+
+    ``matches`` is 1 when names, order and types are as declared, else 0; nullability plays no part.
+    """
+    c = _compare(df, expected)
+    retyped = F.col("actual_type") != F.col("expected_type")
+    fault = F.when(F.col("actual_type").isNull(), "missing").when(F.col("expected_type").isNull(), "extra").when(retyped, "retyped")
+    same = fault.isNull() & (F.col("actual_position") == F.col("expected_position"))
+    matches = c.agg(F.bool_and(same).cast("double").alias("value")).select(F.lit("").alias("column_name"), F.lit("matches").alias("metric"), "value")
+    return matches.union(c.where(fault.isNotNull()).select("column_name", fault, F.lit(1.0)))
+
+
 # ---------------------------------------------------------------------------------------------
 # Row rules
 # ---------------------------------------------------------------------------------------------

@@ -6,6 +6,8 @@ NaN counts as missing everywhere here: inputs pass through ``nan_to_null`` first
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -213,6 +215,65 @@ def build_stage_report(df: DataFrame, expected: DataFrame, samples: int = 10) ->
     )
 
 
+def stage_figures(df: DataFrame, expected: DataFrame) -> DataFrame:
+    """The same audit with one figure a row: section, column_name, metric, value."""
+    d = nan_to_null(df)
+    column = F.col("column_name")
+    moments = profiling.moment_summary(d, profiling.numeric_columns(d, ["Time", "Class"]))
+    named = [c for c in moments.columns if c != "stats_name"]
+    summary = moments.select(F.lit("summary").alias("section"), F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col("stats_name").alias("metric"), F.col(c).cast("double").alias("value")) for c in named
+    ])))
+    wide = [
+        sinks.to_figures(profiling.table_shape(d), "shape", "", "", ["row_count", "column_count"]),
+        sinks.to_figures(profiling.missing_profile(d, "stage"), "missing", column, "", ["missing_count", "missing_percent"]),
+        sinks.to_figures(profiling.duplicate_groups(d), "duplicates", "", "", ["duplicate_groups", "surplus_rows"]),
+    ]
+    schema = quality.schema_figures(df, expected).select(F.lit("schema"), "column_name", "metric", "value")
+    return reduce(DataFrame.union, [part.select(*summary.columns) for part in wide] + [summary, schema])
+
+
+def stage_report_fixed(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit the raw, prepared and transformed card table, one figure a row.
+
+    Each stage's figures, with up to ten of its repeated rows, are appended to ``stage-reports-*``.
+    """
+    expected, reports = card_declared(spark, folder), scratch_path(spark, "stage-reports")
+    raw = cut_lineage(cards(spark, folder))
+    clean = run_card_clean(raw, scratch_path(spark, "prepared"))
+    stages = {"raw": raw, "prepared": clean, "transformed": run_card_features(clean, scratch_path(spark, "transformed"))}
+    audits = []
+    for stage, df in stages.items():
+        figures = cut_lineage(stage_figures(df, expected), "audit")
+        samples = sinks.to_report(duplicate_members(df), "duplicate_samples", ["rank"], df.columns)
+        report = figures.select("section", F.col("column_name").alias("item"), "metric", F.col("value").cast("string").alias("value"))
+        sinks.append_report(report.union(samples), reports, stage)
+        audits.append(figures.select(F.lit(stage).alias("stage"), *figures.columns))
+    return reduce(DataFrame.union, audits)
+
+
+def card_drop_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the well-formed lines of the card drops, and return the malformed ones with what is wrong with them.
+
+    Loaded rows are written as ``loaded-cards-*``, the others as ``quarantine-*`` and the lines of each file as
+    ``drop-counts-*``. Fails if a data line is in neither table.
+    """
+    lines = csv_source.data_lines(read_table(spark, folder, "card_feed_lines"))
+    judged = cut_lineage(csv_source.judge_lines(lines, CARD_SCHEMA), "judged")
+    loaded, quarantine, counts = (scratch_path(spark, name) for name in ("loaded-cards", "quarantine", "drop-counts"))
+    judged.where("NOT malformed").select("row.*").write.parquet(loaded)
+    judged.where("malformed").select("file_name", "line_no", "line", "field_count", "bad_columns").write.parquet(quarantine)
+    kept_out = spark.read.parquet(quarantine)
+    per_file = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("data_lines")).join(
+        judged.groupBy("file_name").agg(F.count_if(~F.col("malformed")).alias("loaded")), "file_name", "left"
+    ).join(kept_out.groupBy("file_name").agg(F.count(F.lit(1)).alias("quarantined")), "file_name", "left").na.fill(0)
+    per_file.write.parquet(counts)
+    wrong = spark.read.parquet(counts).agg(F.count_if(F.col("data_lines") != F.col("loaded") + F.col("quarantined")), F.sum("loaded")).first()
+    if wrong[0] or (wrong[1] or 0) != spark.read.parquet(loaded).count():
+        raise RuntimeError(f"lines were lost while loading card drops; see {counts}")
+    return kept_out
+
+
 def stage_report(spark: SparkSession, folder: str) -> DataFrame:
     return build_stage_report(read_table(spark, folder, "card_txns"), card_declared(spark, folder))
 
@@ -359,3 +420,26 @@ _FEATURES_SQL = ", ".join([
     f"{_LARGE_SQL} AS IsLargeTransaction",
 ])
 CARD_FEATURES_SQL = f"SELECT {_ALL_SQL}, {_FEATURES_SQL} FROM ({CARD_CLEAN_SQL})"
+
+
+def _stage_sql(stage: str, columns: list[str], missing: str) -> str:
+    """The audit of one stage, whose figures come from one row of aggregates."""
+    figures = [("shape", "", "row_count", "count(*)"), ("shape", "", "column_count", str(len(columns)))]
+    for c in columns:
+        figures += [("missing", c, "missing_count", f"count(*) - count({c})"), ("missing", c, "missing_percent", f"100.0 * (count(*) - count({c})) / count(*)")]
+        if c not in ("Time", "Class"):
+            figures += [("summary", c, name, expr.format(c=f"CAST({c} AS DOUBLE)")) for name, expr in _MOMENTS.items()]
+    figures.append(("schema", "", "matches", "0" if missing else "1"))
+    figures += [("schema", c, missing, "1") for c in columns if missing and c not in CARD_COLUMNS]
+    listed = ", ".join(f"{{'section': '{s}', 'column_name': '{c}', 'metric': '{m}', 'value': CAST({e} AS DOUBLE)}}" for s, c, m, e in figures)
+    named = ", ".join(columns)
+    repeats = f"SELECT count(*) AS n FROM {stage} GROUP BY {named} HAVING count(*) > 1"
+    return (f"SELECT '{stage}' AS stage, unnest(f, recursive := true) FROM (SELECT unnest([{listed}]) AS f FROM {stage})"
+            f" UNION ALL SELECT '{stage}', 'duplicates', '', 'duplicate_groups', count(*) FROM ({repeats})"
+            f" UNION ALL SELECT '{stage}', 'duplicates', '', 'surplus_rows', coalesce(sum(n - 1), 0) FROM ({repeats})")
+
+
+STAGE_REPORT_FIXED_SQL = f"""
+WITH raw AS MATERIALIZED ({_NAN_FREE_SQL}), prepared AS MATERIALIZED ({CARD_CLEAN_SQL}), transformed AS MATERIALIZED ({CARD_FEATURES_SQL})
+{_stage_sql('raw', CARD_COLUMNS, '')} UNION ALL {_stage_sql('prepared', CARD_COLUMNS, '')}
+UNION ALL {_stage_sql('transformed', [*CARD_COLUMNS, *card_windows.FEATURE_COLUMNS], 'extra')}"""

@@ -256,9 +256,9 @@ def profile_figures(df: DataFrame) -> DataFrame:
         (summary, "outliers", "amount", ""),
         (ordering.top_values(df, categorical_columns(df), 20), "top_categories", column, F.col("value")),
     ]
-    keys = {"column_name": ["column_name"], "value_counts": ["value"], "histogram": ["bin"], "correlation": ["column_a", "column_b"], "top_categories": ["value"]}
+    keys = {"value_counts": ["value"], "histogram": ["bin"], "correlation": ["column_a", "column_b"], "top_categories": ["value"]}
     figures = [
-        sinks.to_figures(part, section, name, item, [c for c in part.columns if c not in keys["column_name"] + keys.get(section, [])])
+        sinks.to_figures(part, section, name, item, [c for c in part.columns if c not in ["column_name", *keys.get(section, [])]])
         for part, section, name, item in parts
     ]
     return reduce(DataFrame.union, figures)
@@ -278,8 +278,7 @@ def profile_report_fixed(spark: SparkSession, folder: str) -> DataFrame:
         for rows, section in ((repeated, "duplicate_samples"), (outliers, "outlier_samples"))
     ]
     figures = cut_lineage(profile_figures(df), "profile")
-    shown = figures.select("section", F.concat_ws("|", "column_name", "item").alias("item"), "metric", F.coalesce("detail", F.col("value").cast("string")).alias("value"))
-    sinks.append_report(reduce(DataFrame.union, [shown, *samples]), scratch_path(spark, "profile-reports"), "raw")
+    sinks.append_report(reduce(DataFrame.union, [sinks.figures_to_report(figures), *samples]), scratch_path(spark, "profile-reports"), "raw")
     return figures
 
 

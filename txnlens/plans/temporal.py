@@ -464,6 +464,13 @@ TXN_STREAM_DAILY_FRAUD_SQL = f"""
 SELECT CAST({_TXN_TIME_SQL} AS DATE) AS TransactionDay, count(*) AS total_transactions,
        CAST(sum(isFraud) AS BIGINT) AS total_fraud_transactions, sum(isFraud) / count(*) AS fraud_rate
 FROM txn_records GROUP BY 1"""
+TXN_STREAM_CARD_ALERTS_SQL = f"""
+WITH seen AS (
+  SELECT TransactionID, uid, TransactionAmt, count(*) OVER w AS n, avg(TransactionAmt) OVER w AS mean,
+         CASE WHEN min(TransactionAmt) OVER w = max(TransactionAmt) OVER w THEN 1 ELSE stddev_samp(TransactionAmt) OVER w END AS deviation
+  FROM ({CARDS_SQL}) WINDOW w AS (PARTITION BY uid ORDER BY TransactionID ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT TransactionID, uid, TransactionAmt, n AS prior_transactions, (TransactionAmt - mean) / deviation AS zscore
+FROM seen WHERE n >= 2 AND abs(TransactionAmt - mean) / deviation > 3"""
 MEDIAN_BY_LABEL_SQL = f"SELECT isFraud, quantile_cont(gap, 0.5) AS median_gap FROM ({_GAPS_SQL}) GROUP BY isFraud"
 GAP_SINCE_PREVIOUS_SQL = f"SELECT TransactionID, uid, gap AS TimeSinceLastTransaction FROM ({_GAPS_SQL})"
 ROLLING_GAP_STATS_SQL = f"""

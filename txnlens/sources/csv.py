@@ -74,6 +74,41 @@ def typed_from_text(df: DataFrame, schema: T.StructType, truncate: tuple[str, ..
     return df.select(*[convert_cell(F.col(f.name), f.dataType, f.name in truncate).alias(f.name) for f in schema.fields])
 
 
+def data_lines(lines: DataFrame) -> DataFrame:
+    """The lines (``line_no``, ``line``) that hold data: all but each file's header and blank ones."""
+    return lines.where((F.col("line_no") > 1) & (F.trim(F.regexp_replace("line", r"[\r\n]", "")) != ""))
+
+
+def line_fields(line: Column, schema: T.StructType) -> Column:
+    """The first fields of a CSV line as a struct of text named like ``schema``."""
+    return F.from_csv(line, text_schema(schema).simpleString(), {k: v for k, v in CSV_OPTIONS.items() if k not in ("header", "multiLine")})
+
+
+# A field in double quotes, which may hold commas; one left open ends with its line.
+_QUOTED_FIELD = r'(^|,)[ \t]*"[^"]*+(?:""[^"]*+)*+(?:"|$)'
+
+
+def judge_lines(lines: DataFrame, schema: T.StructType, truncate: tuple[str, ...] = ("Time",)) -> DataFrame:
+    """Read each ``line`` like ``read_csv_typed`` and say what is wrong with it.
+
+    Adds ``row`` (the typed values), ``field_count`` (all fields of the line), ``bad_columns`` (names of the
+    columns whose text is neither empty nor NaN and yet can't be read) and ``malformed``: true if there are
+    bad columns or not exactly as many fields as columns.
+    """
+    separators = F.regexp_replace(F.regexp_replace("line", _QUOTED_FIELD, "$1"), "[^,]", "")
+    parsed = lines.withColumns({"_text": line_fields(F.col("line"), schema), "field_count": (F.length(separators) + 1).cast("int")})
+    typed = parsed.withColumn("row", F.struct(*[
+        convert_cell(F.col(f"_text.{f.name}"), f.dataType, f.name in truncate).alias(f.name) for f in schema.fields
+    ]))
+
+    def bad(name: str) -> Column:
+        text = _clean(F.col(f"_text.{name}"))
+        return F.when((text != "") & (text != "NaN") & F.col(f"row.{name}").isNull(), F.lit(name))
+
+    judged = typed.withColumn("bad_columns", F.array_compact(F.array(*[bad(f.name) for f in schema.fields])))
+    return judged.withColumn("malformed", (F.size("bad_columns") > 0) | (F.col("field_count") != len(schema.fields))).drop("_text")
+
+
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files with a header, inferring column types from the data (one extra scan)."""
     return spark.read.option("header", "true").option("inferSchema", "true").csv(path)
@@ -120,7 +155,5 @@ def zipped_lines(spark: SparkSession, path: str, glob: str = "*.zip") -> DataFra
 
 def read_zipped_csv_typed(spark: SparkSession, path: str, schema: T.StructType, truncate: tuple[str, ...] = ("Time",)) -> DataFrame:
     """Read zipped CSV drops with the same rules as ``read_csv_typed``."""
-    lines = zipped_lines(spark, path).where(F.col("line_no") > 1).where(F.trim(F.regexp_replace("line", r"[\r\n]", "")) != "")
-    opts = {k: v for k, v in CSV_OPTIONS.items() if k not in ("header", "multiLine")}
-    parsed = lines.select(F.from_csv(F.col("line"), text_schema(schema).simpleString(), opts).alias("_r")).select("_r.*")
+    parsed = data_lines(zipped_lines(spark, path)).select(line_fields(F.col("line"), schema).alias("_r")).select("_r.*")
     return typed_from_text(parsed, schema, truncate)

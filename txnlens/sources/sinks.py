@@ -90,6 +90,12 @@ def to_figures(df: DataFrame, section: str, column: Column | str, item: Column |
     )
 
 
+def figures_to_report(figures: DataFrame) -> DataFrame:
+    """Figures in the long report layout, the column and item joined."""
+    text = F.coalesce("detail", F.col("value").cast("string"))
+    return figures.select("section", F.concat_ws("|", F.nullif("column_name", F.lit("")), F.nullif("item", F.lit(""))).alias("item"), "metric", text.alias("value"))
+
+
 def append_report(report: DataFrame, path: str, stage: str, run_ts: dt.datetime | None = None) -> DataFrame:
     """Append report rows stamped with ``stage`` and ``run_ts`` to a parquet store partitioned by stage.
 

@@ -11,6 +11,7 @@ losing or repeating rows:
 * ``ledger_daily_rollup_stream`` stores each batch's share of the rollup; reading combines them.
 * ``daily_fraud_stream`` keeps a row for each day in state and writes every changed day to a
   versioned log, of which ``latest_versions`` reads the last version of each group.
+* ``card_alert_stream`` compares each amount with what its card has spent before.
 
 No row is dropped for being late. Each batch writes to a folder of its own, overwritten if the
 batch is replayed.
@@ -25,6 +26,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from txnlens.functions.time import ledger_time, transaction_time
 from txnlens.operators import cleaning
+from txnlens.operators.entity import with_uid
+from txnlens.operators.windows import running_totals
+from txnlens.session import cut_lineage
 from txnlens.sources.csv import CSV_OPTIONS, text_schema, typed_from_text
 from txnlens.sources.tables import CARD_SCHEMA, LEDGER_COLUMNS, LEDGER_SCHEMA
 
@@ -204,3 +208,59 @@ def daily_fraud_table(spark: SparkSession, log_dir: str) -> DataFrame:
         (F.col("total_fraud_transactions") / F.col("total_transactions")).alias("fraud_rate"),
     )
 
+
+# ---------------------------------------------------------------------------------------------
+# Card alerts
+# ---------------------------------------------------------------------------------------------
+
+CARD_STATE = "uid string, first decimal(18,6), n long, differing long, total decimal(38,6), squares decimal(38,12), batch_id long"
+
+
+def card_alert_stream(
+    spark: SparkSession, source_dir: str, schema: T.StructType, alert_dir: str, state_dir: str, checkpoint_dir: str,
+    limit: float = 3.0, max_files_per_trigger: int | None = None, available_now: bool = True, interval: str | None = None,
+) -> StreamingQuery:
+    """Raise an alert when an amount is over ``limit`` deviations from what its card has spent before.
+
+    Rows arrive in the order of TransactionID. For each card the stream keeps the number of rows, and sums
+    of the distances between their amounts and the card's first one and of the squares of these, exact to
+    six decimals, so that it does not matter how the rows are cut into batches. A batch adds its totals to
+    the earlier ones and stores them with its number; a replayed batch overwrites its own. Amounts that
+    were all equal count as having a deviation of 1; two earlier rows are needed.
+    """
+    rows = txn_stream(spark, source_dir, schema, max_files_per_trigger)
+    sums = ["n", "differing", "total", "squares"]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        amount = F.col("TransactionAmt").try_cast("decimal(18,6)")
+        new = cut_lineage(with_uid(batch).select("TransactionID", "uid", "TransactionAmt", amount.alias("amount")).where("amount IS NOT NULL"), "arrived")
+        own = new.groupBy("uid").agg(F.min_by("amount", "TransactionID").alias("own_first"))
+        stored = session.read.schema(CARD_STATE).parquet(state_dir) if batch_id else session.createDataFrame([], CARD_STATE)
+        latest = stored.where(F.col("batch_id") < batch_id).join(own.select("uid"), "uid", "left_semi").groupBy("uid").agg(
+            F.max_by(F.struct("first", *sums), "batch_id").alias("s")
+        )
+        before = cut_lineage(own.join(latest, "uid", "left").select(
+            "uid", F.coalesce("s.first", "own_first").alias("first"), *[F.coalesce(f"s.{c}", F.lit(0)).alias(f"{c}_stored") for c in sums]
+        ), "card-state")
+        apart = F.col("apart")
+        share = {"n": F.lit(1).cast("long"), "differing": (apart != 0).cast("long"), "total": apart, "squares": apart * apart}
+        moved = new.join(before, "uid").withColumn("apart", (F.col("amount") - F.col("first")).cast("decimal(18,6)")).withColumns(share)
+        running = running_totals(moved, ["uid"], ["TransactionID"], sums)
+        n, differing, total, squares = ((F.col(c) + F.col(f"{c}_stored") - share[c]).cast("double") for c in sums)  # without the row itself
+        deviation = F.when(differing == 0, 1.0).otherwise(F.sqrt((squares - total * total / n) / (n - 1)))
+        zscore = F.when(n >= 2, (apart.cast("double") - total / n) / deviation)
+        alerts = running.select("TransactionID", "uid", "TransactionAmt", n.cast("long").alias("prior_transactions"), zscore.alias("zscore"))
+        alerts.where(F.abs("zscore") > limit).write.mode("overwrite").parquet(f"{alert_dir}/batch_id={batch_id}")
+        totals = moved.groupBy("uid").agg(F.first("first").alias("first"), *[(F.first(f"{c}_stored") + F.sum(c)).alias(c) for c in sums])
+        kinds = {f.name: f.dataType for f in stored.schema.fields}
+        totals.select(*[F.col(c).cast(kinds[c]).alias(c) for c in totals.columns]).write.mode("overwrite").parquet(f"{state_dir}/batch_id={batch_id}")
+
+    writer = rows.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(write)
+    query = _trigger(writer, available_now, interval).start()
+    return _run(query) if available_now else query
+
+
+def card_alert_table(spark: SparkSession, alert_dir: str) -> DataFrame:
+    """All alerts that ``card_alert_stream`` has raised."""
+    return spark.read.parquet(alert_dir).drop("batch_id")
