@@ -79,39 +79,57 @@ def rounds(batches, languages: Callable = as_given, size: int = ROUND_CHARS) ->
         yield held
 
 
-def number_grams(texts: list[str], order: int) -> tuple[list[str], np.ndarray, np.ndarray]:
-    """Number the different n-grams that end at each character of the texts.
-
-    Each text is taken to follow ``order - 1`` line ends. Returns the n-grams, the number at each
-    character of all texts, and the texts' lengths.
-    """
-    pad = START * (order - 1)
-    joined = pad + pad.join(texts)
+def number_levels(joined: str, order: int) -> list[tuple[np.ndarray, int]]:
+    """For each length up to ``order``, the number of the n-gram that starts at each character, and how many differ."""
     codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
-    letters, numbers = np.zeros(int(codes.max()) + 1, np.int64), codes
+    letters = np.zeros(int(codes.max()) + 1, np.int64)
     letters[codes] = 1
     width = int(letters.sum())
-    letters = np.cumsum(letters) - 1
-    letter = letters[codes]
-    numbers, count = letter, width
+    letter = (np.cumsum(letters) - 1)[codes]
+    levels = [(letter, width)]
     for k in range(1, order):
+        numbers, count = levels[-1]
         pairs = numbers[: len(letter) - k] * width + letter[k:]
         if count * width < 1 << 26:
             seen = np.zeros(count * width, np.int32)
             seen[pairs] = 1
-            count = int(seen.sum())
-            numbers = (np.cumsum(seen, dtype=np.int32) - 1)[pairs].astype(np.int64)
+            levels.append(((np.cumsum(seen, dtype=np.int32) - 1)[pairs].astype(np.int64), int(seen.sum())))
         else:
             different, numbers = np.unique(pairs, return_inverse=True)
-            count = len(different)
-    lengths = np.array([len(t) for t in texts], np.int64)
-    # Where n-grams end in the pad before the next text, they belong to no text.
+            levels.append((numbers, len(different)))
+    return levels
+
+
+def pad_texts(texts: list[str], order: int) -> str:
+    """Join the texts, each after ``order - 1`` line ends."""
+    pad = START * (order - 1)
+    return pad + pad.join(texts)
+
+
+def starts_of(numbers: np.ndarray, count: int) -> np.ndarray:
+    """A place where each numbered n-gram starts."""
+    at = np.zeros(count, np.int64)
+    at[numbers] = np.arange(len(numbers))
+    return at
+
+
+def within_texts(numbers: np.ndarray, lengths: np.ndarray, order: int) -> np.ndarray:
+    """The numbers of the longest n-grams, -1 where one ends in the line ends before the next text and belongs to none."""
     inside = np.ones(len(numbers), bool)
     gaps = np.cumsum(lengths[:-1] + order - 1)[:, None] - np.arange(1, order)[None, :]
     inside[gaps.ravel()] = False
-    at = np.zeros(count, np.int64)
-    at[numbers] = np.arange(len(numbers))
-    return [joined[i : i + order] for i in at.tolist()], np.where(inside, numbers, -1), lengths
+    return np.where(inside, numbers, -1)
+
+
+def number_grams(texts: list[str], order: int) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Number the different n-grams that end at each character of the texts.
+
+    Returns the n-grams, the number at each character of all texts, and the texts' lengths.
+    """
+    joined = pad_texts(texts, order)
+    numbers, count = number_levels(joined, order)[-1]
+    lengths = np.array([len(t) for t in texts], np.int64)
+    return [joined[i : i + order] for i in starts_of(numbers, count).tolist()], within_texts(numbers, lengths, order), lengths
 
 
 def by_fold(held: list[tuple], folds: int) -> Iterator[tuple[str, int, list[tuple]]]:
@@ -213,6 +231,8 @@ def store_model(model: DataFrame, folder: str) -> None:
 def look_up(folder: str, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Probability and back-off weight of each key, NaN where the model has none; reads a shard at a time."""
     system, root = open_folder(folder)
+    order = np.argsort(keys)
+    keys = keys[order]
     chance, back_off = np.full(len(keys), np.nan), np.full(len(keys), np.nan)
     for file in system.get_file_info(pa.fs.FileSelector(root)):
         if not file.base_name.endswith(".parquet"):
@@ -222,30 +242,46 @@ def look_up(folder: str, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         known = shard["key"].to_numpy()
         if len(known):
             at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-            hit = known[at] == keys
-            chance[hit] = shard["chance"].to_numpy()[at[hit]]
-            back_off[hit] = shard["back_off"].to_numpy()[at[hit]]
+            hit = np.flatnonzero(known[at] == keys)
+            chance[order[hit]] = shard["chance"].to_numpy()[at[hit]]
+            back_off[order[hit]] = shard["back_off"].to_numpy()[at[hit]]
     return chance, back_off
 
 
-def log_chances(grams: list[tuple[str, str]], folder: str, order: int) -> np.ndarray:
-    """Logarithm of each n-gram's probability: what the model has, or a shorter n-gram's with the context's weight."""
-    seeds = {lang: xxhash.xxh64_intdigest(lang, SEED) for lang in {lang for lang, _ in grams}}
-    keys = {}
-    for size in range(order, -1, -1):
-        keys[size] = [(lang, gram[order - size :]) for lang, gram in grams]
-    wanted = sorted({x for size in range(1, order + 1) for x in keys[size]} | {(lang, gram[:-1]) for size in range(1, order + 1) for lang, gram in keys[size]})
-    place = {x: i for i, x in enumerate(wanted)}
-    hashes = np.array([xxhash.xxh64_intdigest(gram, seeds[lang]) for lang, gram in wanted], np.uint64).view(np.int64)
-    chance, back_off = look_up(folder, hashes)
-    result, weight = np.full(len(grams), np.nan), np.zeros(len(grams))
-    for size in range(order, 0, -1):
-        here = np.array([place[x] for x in keys[size]], np.int64)
-        context = np.array([place[lang, gram[:-1]] for lang, gram in keys[size]], np.int64)
-        known = np.isnan(result) & ~np.isnan(chance[here])
-        result[known] = weight[known] + np.log(chance[here][known])
-        weight += np.log(np.where(np.isnan(back_off[context]), 1.0, back_off[context]))
-    return np.where(np.isnan(result), weight + np.log(1e-4), result)  # a character that the model never saw
+class NumberedTexts:
+    """Texts of one model with all their different n-grams, from the empty one to the longest, and these one's hashes."""
+
+    def __init__(self, model: str, texts: list[str], order: int):
+        joined, seed = pad_texts(texts, order), xxhash.xxh64_intdigest(model, SEED)
+        levels = number_levels(joined, order)
+        self.lengths = np.array([len(t) for t in texts], np.int64)
+        self.numbers = within_texts(levels[-1][0], self.lengths, order)
+        grams, self.first = [""], [0]  # of each length, where its n-grams start in the list
+        longest = starts_of(*levels[-1])
+        self.steps = []  # for each longest n-gram: its ending of each length, and that ending's context
+        for size, (numbers, count) in enumerate(levels, 1):
+            start = longest + order - size
+            context = self.first[-1] + (levels[size - 2][0][start] if size > 1 else 0)
+            self.first.append(len(grams))
+            self.steps.append((self.first[-1] + numbers[start], context))
+            grams += [joined[i : i + size] for i in starts_of(numbers, count).tolist()]
+        digest = xxhash.xxh64_intdigest
+        self.keys = np.array([digest(gram, seed) for gram in grams], np.uint64).view(np.int64)
+
+    def perplexities(self, chance: np.ndarray, back_off: np.ndarray) -> list[float]:
+        """Each text's perplexity, from what the model has for the keys.
+
+        An n-gram's probability is what the model has, or a shorter ending's with the context's weight.
+        """
+        chance, back_off = np.log(chance), np.log(np.where(np.isnan(back_off), 1.0, back_off))
+        result, weight = np.full(len(self.steps[0][0]), np.nan), np.zeros(len(self.steps[0][0]))
+        for ending, context in reversed(self.steps):
+            result = np.where(np.isnan(result), weight + chance[ending], result)
+            weight += back_off[context]
+        result = np.where(np.isnan(result), weight + np.log(1e-4), result)  # a character that the model never saw
+        sums = np.r_[0.0, np.cumsum(np.where(self.numbers >= 0, result[self.numbers], 0.0))]
+        starts = np.r_[0, np.cumsum(self.lengths[:-1] + len(self.steps) - 1)]
+        return np.exp(-(sums[starts + self.lengths] - sums[starts]) / self.lengths).tolist()
 
 
 def score(docs: DataFrame, folder: str, order: int = ORDER, folds: int = 1, languages: Callable = as_given) -> DataFrame:
@@ -256,18 +292,14 @@ def score(docs: DataFrame, folder: str, order: int = ORDER, folds: int = 1, lang
 
     def run(batches):
         for held in rounds(batches, languages):
-            parts, grams = [], []
-            for lang, fold, rows in by_fold(held, folds):
-                own_grams, numbers, lengths = number_grams([text for _, text in rows], order)
-                parts.append((lang, [name for name, _ in rows], numbers, lengths, len(grams)))
-                model = model_name(lang, fold, folds)
-                grams += [(model, g) for g in own_grams]
-            chances = log_chances(grams, folder, order) if grams else None
+            parts = [(lang, [name for name, _ in rows], NumberedTexts(model_name(lang, fold, folds), [text for _, text in rows], order)) for lang, fold, rows in by_fold(held, folds)]
             out = [(name, lang, None) for name, lang, text in held if not text]
-            for lang, names, numbers, lengths, first in parts:
-                sums = np.r_[0.0, np.cumsum(np.where(numbers >= 0, chances[numbers + first], 0.0))]
-                starts = np.r_[0, np.cumsum(lengths[:-1] + order - 1)]
-                out += zip(names, [lang] * len(names), np.exp(-(sums[starts + lengths] - sums[starts]) / lengths).tolist())
+            if parts:
+                chance, back_off = look_up(folder, np.concatenate([texts.keys for *_, texts in parts]))
+            first = 0
+            for lang, names, texts in parts:
+                own = slice(first, first := first + len(texts.keys))
+                out += zip(names, [lang] * len(names), texts.perplexities(chance[own], back_off[own]))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.string(), pa.float64()))], names=["doc_id", "lang", "perplexity"]
             )
