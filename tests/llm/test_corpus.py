@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from txnlens.llm import byte_bpe, kneser_ney, language_id, packing, quality_rules, sharding, simhash, suffix_dedup, topk, warc
-from txnlens.llm.components import connected_components
+from txnlens.operators.graph import connected_components
 
 DOCS = "doc_id long, text string, lang string"
 ODD_TEXTS = [None, "", " ", "\n\n", "a", "é", "a b", "same words here", "same words here", "x" * 5000, "one two three " * 400, "日本語 текст ١٢", "<|endoftext|>", "\x00\x1c\x85\xa0"]
@@ -92,6 +92,13 @@ def test_fingerprint_uses_the_hash_that_spark_has(spark):
     assert simhash.fingerprint("A  b\tC") == one and simhash.fingerprint(" ") == simhash.fingerprint(None) == 0
 
 
+def test_shards_are_even_without_ids(spark):
+    docs = spark.range(6000).selectExpr("CAST(NULL AS LONG) AS doc_id", "concat('text ', id) AS text")
+    placed, _ = sharding.shard_documents(docs, 8)
+    loads = [r["bytes"] for r in placed.groupBy("shard").agg(F.sum("size").alias("bytes")).collect()]
+    assert len(loads) == 8 and max(loads) < 1.05 * min(loads)
+
+
 def test_components_of_a_long_chain_and_no_links(spark):
     chain = spark.range(40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {tuple(r) for r in connected_components(chain).collect()} == {(i, 0) for i in range(41)}

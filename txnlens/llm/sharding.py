@@ -1,6 +1,6 @@
 """Deal records out to shards of nearly equal size through a fixed number of virtual slots.
 
-A record's slot follows from its id alone. Which shard a slot belongs to is stored in a small map
+A record's slot follows from its id and text. Which shard a slot belongs to is stored in a small map
 with versions; rebalancing edits the map and moves only the slots that it changes.
 """
 
@@ -16,9 +16,9 @@ SLOTS = 8192
 SHARDS = 16
 
 
-def slot_of(key: Column, slots: int = SLOTS) -> Column:
-    """The virtual slot of a record; rows with a NULL key share one."""
-    return F.pmod(F.xxhash64(key), F.lit(slots)).cast("int")
+def slot_of(*key: str, slots: int = SLOTS) -> Column:
+    """The virtual slot of a record by the columns ``key``; only rows that are equal in all of them share one for certain."""
+    return F.pmod(F.xxhash64(*key), F.lit(slots)).cast("int")
 
 
 def slot_sizes(records: DataFrame, slots: int = SLOTS) -> DataFrame:
@@ -102,12 +102,12 @@ def place_records(records: DataFrame, slot_map: DataFrame) -> DataFrame:
 def shard_documents(docs: DataFrame, shards: int = SHARDS, slots: int = SLOTS) -> tuple[DataFrame, DataFrame]:
     """Place every document, its size being its UTF-8 bytes plus 1; also returns the slot map.
 
-    NULL text counts as empty. Rows with a NULL id share a slot; repeated rows are placed each.
+    NULL text counts as empty. Rows with a NULL or repeated id are spread by their texts; repeated rows are placed each.
     """
     text = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     records = cut_lineage(docs.select(
-        "doc_id", slot_of(F.col("doc_id"), slots).alias("slot"), (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
-    ), "shards")
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
+    ).withColumn("slot", slot_of("doc_id", "text_crc32", "size", slots=slots)), "shards")
     slot_map = cut_lineage(assign_slots(slot_sizes(records), shards), "slot-map")
     return place_records(records, slot_map), slot_map
 
