@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 from txnlens.session import cut_lineage
 
 
+def _smallest_neighbours(pairs: DataFrame) -> DataFrame:
+    """The smallest ``b`` of each ``a``.
+
+    It is stored, as Spark only splits a hot key of a join whose sides come straight from a table or shuffle.
+    """
+    return cut_lineage(pairs.groupBy("a").agg(F.min("b").alias("least")), "least")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Name each node of ``links`` (columns ``a`` and ``b``) by the smallest node that it can reach.
 
@@ -15,18 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     takes about as many rounds as the logarithm of the longest chain. Each round is written to the
     shared folder. Returns ``node`` and ``component``; nodes without links don't appear.
     """
-
-    def move(pairs: DataFrame, larger: bool) -> DataFrame:
-        if larger:
-            pairs = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = pairs.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
-        joined = pairs.join(least, "a")
-        moved = joined.where(F.col("b") > F.col("a")) if larger else joined.where(F.col("b") != F.col("least"))
-        moved = moved.select(F.col("b").alias("a"), F.col("least").alias("b"))
-        if not larger:
-            moved = moved.union(least.select("a", F.col("least").alias("b")))
-        return moved.where("a != b").distinct()
-
+    # In every pair, ``a`` is the larger node.
     pairs = cut_lineage(
         links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(), "links"
     )
@@ -36,4 +33,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         if now == before or not now[0]:
             return pairs.select(F.col("a").alias("node"), F.col("b").alias("component")).union(pairs.select("b", "b").distinct())
         before = now
-        pairs = cut_lineage(move(move(pairs, larger=True), larger=False), "links")
+        least = _smallest_neighbours(pairs).withColumnRenamed("a", "b")
+        pairs = cut_lineage(pairs.join(least, "b", "left").select("a", F.coalesce("least", "b").alias("b")).distinct(), "links")
+        least = _smallest_neighbours(pairs)
+        smaller = pairs.join(least, "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        pairs = cut_lineage(smaller.union(least).distinct(), "links")
