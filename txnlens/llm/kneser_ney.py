@@ -118,7 +118,7 @@ def within_texts(numbers: np.ndarray, lengths: np.ndarray, order: int) -> np.nda
     inside = np.ones(len(numbers), bool)
     gaps = np.cumsum(lengths[:-1] + order - 1)[:, None] - np.arange(1, order)[None, :]
     inside[gaps.ravel()] = False
-    return np.where(inside, numbers, -1)
+    return np.where(inside, numbers, -1).astype(np.int32)
 
 
 def number_grams(texts: list[str], order: int) -> tuple[list[str], np.ndarray, np.ndarray]:
@@ -233,7 +233,7 @@ def look_up(folder: str, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     system, root = open_folder(folder)
     order = np.argsort(keys)
     keys = keys[order]
-    chance, back_off = np.full(len(keys), np.nan), np.full(len(keys), np.nan)
+    chance, back_off = np.full(len(keys), np.nan, np.float32), np.full(len(keys), np.nan, np.float32)  # as the model is stored
     for file in system.get_file_info(pa.fs.FileSelector(root)):
         if not file.base_name.endswith(".parquet"):
             continue
@@ -261,9 +261,9 @@ class NumberedTexts:
         self.steps = []  # for each longest n-gram: its ending of each length, and that ending's context
         for size, (numbers, count) in enumerate(levels, 1):
             start = longest + order - size
-            context = self.first[-1] + (levels[size - 2][0][start] if size > 1 else 0)
+            context = self.first[-1] + (levels[size - 2][0][start] if size > 1 else np.zeros(len(start), np.int64))
             self.first.append(len(grams))
-            self.steps.append((self.first[-1] + numbers[start], context))
+            self.steps.append(((self.first[-1] + numbers[start]).astype(np.int32), context.astype(np.int32)))
             grams += [joined[i : i + size] for i in starts_of(numbers, count).tolist()]
         digest = xxhash.xxh64_intdigest
         self.keys = np.array([digest(gram, seed) for gram in grams], np.uint64).view(np.int64)
@@ -273,7 +273,7 @@ class NumberedTexts:
 
         An n-gram's probability is what the model has, or a shorter ending's with the context's weight.
         """
-        chance, back_off = np.log(chance), np.log(np.where(np.isnan(back_off), 1.0, back_off))
+        chance, back_off = np.log(chance, dtype=np.float64), np.log(np.where(np.isnan(back_off), np.float32(1), back_off), dtype=np.float64)
         result, weight = np.full(len(self.steps[0][0]), np.nan), np.zeros(len(self.steps[0][0]))
         for ending, context in reversed(self.steps):
             result = np.where(np.isnan(result), weight + chance[ending], result)
