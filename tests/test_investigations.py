@@ -50,6 +50,22 @@ def test_linked_accounts(spark):
     assert rows(flows.group_totals(transfers, accounts)) == {("A", 3, 2, 1.0, 1), ("D", 2, 1, 0.0, 0), ("Z", 1, 1, 2.0, 0)}
 
 
+def test_accounts_that_pass_on_stolen_money_score_high(spark):
+    transfers = spark.createDataFrame([("A", "B", 1, 30.0, 1), ("C", "B", 1, 10.0, 0), ("D", "E", 2, None, 0)], TRANSFERS)
+    cashed = spark.createDataFrame([("B", 4), ("B", None), ("E", 0)], "nameDest string, hours_to_cash_out long")
+    found = {r["account"]: (r["risk_score"], r["received_amount"], r["suspect_amount"]) for r in flows.account_risk(transfers, cashed).collect()}
+    assert found == {"A": (50, 0.0, 0.0), "B": (75 + 20 + 50, 40.0, 30.0), "C": (50, 0.0, 0.0), "D": (0, 0.0, 0.0), "E": (100, 0.0, 0.0)}
+
+
+def test_merchants_count_each_payer_once_a_day(spark):
+    ledger = spark.createDataFrame([
+        ("2022-01-01", "PAYMENT", 10.0, "A", "M", 0), ("2022-01-01", "PAYMENT", None, "A", "M", 0), ("2022-01-01", "PAYMENT", 2.5, "B", "M", 1),
+        ("2022-01-02", "PAYMENT", None, "A", "M", 1), ("2022-01-02", "payment", 9.0, "A", "M", 0),
+    ], "timestamp string, type string, amount double, nameOrig string, nameDest string, isFraud int")
+    found = {(r[1].day, *r[2:]) for r in flows.merchant_days(ledger).collect()}
+    assert found == {(1, 3, 2, 12.5, 10.0, 1, 2.5), (2, 1, 1, 0.0, None, 1, 0.0)}
+
+
 def test_statement_runs_over_days(spark):
     ledger = spark.createDataFrame([
         ("2022-01-01", "TRANSFER", 10.0, "A", "B"), ("2022-01-02", "CASH_OUT", 4.0, "B", "M"), ("2022-01-02", "TRANSFER", 1.005, "B", "B"), ("2022-01-02", "transfer", 9.0, "B", "A"),

@@ -13,6 +13,8 @@ CASES = {
     "transfer_cash_out": (flows.transfer_cash_out, flows.TRANSFER_CASH_OUT_SQL),
     "fraud_money_trail": (flows.fraud_money_trail, flows.FRAUD_MONEY_TRAIL_SQL),
     "linked_account_groups": (flows.linked_account_groups, flows.LINKED_ACCOUNT_GROUPS_SQL),
+    "merchant_activity": (flows.merchant_activity, flows.MERCHANT_ACTIVITY_SQL),
+    "account_risk_score": (flows.account_risk_score, flows.ACCOUNT_RISK_SCORE_SQL),
     "card_history_repair": (risk.card_history_repair, risk.CARD_HISTORY_REPAIR_SQL),
     "card_sprees": (risk.card_sprees, risk.CARD_SPREES_SQL),
     "fraud_segments": (risk.fraud_segments, risk.FRAUD_SEGMENTS_SQL),

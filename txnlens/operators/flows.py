@@ -1,4 +1,4 @@
-"""Follow money between ledger accounts: statements, cash-outs, trails and linked groups.
+"""Follow money between ledger accounts: statements, takings, cash-outs, trails, linked groups and risk scores.
 
 Accounts and transaction types are compared exactly, case and spaces included. One account may hold
 a large share of all rows, so rows are added up by account and hour or day before anything is put in
@@ -117,3 +117,46 @@ def group_totals(transfers: DataFrame, accounts: DataFrame) -> DataFrame:
         F.sum("transfers").alias("transfers"), F.coalesce(F.sum("total"), F.lit(0.0)).alias("total_amount"), F.sum("frauds").alias("fraud_transfers")
     )
     return sizes.join(totals, "group_id")
+
+
+def merchant_days(ledger: DataFrame) -> DataFrame:
+    """Payments, different payers, takings and fraud of each payee and date; ``ledger`` needs a ``timestamp``.
+
+    Payments without an amount count, but add nothing. Rows are added up by payer first, so that a busy
+    merchant's payers are counted by many tasks.
+    """
+    paid, fraud = cents(F.col("amount")), F.col("isFraud") == 1
+    payers = ledger.where("type = 'PAYMENT'").groupBy(F.col("nameDest").alias("merchant"), F.to_date("timestamp").alias("date"), "nameOrig").agg(
+        F.count(F.lit(1)).alias("payments"), F.sum(paid).alias("total"), F.max(paid).alias("largest"),
+        F.count_if(fraud).alias("frauds"), F.sum(F.when(fraud, paid)).alias("stolen"),
+    )
+    return payers.groupBy("merchant", "date").agg(
+        F.sum("payments").alias("payments"), F.count(F.lit(1)).alias("payers"), (F.coalesce(F.sum("total"), F.lit(0)) / 100).alias("takings"),
+        (F.max("largest") / 100).alias("largest_payment"), F.sum("frauds").alias("fraud_payments"),
+        (F.coalesce(F.sum("stolen"), F.lit(0)) / 100).alias("fraud_amount"),
+    )
+
+
+def account_risk(transfers: DataFrame, cash_outs: DataFrame) -> DataFrame:
+    """Signs that an account passes on stolen money, for each account that sent or received a transfer.
+
+    ``transfers`` are different rows, stored; ``cash_outs`` is a result of :func:`next_cash_out`. The score adds up
+    three whole percentages: the share of the received money that may be stolen, 100 / (1 + hours) for the
+    fastest cash-out after a transfer, and the share of fraudulent transfers in the account's linked group.
+    """
+    whole = transfers.withColumn("amount", cents(F.col("amount")).cast("double"))  # sums of whole cents are exact
+    received = whole.groupBy(F.col("nameDest").alias("account")).agg(F.sum("amount").cast("bigint").alias("received"))
+    suspect = money_trail(whole).select("account", F.col("suspect_amount").cast("bigint").alias("suspect"))
+    fastest = cash_outs.groupBy(F.col("nameDest").alias("account")).agg(F.min("hours_to_cash_out").alias("hours_to_cash_out"))
+    accounts = cut_lineage(linked_accounts(transfers), "linked")
+    groups = cut_lineage(group_totals(transfers, accounts).select("group_id", "transfers", "fraud_transfers"), "groups")
+    signs = accounts.join(groups, "group_id").join(received, "account", "left").join(suspect, "account", "left").join(fastest, "account", "left")
+    signs = signs.fillna(0, ["received", "suspect"])
+    score = (
+        F.when(F.col("received") > 0, F.expr("100 * suspect div received")).otherwise(0)
+        + F.coalesce(F.expr("100 div (1 + hours_to_cash_out)"), F.lit(0)) + F.expr("100 * fraud_transfers div transfers")
+    )
+    return signs.select(
+        "account", score.alias("risk_score"), (F.col("received") / 100).alias("received_amount"), (F.col("suspect") / 100).alias("suspect_amount"),
+        "hours_to_cash_out", "group_id", F.col("fraud_transfers").alias("group_fraud_transfers"),
+    )

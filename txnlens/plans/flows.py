@@ -6,9 +6,10 @@ Each job takes a SparkSession and the folder holding the tables and returns a Da
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from txnlens.operators import cleaning, flows
-from txnlens.plans.ledger import LEDGER_CLEAN_SQL, clean_ledger, ledger
+from txnlens.operators import cleaning, flows, ordering
+from txnlens.plans.ledger import LEDGER_CLEAN_SQL, clean_ledger, ledger, with_timestamp
 from txnlens.session import cut_lineage, scratch_path
 from txnlens.sources import sinks
 
@@ -46,6 +47,18 @@ def linked_account_groups(spark: SparkSession, folder: str) -> DataFrame:
     return flows.group_totals(transfers, spark.read.parquet(path))
 
 
+def merchant_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily takings, payers and fraud of everyone who was paid."""
+    return flows.merchant_days(with_timestamp(ledger(spark, folder)))
+
+
+def account_risk_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts with transfers, those most likely to pass on stolen money first, with their rank."""
+    transfers = cut_lineage(different_transfers(spark, folder), "transfers")
+    scored = flows.account_risk(transfers, flows.next_cash_out(ledger(spark, folder)))
+    return ordering.with_positions(scored, [F.desc("risk_score"), F.desc("suspect_amount"), "account"], "risk_rank")
+
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB, tables registered as views under their own names)
 # ---------------------------------------------------------------------------------------------
@@ -86,3 +99,28 @@ sizes AS (SELECT group_id, count(*) AS accounts FROM named GROUP BY group_id)
 SELECT group_id, any_value(accounts) AS accounts, count(*) AS transfers, coalesce(sum(amount), 0) AS total_amount,
        count(*) FILTER (WHERE isFraud = 1) AS fraud_transfers
 FROM t JOIN named ON nameOrig = account JOIN sizes USING (group_id) GROUP BY group_id"""
+
+MERCHANT_ACTIVITY_SQL = """
+SELECT nameDest AS merchant, CAST(TIMESTAMP '2022-01-01' + to_hours(step) AS DATE) AS date, count(*) AS payments,
+       count(DISTINCT nameOrig) AS payers, coalesce(sum(amount), 0) AS takings, max(amount) AS largest_payment,
+       count(*) FILTER (WHERE isFraud = 1) AS fraud_payments, coalesce(sum(amount) FILTER (WHERE isFraud = 1), 0) AS fraud_amount
+FROM ledger_txns WHERE type = 'PAYMENT' GROUP BY ALL"""
+
+ACCOUNT_RISK_SCORE_SQL = f"""
+WITH RECURSIVE t AS ({_TRANSFERS_SQL}),
+link AS (SELECT nameOrig AS a, nameDest AS b FROM t UNION SELECT nameDest, nameOrig FROM t),
+reach(a, b) AS (SELECT a, a FROM link UNION SELECT reach.a, link.b FROM reach JOIN link ON reach.b = link.a),
+named AS (SELECT a AS account, min(b) AS group_id FROM reach GROUP BY a),
+received AS (SELECT nameDest AS account, CAST(round(sum(amount) * 100) AS BIGINT) AS received FROM t GROUP BY ALL),
+suspect AS (SELECT account, CAST(round(suspect_amount * 100) AS BIGINT) AS suspect FROM ({FRAUD_MONEY_TRAIL_SQL})),
+fastest AS (SELECT nameDest AS account, min(hours_to_cash_out) AS hours FROM ({TRANSFER_CASH_OUT_SQL}) GROUP BY ALL),
+signs AS (
+  SELECT account, coalesce(received, 0) AS received, coalesce(suspect, 0) AS suspect, hours, group_id, transfers, fraud_transfers
+  FROM named JOIN ({LINKED_ACCOUNT_GROUPS_SQL}) USING (group_id)
+  LEFT JOIN received USING (account) LEFT JOIN suspect USING (account) LEFT JOIN fastest USING (account)),
+scored AS (
+  SELECT *, CASE WHEN received > 0 THEN 100 * suspect // received ELSE 0 END + coalesce(100 // (1 + hours), 0) + 100 * fraud_transfers // transfers AS score
+  FROM signs)
+SELECT account, score AS risk_score, received / 100.0 AS received_amount, suspect / 100.0 AS suspect_amount, hours AS hours_to_cash_out,
+       group_id, fraud_transfers AS group_fraud_transfers, row_number() OVER (ORDER BY score DESC, suspect DESC, account) AS risk_rank
+FROM scored"""
