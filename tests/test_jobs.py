@@ -225,3 +225,20 @@ def test_cleaning_jobs_are_idempotent(spark, folder):
     assert clean.exceptAll(again).count() == 0 and again.exceptAll(clean).count() == 0
     nulls = ledger.drop_null_rows(spark, folder)
     assert cleaning.drop_null_rows(nulls).count() == nulls.count()
+
+
+def test_clean_ledger_parts_follow_the_order_of_the_single_file(spark, folder, tmp_path):
+    raw = ledger.ledger(spark, folder)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # small tables would give one part
+    try:
+        clean = ledger.run_ledger_clean(raw, str(tmp_path / "parts"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    ledger.run_ledger_clean(raw, str(tmp_path / "single"), one_file=True)
+    parts, single = (sorted((tmp_path / name).glob("part-*.csv")) for name in ("parts", "single"))
+    assert len(parts) > 1 and len(single) == 1
+    header, *rows = single[0].read_text().splitlines()
+    texts = [part.read_text().splitlines() for part in parts]
+    assert {text[0] for text in texts} == {header}
+    assert [row for text in texts for row in text[1:]] == rows
+    assert len(rows) == clean.count()

@@ -14,6 +14,11 @@ def _order(cols: list[Column | str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in cols]
 
 
+def sort_rows(df: DataFrame, order: list[Column | str]) -> DataFrame:
+    """Sort by ``order`` (ascending, NULLs first); each task sorts one range."""
+    return df.orderBy(*_order(order))
+
+
 def with_positions(df: DataFrame, order: list[Column | str], name: str = "position") -> DataFrame:
     """Add the 1-based position of each row in a total sort, without a single-task window.
 

@@ -25,7 +25,7 @@ def _ledger(spark: SparkSession, args: argparse.Namespace) -> None:
     from txnlens.plans import ledger
 
     expected = quality.declared(ledger.expected_schemas(spark, args.tables), "ledger")
-    ledger.run_ledger_job(ledger.ledger(spark, args.tables), expected, args.out).show(truncate=False)
+    ledger.run_ledger_job(ledger.ledger(spark, args.tables), expected, args.out, args.one_file).show(truncate=False)
 
 
 def _card(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -54,6 +54,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--tables", required=True, help="folder holding one parquet table per name")
     parser.add_argument("--out", required=True, help="output folder (on a shared file system for clusters)")
     parser.add_argument("--drops", help="folder of CSV drops (card job)")
+    parser.add_argument("--one-file", action="store_true", help="write the clean ledger as a single CSV file (ledger job)")
     args = parser.parse_args(argv)
     if args.job == "card" and not args.drops:
         parser.error("the card job needs --drops")

@@ -79,15 +79,21 @@ def clean_ledger(df: DataFrame) -> DataFrame:
     return with_timestamp(cleaning.drop_duplicate_rows(cleaning.drop_null_rows(df)))
 
 
-def run_ledger_clean(df: DataFrame, out_path: str) -> DataFrame:
-    """Clean ``df``, write it as one CSV file with a header to ``out_path`` and return the clean rows."""
+def run_ledger_clean(df: DataFrame, out_path: str, one_file: bool = False) -> DataFrame:
+    """Clean ``df``, write it as CSV with headers to ``out_path``, in order, and return the clean rows.
+
+    All tasks sort and write numbered parts, each a range of the order. With ``one_file``, a single task does.
+    """
     clean = cut_lineage(clean_ledger(df))
-    sinks.write_single_csv(clean, out_path, LEDGER_ORDER)
+    if one_file:
+        sinks.write_single_csv(clean, out_path, LEDGER_ORDER)
+    else:
+        sinks.write_csv(ordering.sort_rows(clean, LEDGER_ORDER), out_path)
     return clean
 
 
 def ledger_clean(spark: SparkSession, folder: str) -> DataFrame:
-    return run_ledger_clean(ledger(spark, folder), scratch_path(spark, "clean_ledger"))
+    return run_ledger_clean(ledger(spark, folder), scratch_path(spark, "clean_ledger"), one_file=True)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -403,12 +409,12 @@ ROLLUPS = {
 }
 
 
-def run_ledger_job(raw: DataFrame, expected: DataFrame, out_dir: str) -> DataFrame:
+def run_ledger_job(raw: DataFrame, expected: DataFrame, out_dir: str, one_file: bool = False) -> DataFrame:
     """Profile and validate the raw rows, clean them, check quality, and write the rollups.
 
     Writes under ``out_dir``: reports (raw profile, raw validation, clean quality summary),
-    violation rows, ``clean_ledger`` (one CSV file) and the daily, weekly and day/night rollups
-    (CSV folders). A failed validation or check is reported and does not stop the run; any error
+    violation rows, ``clean_ledger`` (ordered CSV parts, or a single file with ``one_file``) and the
+    daily, weekly and day/night rollups (CSV folders). A failed validation or check is reported and does not stop the run; any error
     raises. Returns (output, row_count) for each written table, counted from what was written.
     ``raw`` is read several times: pass a stored table.
     """
@@ -417,7 +423,7 @@ def run_ledger_job(raw: DataFrame, expected: DataFrame, out_dir: str) -> DataFra
     sinks.append_report(build_profile_report(raw), reports, "raw_profile")
     validation = quality.validate_table(raw, expected)
     sinks.append_report(sinks.to_report(validation, "validation", [], validation.columns), reports, "raw_validation")
-    clean = run_ledger_clean(raw, f"{out_dir}/clean_ledger")
+    clean = run_ledger_clean(raw, f"{out_dir}/clean_ledger", one_file)
     write_quality_report(clean, expected, out_dir, "clean_quality")
     for name, fn in ROLLUPS.items():
         sinks.write_csv(fn(clean), f"{out_dir}/{name}")
@@ -436,7 +442,7 @@ def run_ledger_job(raw: DataFrame, expected: DataFrame, out_dir: str) -> DataFra
 
 def ledger_etl_run(spark: SparkSession, folder: str) -> DataFrame:
     expected = quality.declared(expected_schemas(spark, folder), "ledger")
-    return run_ledger_job(ledger(spark, folder), expected, scratch_path(spark, "ledger_job"))
+    return run_ledger_job(ledger(spark, folder), expected, scratch_path(spark, "ledger_job"), one_file=True)
 
 
 def csv_sink_single(spark: SparkSession, folder: str) -> DataFrame:
