@@ -99,3 +99,16 @@ def test_library_imports_without_a_session():
     out = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, timeout=300,
                          cwd=str(__import__("pathlib").Path(__file__).resolve().parents[1]))
     assert out.stdout.strip().endswith("ok"), out.stderr[-2000:]
+
+
+def card_rows(spark):
+    """A few transactions of few cards, which Spark would broadcast if it were left to choose."""
+    return spark.range(40).selectExpr(
+        "id AS TransactionID", "concat('card ', id % 7) AS uid", "id * 900 AS TransactionDT", "double(id) AS TransactionAmt", "id % 2 AS isFraud")
+
+
+def test_card_statistics_are_not_broadcast(spark):
+    scored = distributions.flag_zscore_anomalies(entity.add_card_history(card_rows(spark)))
+    rates = distributions.anomaly_fraud_rates(scored)
+    assert "Broadcast" not in plan_of(rates)
+    assert sum(r.transactions for r in rates.collect()) == 40

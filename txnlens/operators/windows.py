@@ -113,11 +113,12 @@ def attach_group_stats(df: DataFrame, keys: list[str], aggs: list[Column], sourc
     ``source`` (default ``df``) is the frame the aggregates are computed from. Passing the input
     of an expensive pipeline, rather than its output, keeps the aggregate side of the join from
     re-running that pipeline. With ``few_groups``, for keys such as a label whose number of values
-    does not grow with the data, the aggregates are broadcast and the rows stay where they are.
+    does not grow with the data, the aggregates are broadcast and the rows stay where they are. Others
+    are merged: Spark guesses their size from compressed files and would broadcast millions of groups.
     """
     key = F.struct(*[F.col(k) for k in keys]).alias(_KEY)
     stats = (df if source is None else source).groupBy(key).agg(*aggs)
-    stats = F.broadcast(stats) if few_groups else stats
+    stats = F.broadcast(stats) if few_groups else stats.hint("merge")
     return df.withColumn(_KEY, F.struct(*[F.col(k) for k in keys])).join(stats, _KEY, "left").drop(_KEY)
 
 
