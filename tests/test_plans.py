@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from txnlens.operators import card_windows, distributions, entity, rollups
 from txnlens.plans import card, ledger, temporal
+from txnlens.sources.tables import CARD_KEY_COLUMNS
 
 
 def plan_of(df) -> str:
@@ -112,3 +113,10 @@ def test_card_statistics_are_not_broadcast(spark):
     rates = distributions.anomaly_fraud_rates(scored)
     assert "Broadcast" not in plan_of(rates)
     assert sum(r.transactions for r in rates.collect()) == 40
+
+
+def test_recent_activity_does_not_broadcast_totals(spark):
+    recent = entity.add_recent_activity(card_rows(spark))
+    plan = plan_of(recent)
+    assert plan.count("SortMergeJoin") == 2
+    assert [r.LastHourTransactionCount for r in recent.orderBy("TransactionDT").collect()] == [1] * 40

@@ -198,7 +198,8 @@ def add_recent_activity(
     names = [f"_{kind}_{span}" for span in spans for kind in kinds]
     steps = steps.groupBy(key, "_at").agg(*[F.sum(c).alias(c) for c in names])
     totals = running_totals(steps, [key], ["_at"], names)
-    joined = df.withColumn("_at", F.col(time).cast("bigint")).join(totals, [key, "_at"])
+    # A merge, as the totals grow with the rows and Spark would broadcast them if it guessed too low.
+    joined = df.withColumn("_at", F.col(time).cast("bigint")).join(totals.hint("merge"), [key, "_at"])
     columns = {}
     for span in spans:
         columns[f"{span}TransactionCount"] = F.col(f"_n_{span}")

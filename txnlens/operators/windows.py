@@ -101,7 +101,8 @@ def running_totals(
     sums = b.df.groupBy(_KEY, _BLOCK).agg(*[F.sum(v).alias(v) for v in values])
     earlier = Window.partitionBy(_KEY).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     before = sums.select(_KEY, _BLOCK, *[F.sum(v).over(earlier).alias(f"{v}_before") for v in values])
-    joined = Blocked(b.df.join(before, [_KEY, _BLOCK]), b.spec)
+    # A merge, as there is a row for every key and Spark would broadcast them if it guessed too low.
+    joined = Blocked(b.df.join(before.hint("merge"), [_KEY, _BLOCK]), b.spec)
     so_far = joined.frame(Window.unboundedPreceding, Window.currentRow)
     totals = {v: F.sum(v).over(so_far) + F.coalesce(f"{v}_before", F.lit(0)) for v in values}
     return joined.with_columns(totals).finish().drop(*[f"{v}_before" for v in values])
