@@ -120,3 +120,9 @@ def test_recent_activity_does_not_broadcast_totals(spark):
     plan = plan_of(recent)
     assert plan.count("SortMergeJoin") == 2
     assert [r.LastHourTransactionCount for r in recent.orderBy("TransactionDT").collect()] == [1] * 40
+
+
+def test_daily_totals_are_not_broadcast(spark):
+    daily = entity.add_daily_activity(entity.with_transaction_date(card_rows(spark)))
+    assert "Broadcast" not in plan_of(daily)
+    assert daily.count() == 40
