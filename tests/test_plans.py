@@ -126,3 +126,10 @@ def test_daily_totals_are_not_broadcast(spark):
     daily = entity.add_daily_activity(entity.with_transaction_date(card_rows(spark)))
     assert "Broadcast" not in plan_of(daily)
     assert daily.count() == 40
+
+
+def test_identities_are_not_broadcast(spark):
+    identity = spark.range(0, 40, 3).selectExpr("id AS TransactionID", "'mobile' AS DeviceType")
+    joined = temporal.enrich(card_rows(spark), identity)
+    assert "Broadcast" not in plan_of(joined)
+    assert joined.count() == 40 and joined.where("DeviceType IS NOT NULL").count() == 14
