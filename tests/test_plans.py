@@ -133,3 +133,10 @@ def test_identities_are_not_broadcast(spark):
     joined = temporal.enrich(card_rows(spark), identity)
     assert "Broadcast" not in plan_of(joined)
     assert joined.count() == 40 and joined.where("DeviceType IS NOT NULL").count() == 14
+
+
+def test_card_features_merge_all_their_statistics(spark):
+    rows = card_rows(spark)
+    featured = entity.add_entity_features(rows.withColumns({part: F.col("uid") for part in CARD_KEY_COLUMNS}).drop("uid"))
+    assert plan_of(featured).count("SortMergeJoin") == 3
+    assert featured.count() == 40
