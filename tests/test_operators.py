@@ -465,6 +465,22 @@ def test_csv_keeps_texts_apart(spark, tmp_path):
     assert [r.id for r in back.collect()] == list(range(len(texts)))
 
 
+def test_single_csv_is_written_and_read_by_many_tasks(spark, tmp_path):
+    df = spark.range(20_000).selectExpr("(id * 7919) % 20000 AS id", "concat('row \"', id, '\"') AS s")
+    path = str(tmp_path / "one")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        sinks.write_single_csv(df, path, ["id"])
+        back = sinks.read_csv(spark, path, df.schema)
+        assert back.select(F.spark_partition_id()).distinct().count() > 4
+        assert [(r.row_no, r.id) for r in sinks.with_file_positions(back).orderBy("row_no").collect()] == [(i + 1, i) for i in range(20_000)]
+        assert back.exceptAll(df).isEmpty()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    (file,) = (tmp_path / "one").glob("*.csv")
+    assert file.read_text().count("id,s\n") == 1
+
+
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.one_of(st.none(), st.integers(-5, 5).map(float), st.floats(-1e6, 1e6, allow_nan=False)), min_size=1, max_size=60),
        st.sampled_from([0.0, 0.1, 0.25, 0.5, 0.9, 1.0]))

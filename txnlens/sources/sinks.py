@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import shutil
+from itertools import accumulate
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from txnlens.session import cut_lineage
+from txnlens.session import cut_lineage, is_local_path, local_path, scratch_path
 
 
 # Values keep their surrounding spaces, which Spark trims by default, and quotes are doubled.
 _AS_WRITTEN = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"', "header": "true"}
-# An empty cell is NULL and a quoted one is empty text; text may hold line breaks.
-_AS_READ = {**_AS_WRITTEN, "nullValue": "\u0001", "multiLine": "true", "lineSep": "\n"}
+# An empty cell is NULL and a quoted one is empty text.
+_AS_READ = {**_AS_WRITTEN, "nullValue": "\u0001", "lineSep": "\n"}
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -28,16 +32,52 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.options(**_AS_READ).schema(schema).csv(path)
+    """Read what :func:`write_csv` or :func:`write_single_csv` wrote; text may hold line breaks.
+
+    All tasks share even a single file, unless a text in it holds a line break: then a line has an odd
+    number of quotes, and each file is read by one task.
+    """
+    lines = spark.read.text(path, lineSep="\n")
+    broken = not lines.where(F.length(F.regexp_replace("value", '[^"]', "")) % 2 == 1).isEmpty()
+    return spark.read.options(**_AS_READ, multiLine=broken).schema(schema).csv(path)
 
 
 def write_single_csv(df: DataFrame, path: str, order: list[Column | str]) -> None:
     """Write exactly one CSV file with a header, rows in ``order`` (ascending, NULLs first).
 
-    One task sorts and writes all rows, which a single output file requires. Prefer ``write_csv`` unless one file is needed.
+    All tasks sort and write parts below the shared folder, each a range of the order, and then copy them
+    to their places in the file. That needs a file system that can write in the middle of a file. For paths
+    of others, such as object stores, one task sorts and writes all rows; prefer ``write_csv`` there.
     """
     cols = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order]
-    df.repartition(1).sortWithinPartitions(*cols).write.mode("overwrite").options(**_AS_WRITTEN).csv(path)
+    spark = df.sparkSession
+    parts = scratch_path(spark, "csv-parts")
+    if not (is_local_path(path) and is_local_path(parts)):
+        df.repartition(1).sortWithinPartitions(*cols).write.mode("overwrite").options(**_AS_WRITTEN).csv(path)
+        return
+    df.orderBy(*cols).write.options(**{**_AS_WRITTEN, "header": "false"}).csv(parts)
+    spark.createDataFrame([], df.schema).coalesce(1).write.mode("overwrite").options(**_AS_WRITTEN).csv(path)
+    (whole,) = Path(local_path(path)).glob("part-*.csv")  # holds the header so far
+    whole.with_name(f".{whole.name}.crc").unlink(missing_ok=True)  # the checksum of the header alone
+    _copy_behind(spark, sorted(Path(local_path(parts)).glob("part-*.csv")), whole)
+
+
+def _copy_behind(spark: SparkSession, parts: list[Path], whole: Path) -> None:
+    """Append ``parts`` to the file ``whole`` in their order; each task copies some of them."""
+    target = str(whole)
+    places = accumulate((os.path.getsize(p) for p in parts), initial=os.path.getsize(whole))
+    moves = [(str(part), place) for part, place in zip(parts, places)]
+
+    def copy(batches):
+        for batch in batches:
+            for name, place in zip(*(c.to_pylist() for c in batch.columns)):
+                with open(name, "rb") as part, open(target, "r+b") as file:
+                    file.seek(place)
+                    shutil.copyfileobj(part, file, 1 << 20)
+            yield batch
+
+    if moves:
+        spark.createDataFrame(moves, "part string, place long").repartition(len(moves)).mapInArrow(copy, "part string, place long").count()
 
 
 def with_file_positions(df: DataFrame, name: str = "row_no") -> DataFrame:
