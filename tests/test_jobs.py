@@ -1,11 +1,14 @@
 """Jobs without exact reference SQL, checked on the sf0.01 tables against brute force or tolerances."""
 
 import math
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from txnlens.plans import card, ledger, temporal
+from txnlens.session import shared_root
+from txnlens.sources.tables import LEDGER_SCHEMA
 
 
 @pytest.fixture(scope="module")
@@ -227,6 +230,16 @@ def test_cleaning_jobs_are_idempotent(spark, folder):
     assert cleaning.drop_null_rows(nulls).count() == nulls.count()
 
 
+def test_clean_ledger_file_is_put_together_from_sorted_parts(spark, tmp_path):
+    rows = [(i % 5, "DEBIT", float(i), f"C{i}", 1.0, 1.0, f"M{i}", 0.0, 0.0, 0, 0) for i in range(200)]
+    shared = Path(shared_root(spark))
+    before = set(shared.glob("csv-parts-*"))
+    ledger.run_ledger_clean(spark.createDataFrame(rows, LEDGER_SCHEMA), str(tmp_path / "one"), one_file=True)
+    (parts,) = set(shared.glob("csv-parts-*")) - before
+    (file,) = (tmp_path / "one").glob("*.csv")
+    assert file.read_text().split("\n", 1)[1] == "".join(part.read_text() for part in sorted(parts.glob("part-*.csv")))
+
+
 def test_clean_ledger_parts_follow_the_order_of_the_single_file(spark, folder, tmp_path):
     raw = ledger.ledger(spark, folder)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # small tables would give one part

@@ -82,7 +82,7 @@ def clean_ledger(df: DataFrame) -> DataFrame:
 def run_ledger_clean(df: DataFrame, out_path: str, one_file: bool = False) -> DataFrame:
     """Clean ``df``, write it as CSV with headers to ``out_path``, in order, and return the clean rows.
 
-    All tasks sort and write numbered parts, each a range of the order. With ``one_file``, a single task does.
+    All tasks sort and write numbered parts, each a range of the order. With ``one_file``, they make up a single file.
     """
     clean = cut_lineage(clean_ledger(df))
     if one_file:
