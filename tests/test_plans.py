@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from txnlens.operators import card_windows, distributions, entity, rollups
+from txnlens.operators import card_windows, distributions, entity, profiling, rollups
 from txnlens.plans import card, ledger, temporal
 from txnlens.sources.tables import CARD_KEY_COLUMNS
 
@@ -140,3 +140,11 @@ def test_card_features_merge_all_their_statistics(spark):
     featured = entity.add_entity_features(rows.withColumns({part: F.col("uid") for part in CARD_KEY_COLUMNS}).drop("uid"))
     assert plan_of(featured).count("SortMergeJoin") == 3
     assert featured.count() == 40
+
+
+def test_distinct_counts_keep_columns_apart(spark):
+    """A row is not copied for every column, with all of them in one aggregate."""
+    counts = profiling.distinct_profile(card_rows(spark))
+    assert "Expand" not in plan_of(counts)
+    assert [tuple(r) for r in counts.collect()] == [
+        ("TransactionID", 40), ("uid", 7), ("TransactionDT", 40), ("TransactionAmt", 40), ("isFraud", 2)]

@@ -7,6 +7,8 @@ than once per column, and each task pre-aggregates before the shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -114,9 +116,14 @@ def _normalised(df: DataFrame, c: str) -> Column:
 
 
 def distinct_profile(df: DataFrame) -> DataFrame:
-    """Exact number of distinct non-NULL values per column, text compared exactly."""
-    row = df.agg(*[F.count_distinct(_normalised(df, c)).alias(f"{c}__distinct_count") for c in df.columns])
-    return _stack(row, df.columns, ["distinct_count"])
+    """Exact number of distinct non-NULL values per column, text compared exactly.
+
+    Each column is counted on its own, so that no task holds the values of all columns at once.
+    """
+    return reduce(DataFrame.union, [
+        df.agg(F.count_distinct(_normalised(df, c)).alias("distinct_count")).select(F.lit(c).alias("column_name"), "distinct_count")
+        for c in df.columns
+    ])
 
 
 def distinct_profile_approx(df: DataFrame, log_entries: int = 14) -> DataFrame:
