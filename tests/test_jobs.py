@@ -6,6 +6,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from txnlens.operators import quality
 from txnlens.plans import card, ledger, temporal
 from txnlens.session import shared_root
 from txnlens.sources.tables import LEDGER_SCHEMA
@@ -240,6 +241,17 @@ def test_clean_ledger_file_is_put_together_from_sorted_parts(spark, tmp_path):
     assert file.read_text().split("\n", 1)[1] == "".join(part.read_text() for part in sorted(parts.glob("part-*.csv")))
 
 
+def test_ledger_job_counts_a_file_with_line_breaks_by_all_tasks(spark, folder, tmp_path):
+    """Two account names are made up for the test and hold a line break."""
+    rows = [(hour, "PAYMENT", 1.0, name, 5.0, 4.0, "M1", 0.0, 0.0, 0, 0) for hour in (1, 2, 30) for name in ("C1", "C\n2", "C\n\n3")]
+    raw = spark.createDataFrame(rows, LEDGER_SCHEMA)
+    expected = quality.declared(ledger.expected_schemas(spark, folder), "ledger")
+    counts = ledger.run_ledger_job(raw, expected, str(tmp_path / "job"), one_file=True)
+    assert {r.output: r.row_count for r in counts.collect()} == {
+        "clean_ledger": 9, "daily_rollup": 6, "weekly_rollup": 3, "day_night_rollup": 6}
+    assert "FileScan csv" not in counts._jdf.queryExecution().executedPlan().toString()  # one task reads a csv with line breaks
+
+
 def test_clean_ledger_parts_follow_the_order_of_the_single_file(spark, folder, tmp_path):
     raw = ledger.ledger(spark, folder)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # small tables would give one part

@@ -481,6 +481,22 @@ def test_single_csv_is_written_and_read_by_many_tasks(spark, tmp_path):
     assert file.read_text().count("id,s\n") == 1
 
 
+def test_rows_of_a_csv_with_line_breaks_are_counted_by_many_tasks(spark, tmp_path):
+    """Texts made up for the test; some hold whole pieces of the file, so that pieces begin within a text."""
+    text = "CASE WHEN id % 500 = 7 THEN repeat('a \"b\"\\n\\n', 3000) WHEN id % 3 = 0 THEN 'two\\nlines' ELSE 'one' END AS s"
+    df = spark.range(2000).selectExpr("id", text)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        for name, write in {"one": lambda d, p: sinks.write_single_csv(d, p, ["id"]), "parts": sinks.write_csv}.items():
+            write(df.repartition(3), path := str(tmp_path / name))
+            assert spark.read.text(path).rdd.getNumPartitions() > 4
+            assert sinks.count_csv_rows(spark, path).collect() == [(2000,)]
+        sinks.write_csv(df.limit(0), str(tmp_path / "none"))
+        assert sinks.count_csv_rows(spark, str(tmp_path / "none")).collect() == [(0,)]
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.one_of(st.none(), st.integers(-5, 5).map(float), st.floats(-1e6, 1e6, allow_nan=False)), min_size=1, max_size=60),
        st.sampled_from([0.0, 0.1, 0.25, 0.5, 0.9, 1.0]))

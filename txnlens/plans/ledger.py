@@ -427,17 +427,10 @@ def run_ledger_job(raw: DataFrame, expected: DataFrame, out_dir: str, one_file:
     write_quality_report(clean, expected, out_dir, "clean_quality")
     for name, fn in ROLLUPS.items():
         sinks.write_csv(fn(clean), f"{out_dir}/{name}")
-    schemas = {
-        "clean_ledger": clean.schema,
-        "daily_rollup": rollups.account_daily(clean.limit(0)).schema,
-        "weekly_rollup": rollups.account_weekly(clean.limit(0)).schema,
-        "day_night_rollup": rollups.account_day_night(clean.limit(0)).schema,
-    }
-    counts = None
-    for name, schema in schemas.items():
-        c = sinks.read_csv(spark, f"{out_dir}/{name}", schema).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("output"), "row_count")
-        counts = c if counts is None else counts.unionByName(c)
-    return counts
+    return reduce(DataFrame.unionByName, [
+        sinks.count_csv_rows(spark, f"{out_dir}/{name}").select(F.lit(name).alias("output"), "row_count")
+        for name in ("clean_ledger", *ROLLUPS)
+    ])
 
 
 def ledger_etl_run(spark: SparkSession, folder: str) -> DataFrame:

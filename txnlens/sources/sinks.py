@@ -42,6 +42,25 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.options(**_AS_READ, multiLine=broken).schema(schema).csv(path)
 
 
+def count_csv_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Number of rows (``row_count``) in what :func:`write_csv` or :func:`write_single_csv` wrote, less the headers.
+
+    All tasks share even a single file whose texts hold line breaks. A row ends with the line that closes
+    its last text, so every piece of a file is counted twice: as if it began outside a text, and within one.
+    """
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("piece"),
+        F.monotonically_increasing_id().alias("line"), (quotes % 2).alias("turns"),
+    )
+    within = F.sum("turns").over(Window.partitionBy("file", "piece").orderBy("line")) % 2 == 1
+    pieces = lines.withColumn("within", within).groupBy("file", "piece").agg(
+        F.count_if(~F.col("within")).alias("from_outside"), F.count_if("within").alias("from_within"), F.sum("turns").alias("turns"))
+    before = F.sum("turns").over(Window.partitionBy("file").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1))
+    ended = pieces.select("file", F.when(before % 2 == 1, F.col("from_within")).otherwise(F.col("from_outside")).alias("rows"))
+    return ended.groupBy("file").agg((F.sum("rows") - 1).alias("rows")).agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("row_count"))
+
+
 def write_single_csv(df: DataFrame, path: str, order: list[Column | str]) -> None:
     """Write exactly one CSV file with a header, rows in ``order`` (ascending, NULLs first).
 
