@@ -93,6 +93,18 @@ def test_percentile_outliers_example(spark):
     assert s["percentile_90"] == pytest.approx(7.9) and s["num_outliers"] == 1 and rows.count() == 1
 
 
+def test_distinct_counts_come_with_the_numeric_summary(spark):
+    """NaN is one value, both zeros are one, and whole numbers beyond 2 ** 53 stay apart."""
+    rows = [(0.0, None, 2**53), (-0.0, None, 2**53 + 1), (float("nan"), None, None), (float("nan"), None, 1), (None, None, 1), (5.0, None, 1)]
+    df = spark.createDataFrame(rows, "x double, missing double, whole bigint")
+    summary = profiling.numeric_summary(df, df.columns, {"p50": 0.5})
+    counts = profiling.distinct_profile(df, summary)
+    assert {r.column_name: r.distinct_count for r in counts.collect()} == {"x": 3, "missing": 0, "whole": 3}
+    assert sorted(counts.collect()) == sorted(profiling.distinct_profile(df).collect())
+    nothing = df.limit(0)
+    assert [r.distinct_count for r in profiling.distinct_profile(nothing, profiling.numeric_summary(nothing, df.columns, {"p50": 0.5})).collect()] == [0, 0, 0]
+
+
 def test_modes_on_hot_value(spark):
     df = spark.createDataFrame([("x",)] * 50 + [("y",)] * 49 + [(None,)] * 100, "v string").withColumn("g", F.lit(1))
     assert modes(df, ["g"], "v").first()["mode"] == "x"

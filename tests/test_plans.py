@@ -7,8 +7,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from txnlens.operators import card_windows, distributions, entity, profiling, rollups
+from txnlens.operators import card_windows, distributions, entity, profiling, quality, rollups
 from txnlens.plans import card, ledger, temporal
+from txnlens.sources import sinks
 from txnlens.sources.tables import CARD_KEY_COLUMNS
 
 
@@ -92,6 +93,21 @@ def test_reports_read_stored_tables_in_place(spark, folder):
     assert any("card_txns" in f for f in files) and not any("lineage" in f for f in files)
 
 
+def test_quality_report_checks_the_rules_once(spark, folder, tmp_path):
+    """The offending rows are stored, and counted from there."""
+    rows = ledger.ledger(spark, folder)
+    expected = quality.declared(ledger.expected_schemas(spark, folder), "ledger")
+    summary = ledger.write_quality_report(rows, expected, str(tmp_path), "checked")
+    assert not any("ledger_txns" in f for f in summary.inputFiles())
+    assert sorted(summary.collect()) == sorted(quality.quality_summary(rows, expected).collect())
+
+
+def test_lines_are_only_ordered_when_texts_hold_line_breaks(spark, tmp_path):
+    sinks.write_csv(spark.range(50).selectExpr("id", "'a \"b\"' AS s"), str(tmp_path / "plain"))
+    counts = sinks.count_csv_rows(spark, str(tmp_path / "plain"))
+    assert "Window" not in plan_of(counts) and counts.collect() == [(50,)]
+
+
 def test_library_imports_without_a_session():
     import subprocess
     import sys

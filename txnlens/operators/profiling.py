@@ -41,9 +41,10 @@ def numeric_columns(df: DataFrame, exclude: list[str] = ()) -> list[str]:
 
 
 def _moments(df: DataFrame, columns: list[str]) -> DataFrame:
+    v = F.nanvl("v", F.lit(None).cast("double"))
     return _long(df, columns).groupBy("column_name").agg(
-        F.count("v").alias("count"), F.avg("v").alias("mean"), F.stddev_samp("v").alias("std"),
-        F.min("v").alias("min"), F.max("v").alias("max"))
+        F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
+        F.min(v).alias("min"), F.max(v).alias("max"), F.max(F.isnan("v").cast("int")).alias("_nan"))
 
 
 MOMENT_NAMES = ["mean", "stddev", "min", "max", "skewness", "kurtosis"]
@@ -53,21 +54,26 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 def numeric_summary(df: DataFrame, columns: list[str], probs: dict[str, float], approximate: bool = False) -> DataFrame:
     """count, mean, sample std, min, max and the quantiles ``probs`` per column, in one pass each.
 
-    Quantiles are exact and interpolated (rank (n-1)q); with ``approximate`` they come from a
-    mergeable sketch instead, each within 0.01% of the requested rank.
+    Quantiles are exact and interpolated (rank (n-1)q), and come with ``distinct_count``, as in
+    :func:`distinct_profile`; with ``approximate`` they come from a mergeable sketch instead, each
+    within 0.01% of the requested rank.
     """
-    d = nan_to_null(df, columns)
-    moments = _moments(d, columns)
-    long = _long(d, columns)
-    quant = (approx_quantiles(long, ["column_name"], "v", probs) if approximate
-             else exact_quantiles(long, ["column_name"], "v", probs))
-    return moments.join(F.broadcast(quant), "column_name", "left")
+    moments = _moments(df, columns)
+    long = _long(nan_to_null(df, columns), columns)
+    if approximate:
+        return moments.drop("_nan").join(F.broadcast(approx_quantiles(long, ["column_name"], "v", probs)), "column_name", "left")
+    quant = exact_quantiles(long, ["column_name"], "v", probs, "_distinct")
+    distinct = F.coalesce("_distinct", F.lit(0)) + F.col("_nan")  # all NaN are one value
+    return moments.join(F.broadcast(quant), "column_name", "left").withColumn("distinct_count", distinct).drop("_distinct", "_nan")
+
 
+def describe_numeric(df: DataFrame, columns: list[str], approximate: bool = False, summary: DataFrame | None = None) -> DataFrame:
+    """count, mean, sample std, min, quartiles and max per column.
 
-def describe_numeric(df: DataFrame, columns: list[str], approximate: bool = False) -> DataFrame:
-    """count, mean, sample std, min, quartiles and max per column."""
-    return numeric_summary(df, columns, QUARTILES, approximate).select(
-        "column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max")
+    ``summary`` is a stored :func:`numeric_summary` of ``df`` that has them, if there is one.
+    """
+    found = numeric_summary(df, columns, QUARTILES, approximate) if summary is None else summary
+    return found.select("column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
 def moment_summary(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -115,15 +121,22 @@ def _normalised(df: DataFrame, c: str) -> Column:
     return x
 
 
-def distinct_profile(df: DataFrame) -> DataFrame:
+def distinct_profile(df: DataFrame, summary: DataFrame | None = None) -> DataFrame:
     """Exact number of distinct non-NULL values per column, text compared exactly.
 
     Each column is counted on its own, so that no task holds the values of all columns at once.
+    DOUBLE columns are not counted again if they are in ``summary``, a stored :func:`numeric_summary`
+    of ``df``. Whole numbers are, as it takes them for DOUBLE, which blurs those beyond 2 ** 53.
     """
-    return reduce(DataFrame.union, [
+    doubles = {f.name for f in df.schema.fields if isinstance(f.dataType, T.DoubleType)}
+    known = [] if summary is None else [r["column_name"] for r in summary.select("column_name").collect() if r["column_name"] in doubles]
+    parts = [
         df.agg(F.count_distinct(_normalised(df, c)).alias("distinct_count")).select(F.lit(c).alias("column_name"), "distinct_count")
-        for c in df.columns
-    ])
+        for c in df.columns if c not in known
+    ]
+    if known:
+        parts.append(summary.where(F.col("column_name").isin(known)).select("column_name", "distinct_count"))
+    return reduce(DataFrame.union, parts)
 
 
 def distinct_profile_approx(df: DataFrame, log_entries: int = 14) -> DataFrame:
@@ -143,9 +156,15 @@ def duplicate_counts(df: DataFrame) -> DataFrame:
     return nan_to_null(df).groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_copies"))
 
 
-def duplicate_surplus(df: DataFrame) -> DataFrame:
-    """Rows beyond the first of each identical set."""
-    return duplicate_counts(df).agg(F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"))
+def repeated_rows(df: DataFrame) -> DataFrame:
+    """Each row that comes more than once, with its number of copies."""
+    return duplicate_counts(df).where(F.col("_copies") > 1)
+
+
+def duplicate_surplus(df: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
+    """Rows beyond the first of each identical set; ``repeated`` are the stored :func:`repeated_rows`, if there are any."""
+    counts = duplicate_counts(df) if repeated is None else repeated
+    return counts.agg(F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"))
 
 
 def duplicate_groups(df: DataFrame) -> DataFrame:
@@ -250,14 +269,17 @@ def outliers_beyond(df: DataFrame, column: str, stats: DataFrame, qname: str) ->
     return summary, flagged
 
 
-def percentile_outliers(df: DataFrame, column: str, q: float = 0.9) -> tuple[DataFrame, DataFrame]:
+def percentile_outliers(df: DataFrame, column: str, q: float = 0.9, summary: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Summary of values strictly above the column's q-quantile, and all such rows.
 
     Returns (summary, outlier_rows): summary has num_outliers, mean, median, std and
     percentile_<q*100> of the whole column; outlier_rows are the rows beyond the quantile.
+    ``summary`` is a stored :func:`numeric_summary` of ``df`` with that quantile and the median as
+    ``p50``, if there is one.
     """
     qname = f"percentile_{int(round(q * 100))}"
-    stats = numeric_summary(df, [column], {"median": 0.5, qname: q}).select("mean", "median", "std", qname)
+    found = numeric_summary(df, [column], {"p50": 0.5, qname: q}) if summary is None else summary.where(F.col("column_name") == column)
+    stats = found.select("mean", F.col("p50").alias("median"), "std", qname)
     return outliers_beyond(df, column, stats, qname)
 
 

@@ -216,11 +216,17 @@ def violation_digest(violations: DataFrame, rule: str = "type", order: list[str]
     return digest, samples
 
 
-def quality_summary(df: DataFrame, expected: DataFrame) -> DataFrame:
-    """check, status ('Passed'/'Failed') and violations for type, value-range and balance checks."""
+def quality_summary(df: DataFrame, expected: DataFrame, outside: DataFrame | None = None, unbalanced: DataFrame | None = None) -> DataFrame:
+    """check, status ('Passed'/'Failed') and violations for type, value-range and balance checks.
+
+    ``outside`` and ``unbalanced`` are the stored :func:`domain_violations` and :func:`balance_violations`
+    of ``df``, if there are any.
+    """
+    outside = domain_violations(df) if outside is None else outside
+    unbalanced = balance_violations(df) if unbalanced is None else unbalanced
     types = type_mismatches(df, expected).agg(F.count(F.lit(1)).alias("v")).select(F.lit("Data Type Checks").alias("check"), "v")
-    domain = domain_violations(df).agg(F.count(F.lit(1)).alias("v")).select(F.lit("Value Range Checks").alias("check"), "v")
-    balance = balance_violations(df).agg(F.count(F.lit(1)).alias("v")).select(F.lit("Balance Consistency Checks").alias("check"), "v")
+    domain = outside.agg(F.count(F.lit(1)).alias("v")).select(F.lit("Value Range Checks").alias("check"), "v")
+    balance = unbalanced.agg(F.count(F.lit(1)).alias("v")).select(F.lit("Balance Consistency Checks").alias("check"), "v")
     return types.unionByName(domain).unionByName(balance).select(
         "check",
         F.when(F.col("v") == 0, F.lit("Passed")).otherwise(F.lit("Failed")).alias("status"),

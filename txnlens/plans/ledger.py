@@ -218,7 +218,7 @@ def build_profile_report(df: DataFrame, samples: int = 5) -> DataFrame:
     r = sinks.to_report
     numeric = cut_lineage(profiling.numeric_summary(d, NUMERIC_COLUMNS, {**profiling.QUARTILES, "percentile_90": 0.9}))
     desc = numeric.select("column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max")
-    dups = profiling.duplicate_counts(d).where(F.col("_copies") > 1)
+    dups = cut_lineage(profiling.repeated_rows(d))
     dup_samples = ordering.first_rows(dups.drop("_copies"), LEDGER_ORDER, samples, "sample")
     amount_stats = numeric.where(F.col("column_name") == "amount").select(
         "mean", F.col("p50").alias("median"), "std", "percentile_90")
@@ -229,8 +229,8 @@ def build_profile_report(df: DataFrame, samples: int = 5) -> DataFrame:
         r(desc, "descriptive_statistics", ["column_name"], ["count", "mean", "std", "min", "p25", "p50", "p75", "max"]),
         r(profiling.column_types(d), "data_types", ["column_name"], ["position", "data_type"]),
         r(profiling.missing_profile(d, "ledger"), "missing_values", ["column_name"], ["missing_count", "missing_percent"]),
-        r(profiling.distinct_profile(d), "unique_values", ["column_name"], ["distinct_count"]),
-        r(profiling.duplicate_surplus(d), "duplicates", [], ["duplicate_rows"]),
+        r(profiling.distinct_profile(d, numeric), "unique_values", ["column_name"], ["distinct_count"]),
+        r(profiling.duplicate_surplus(d, dups), "duplicates", [], ["duplicate_rows"]),
         r(dup_samples, "duplicate_samples", ["sample"], LEDGER_COLUMNS),
         r(profiling.value_counts(d, FLAG_COLUMNS), "value_counts", ["column_name", "value"], ["count"]),
         r(profiling.adaptive_histogram(d, HISTOGRAM_COLUMNS, 30), "histogram", ["column_name", "bin"], ["log_scale", "lower", "upper", "count"]),
@@ -385,14 +385,18 @@ def balance_violation_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def write_quality_report(df: DataFrame, expected: DataFrame, out_dir: str, stage: str) -> DataFrame:
-    """Write the quality summary and the offending rows (with up to five samples per rule) under ``out_dir``."""
-    summary = quality.quality_summary(df, expected)
+    """Write the quality summary and the offending rows (with up to five samples per rule) under ``out_dir``.
+
+    The offending rows are stored first, so that each rule is checked once for all that is told of them.
+    """
+    outside = cut_lineage(quality.domain_violations(df), "outside")
+    violations = cut_lineage(quality.balance_violations(df), "unbalanced")
+    summary = quality.quality_summary(df, expected, outside, violations)
     report = sinks.to_report(summary, "quality_summary", ["check"], ["status", "violations"])
-    violations = quality.balance_violations(df)
     digest, samples = quality.violation_digest(violations)
     report = report.unionByName(sinks.to_report(digest, "balance_digest", ["rule"], ["violations", "shown", "omitted"]))
     sinks.append_report(report, f"{out_dir}/reports", stage)
-    sinks.write_csv(quality.domain_violations(df), f"{out_dir}/violations/value_range")
+    sinks.write_csv(outside, f"{out_dir}/violations/value_range")
     sinks.write_csv(violations, f"{out_dir}/violations/balance")
     sinks.write_csv(samples, f"{out_dir}/violations/balance_samples")
     return summary

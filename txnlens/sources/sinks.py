@@ -45,14 +45,18 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 def count_csv_rows(spark: SparkSession, path: str) -> DataFrame:
     """Number of rows (``row_count``) in what :func:`write_csv` or :func:`write_single_csv` wrote, less the headers.
 
-    All tasks share even a single file whose texts hold line breaks. A row ends with the line that closes
-    its last text, so every piece of a file is counted twice: as if it began outside a text, and within one.
+    Without line breaks in texts, the lines are counted. With them, a line can have an odd number of quotes,
+    and a row ends with the line that closes its last text. So that all tasks share even a single file, every
+    piece of it is then counted twice: as if it began outside a text, and within one.
     """
     quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
     lines = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("piece"),
         F.monotonically_increasing_id().alias("line"), (quotes % 2).alias("turns"),
     )
+    files = cut_lineage(lines.groupBy("file").agg(F.count(F.lit(1)).alias("lines"), F.max("turns").alias("broken")), "files")
+    if files.where("broken = 1").isEmpty():
+        return files.agg(F.coalesce(F.sum(F.col("lines") - 1), F.lit(0)).alias("row_count"))
     within = F.sum("turns").over(Window.partitionBy("file", "piece").orderBy("line")) % 2 == 1
     pieces = lines.withColumn("within", within).groupBy("file", "piece").agg(
         F.count_if(~F.col("within")).alias("from_outside"), F.count_if("within").alias("from_within"), F.sum("turns").alias("turns"))
