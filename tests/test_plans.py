@@ -102,6 +102,13 @@ def test_quality_report_checks_the_rules_once(spark, folder, tmp_path):
     assert sorted(summary.collect()) == sorted(quality.quality_summary(rows, expected).collect())
 
 
+def test_fixed_profile_summarises_the_numbers_once(spark, folder, monkeypatch):
+    calls, summarise = [], profiling.numeric_summary
+    monkeypatch.setattr(profiling, "numeric_summary", lambda *a, **k: calls.append(a) or summarise(*a, **k))
+    figures = ledger.profile_report_fixed(spark, folder)
+    assert len(calls) == 1 and figures.where("section = 'outliers'").count() == 5
+
+
 def test_lines_are_only_ordered_when_texts_hold_line_breaks(spark, tmp_path):
     sinks.write_csv(spark.range(50).selectExpr("id", "'a \"b\"' AS s"), str(tmp_path / "plain"))
     counts = sinks.count_csv_rows(spark, str(tmp_path / "plain"))

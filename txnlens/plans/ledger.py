profile_report_fixed: summarise the numbers and find repeated rows once

Symptom: profile_report_fixed ordered the ledger's amounts three times for their quantiles, and grouped all rows twice to find those that repeat.
Evidence: On 1.6 million rows it read 68.8 million rows, stored tables included, shuffled 491 MB and took 1789 CPU seconds a GB.
Fix: The numeric summary and the repeated rows are stored once; statistics, outliers, distinct counts, duplicates and the sample rows all read them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1047 -> 905 s, shuffle 4.54 -> 2.54 GB, spill 0.02 -> 0.02 GB, read 6.13 -> 4.58 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 4519 -> 3050 s, shuffle 24.68 -> 13.24 GB, spill 1.94 -> 0.96 GB, read 35.99 -> 27.07 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1315 -> 748 s, shuffle 4.54 -> 2.54 GB, spill 0.03 -> 0.01 GB, read 6.13 -> 4.58 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 638 -> 671 MB.

@@ -246,16 +246,19 @@ def build_profile_report(df: DataFrame, samples: int = 5) -> DataFrame:
     return out
 
 
-def profile_figures(df: DataFrame) -> DataFrame:
-    """The same profile with one figure a row: section, column_name, item, metric, value, detail."""
+def profile_figures(df: DataFrame, numeric: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The same profile with one figure a row: section, column_name, item, metric, value, detail.
+
+    ``numeric`` and ``repeated`` are the stored numeric summary and repeated rows of ``df``.
+    """
     column = F.col("column_name")
-    summary, _ = profiling.percentile_outliers(df, "amount", 0.9)
+    summary, _ = profiling.percentile_outliers(df, "amount", 0.9, numeric)
     parts = [
-        (profiling.describe_numeric(df, NUMERIC_COLUMNS), "statistics", column, ""),
+        (profiling.describe_numeric(df, NUMERIC_COLUMNS, summary=numeric), "statistics", column, ""),
         (profiling.column_types(df), "types", column, ""),
         (profiling.missing_profile(df, "ledger").drop("table_name"), "missing", column, ""),
-        (profiling.distinct_profile(df), "unique", column, ""),
-        (profiling.duplicate_surplus(df), "duplicates", "", ""),
+        (profiling.distinct_profile(df, numeric), "unique", column, ""),
+        (profiling.duplicate_surplus(df, repeated), "duplicates", "", ""),
         (profiling.value_counts(df, FLAG_COLUMNS), "value_counts", column, F.col("value")),
         (profiling.adaptive_histogram(df, HISTOGRAM_COLUMNS, 30), "histogram", column, F.col("bin")),
         (profiling.correlation_matrix(df, NUMERIC_COLUMNS), "correlation", F.col("column_a"), F.col("column_b")),
@@ -277,13 +280,14 @@ def profile_report_fixed(spark: SparkSession, folder: str) -> DataFrame:
     is appended to ``profile-reports-*``.
     """
     df = ledger(spark, folder)
-    repeated = profiling.duplicate_counts(df).where("_copies > 1").drop("_copies")
-    _, outliers = profiling.percentile_outliers(df, "amount", 0.9)
+    numeric = cut_lineage(profiling.numeric_summary(df, NUMERIC_COLUMNS, {**profiling.QUARTILES, "percentile_90": 0.9}), "numeric")
+    repeated = cut_lineage(profiling.repeated_rows(df), "repeated")
+    _, outliers = profiling.percentile_outliers(df, "amount", 0.9, numeric)
     samples = [
         sinks.to_report(ordering.first_rows(rows, LEDGER_ORDER, 5, "sample"), section, ["sample"], LEDGER_COLUMNS)
-        for rows, section in ((repeated, "duplicate_samples"), (outliers, "outlier_samples"))
+        for rows, section in ((repeated.drop("_copies"), "duplicate_samples"), (outliers, "outlier_samples"))
     ]
-    figures = cut_lineage(profile_figures(df), "profile")
+    figures = cut_lineage(profile_figures(df, numeric, repeated), "profile")
     sinks.append_report(reduce(DataFrame.union, [sinks.figures_to_report(figures), *samples]), scratch_path(spark, "profile-reports"), "raw")
     return figures
 
