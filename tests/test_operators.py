@@ -452,6 +452,12 @@ def test_recent_activity_counts_whole_seconds_up_to_the_span(spark):
     assert got == {1: (1, 10.0, 10.0), 2: (2, 30.0, 30.0), 3: (3, 60.0, 70.0), 4: (3, 60.0, 70.0), 5: (1, None, None)}
 
 
+def test_recent_activity_keeps_repeated_rows_and_drops_those_without_a_time(spark):
+    df = txn(spark, [(1, "a", 0, 10.0, 0), (1, "a", 0, 10.0, 0), (2, "a", None, 5.0, 0), (3, "a", 3600, -4.0, 0)])
+    got = sorted((r.TransactionID, r.LastHourTransactionCount, r.LastDayTransactionAmt) for r in entity.add_recent_activity(df).collect())
+    assert got == [(1, 2, 20.0), (1, 2, 20.0), (3, 1, 16.0)]
+
+
 def test_running_totals_cross_blocks(spark):
     df = spark.createDataFrame([(i % 3 // 2, i, 1, i) for i in range(500)], "k int, t int, one int, x int")
     got = {r.t: (r.one, r.x) for r in running_totals(df, ["k"], ["t"], ["one", "x"], block_rows=16).collect()}

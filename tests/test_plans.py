@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from txnlens.operators import card_windows, distributions, entity, profiling, quality, rollups
+from txnlens.operators import card_windows, distributions, entity, profiling, quality, rollups, windows
 from txnlens.plans import card, ledger, temporal
 from txnlens.sources import sinks
 from txnlens.sources.tables import CARD_KEY_COLUMNS
@@ -145,6 +145,14 @@ def test_recent_activity_does_not_broadcast_totals(spark):
     assert [r.LastHourTransactionCount for r in recent.orderBy("TransactionDT").collect()] == [1] * 40
 
 
+def test_running_totals_sort_the_rows_once(spark):
+    """The window's order also serves the merge with the sums of earlier blocks."""
+    totals = windows.running_totals(card_rows(spark), ["uid"], ["TransactionDT"], ["TransactionAmt"])
+    assert len(re.findall(r"Sort \[_wkey#\d+ ASC NULLS FIRST, _wblock#\d+L? ASC NULLS FIRST, _wseq", plan_of(totals))) == 1
+    assert len(re.findall(r"Sort \[_wkey#", plan_of(totals))) == 3  # the others order the sums
+    assert max(r.TransactionAmt for r in totals.collect()) == sum(range(4, 40, 7))
+
+
 def test_daily_totals_are_not_broadcast(spark):
     daily = entity.add_daily_activity(entity.with_transaction_date(card_rows(spark)))
     assert "Broadcast" not in plan_of(daily)

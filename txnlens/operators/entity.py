card_recent_activity: sort narrower rows, and only once, for running totals

Symptom: Tasks of card_recent_activity held so much for sorting that they spill to disk once there are many transactions.
Evidence: On 400,000 transactions a task held up to 176 MB for execution and 408 MB were shuffled. Each second of a card became four rows with nine totals, which were grouped again, and sorted for a join and once more for the window.
Fix: The four rows hold three totals until the window; they are not grouped again, and the window's order also serves the join. Only the rows of actual transactions go on to the last join.
Effect: at 1 GB of input CPU 614 -> 378 s, shuffle 4.47 -> 2.04 GB, spill 0.15 -> 0.00 GB, read 0.91 -> 0.60 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 1076 -> 405 MB; at 6 GB of input CPU 2373 -> 1191 s, shuffle 26.63 -> 12.20 GB, spill 4.26 -> 0.00 GB, read 5.33 -> 3.61 GB, longest task 27 -> 8 s, peak JVM execution memory of a task 1946 -> 470 MB; with hot keys, at 1 GB of input CPU 647 -> 399 s, shuffle 4.51 -> 2.08 GB, spill 0.11 -> 0.00 GB, read 0.93 -> 0.61 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 1042 -> 407 MB.

@@ -174,37 +174,31 @@ def add_recent_activity(
 ) -> DataFrame:
     """Number and total of the card's rows in the ``spans`` of seconds up to each row's time.
 
-    A row counts itself and all rows of its second, but no row exactly one span older. Every row
-    enters at its time and leaves one span later, so that running totals of what enters less what
-    leaves give all frames, however many rows a card has in one. Amounts are added up as decimals
+    A row counts itself and all rows of its second, but no row exactly one span older. Every second
+    with rows enters at its time and leaves one span later, so that running totals of what enters less
+    what leaves give all frames, however many rows a card has in one. Amounts are added up as decimals
     with six digits after the point; a total without any amount is NULL.
     """
-    kinds = {"n": "bigint", "known": "bigint", "total": "decimal(30,6)"}
     amount = F.col(x).try_cast("decimal(20,6)")
-    seconds = df.groupBy(key, time).agg(
-        F.count(F.lit(1)).alias("n"), F.count(amount).alias("known"), F.coalesce(F.sum(amount), F.lit(0)).cast(kinds["total"]).alias("total")
+    seconds = df.groupBy(key, F.col(time).cast("bigint").alias("_at")).agg(
+        F.count(F.lit(1)).alias("_n"), F.count(amount).alias("_known"), F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(30,6)").alias("_total")
     )
-
-    def moves(at: Column, leaving: str | None) -> Column:
-        values = [
-            (F.col(kind) if leaving is None else F.negative(kind) if leaving == span else F.lit(0)).cast(as_type).alias(f"_{kind}_{span}")
-            for span in spans for kind, as_type in kinds.items()
-        ]
-        return F.struct(at.cast("bigint").alias("_at"), *values)
-
-    steps = seconds.select(key, F.inline(F.array(
-        moves(F.col(time), None), *[moves(F.col(time) + F.lit(length), span) for span, length in spans.items()]
-    )))
-    names = [f"_{kind}_{span}" for span in spans for kind in kinds]
-    steps = steps.groupBy(key, "_at").agg(*[F.sum(c).alias(c) for c in names])
-    totals = running_totals(steps, [key], ["_at"], names)
+    kinds = ["_n", "_known", "_total"]
+    age = F.explode(F.array(*map(F.lit, sorted({0, *spans.values()})))).alias("_age")  # 0 enters, a span's length leaves it
+    steps = seconds.select(key, "_at", *kinds, age).withColumn("_at", F.col("_at") + F.col("_age"))
+    sums = {
+        f"{kind}_{span}": F.when(F.col("_age") == 0, F.col(kind)).when(F.col("_age") == length, F.negative(kind))
+        for span, length in spans.items() for kind in kinds
+    }
+    # What leaves in a second comes before what enters, whose totals are those of the second.
+    totals = running_totals(steps, [key], ["_at", F.col("_age").desc()], sums).where("_age = 0").drop("_age", *kinds)
     # A merge, as the totals grow with the rows and Spark would broadcast them if it guessed too low.
     joined = df.withColumn("_at", F.col(time).cast("bigint")).join(totals.hint("merge"), [key, "_at"])
     columns = {}
     for span in spans:
         columns[f"{span}TransactionCount"] = F.col(f"_n_{span}")
         columns[f"{span}TransactionAmt"] = F.when(F.col(f"_known_{span}") > 0, F.col(f"_total_{span}").cast("double"))
-    return joined.withColumns(columns).drop("_at", *names)
+    return joined.withColumns(columns).drop("_at", *sums)
 
 
 def add_rolling_percentiles(

@@ -91,21 +91,26 @@ def blocked(
 
 
 def running_totals(
-    df: DataFrame, keys: list[str], order: list[Column | str], values: list[str], block_rows: int = DEFAULT_BLOCK_ROWS,
+    df: DataFrame, keys: list[str], order: list[Column | str], values: list[str] | dict[str, Column], block_rows: int = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
     """Replace each of ``values`` by its sum over the key's rows up to this one.
 
-    Rows are added up within their block, and to that the sums of the key's earlier blocks.
+    Rows are added up within their block, and to that the sums of the key's earlier blocks. ``values``
+    can also map new columns to what they add up, which is then not stored with the rows.
     """
+    values = values if isinstance(values, dict) else {v: F.col(v) for v in values}
     b = blocked(df, keys, order, 0, block_rows=block_rows)
-    sums = b.df.groupBy(_KEY, _BLOCK).agg(*[F.sum(v).alias(v) for v in values])
+    sums = b.df.groupBy(_KEY, _BLOCK).agg(*[F.sum(c).alias(v) for v, c in values.items()])
     earlier = Window.partitionBy(_KEY).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
     before = sums.select(_KEY, _BLOCK, *[F.sum(v).over(earlier).alias(f"{v}_before") for v in values])
-    # A merge, as there is a row for every key and Spark would broadcast them if it guessed too low.
-    joined = Blocked(b.df.join(before.hint("merge"), [_KEY, _BLOCK]), b.spec)
-    so_far = joined.frame(Window.unboundedPreceding, Window.currentRow)
-    totals = {v: F.sum(v).over(so_far) + F.coalesce(f"{v}_before", F.lit(0)) for v in values}
-    return joined.with_columns(totals).finish().drop(*[f"{v}_before" for v in values])
+    so_far = b.frame(Window.unboundedPreceding, Window.currentRow)
+    added = b.with_columns({v: F.sum(c).over(so_far) for v, c in values.items()})
+    # A merge, as there is a row for every key and Spark would broadcast them if it guessed too low. It comes
+    # after the window, whose order it needs: the rows are sorted once, and without what is joined to them.
+    joined = Blocked(added.df.join(before.hint("merge"), [_KEY, _BLOCK]), b.spec)
+    totals = {v: F.col(v) + F.coalesce(f"{v}_before", F.lit(0)) for v in values}
+    whole = {k: F.col(f"{_KEY}.{k}") for k in keys}  # else the rows would hold their keys twice until here
+    return joined.with_columns(totals | whole).finish().drop(*[f"{v}_before" for v in values])
 
 
 def attach_group_stats(df: DataFrame, keys: list[str], aggs: list[Column], source: DataFrame | None = None, few_groups: bool = False) -> DataFrame:
